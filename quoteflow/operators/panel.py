@@ -85,7 +85,7 @@ def drop_incomplete(aligned: DataFrame, n_instruments: int) -> DataFrame:
     few cells of its dates.
     """
     priced = F.count("price").over(Window.partitionBy("trade_date"))
-    return aligned.where(priced == n_instruments)
+    return aligned.withColumn("_priced", priced).where(F.col("_priced") == n_instruments).drop("_priced")
 
 
 def pivot_wide(panel: DataFrame, report: Sequence[ReportInstrument], date_column: str = "trade_date") -> DataFrame:
