@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.labels import percent_label
+from quoteflow.operators import asof
 from quoteflow.operators import reports as R
 from quoteflow.operators.requests import dedupe_requests, parse_requests
-from quoteflow.plans.common import DEFAULT_PERIOD, returns_panel
+from quoteflow.plans.common import DEFAULT_PERIOD, report_list, returns_panel
 from quoteflow.session import new_work_dir
 from quoteflow.sources import keyed as outbox_sink
 from quoteflow.sources import records
@@ -145,3 +146,10 @@ def latest_returns(spark: SparkSession, tables_dir: str, period: tuple[str, str]
         .withColumn("return_label", percent_label(F.col("return_pct")))
         .select("symbol", "last_date", "n_rows", "return_pct", "return_label")
     )
+
+
+def as_of_report_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report figures as they stood at each request's submission time."""
+    report = report_list(spark, tables_dir)
+    panel = asof.AsOfPanel(asof.report_versions(tables.read_daily_quotes(spark, tables_dir), report))
+    return asof.as_of_summaries(parsed_requests(spark, tables_dir), panel, report)

@@ -12,3 +12,11 @@ def test_report_summaries_match_reference(spark, request, which):
     expected = run_duckdb(reference_sql("report_summaries"), tables_dir)
     got = reports.report_summaries(spark, tables_dir)
     assert_same_rows(got, expected, ["request_id", "symbol"])
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd"])
+def test_as_of_summaries_match_reference(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    expected = run_duckdb(reference_sql("as_of_report_summaries"), tables_dir)
+    got = reports.as_of_report_summaries(spark, tables_dir)
+    assert_same_rows(got, expected, ["request_id", "symbol"])
