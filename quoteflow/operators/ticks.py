@@ -1,11 +1,18 @@
-"""Intraday trades: redelivery removal and daily bars.
-
-A trade may be delivered more than once; the copies share ``tick_id`` and every
-column except ``received_at``. Trades are ordered by ``(ts, tick_id)``, never by
-arrival. The trade date is the calendar date of ``ts`` with no time-zone shift.
-Aggregations key on ``(symbol, trade_date)`` after map-side partial aggregation, so a
-symbol holding a large share of the feed is reduced on every map task before any
-shuffle.
+"""Intraday trades: one row per trade id, and daily bars from those trades.
+
+A trade is identified by its ``tick_id``. The feed may deliver a trade more than
+once (a redelivered copy has a later ``received_at``); the trade's row is its
+earliest-received delivery, ties broken by the row's own values so the choice is
+deterministic. Every daily figure is computed over these trades, so a redelivery
+never counts twice. Trades are ordered by ``(ts, tick_id)``, never by arrival; the
+trade date is the calendar date of ``ts`` with no time-zone shift.
+
+The per-day figures are built as *partials* that merge associatively (min/max by
+an ordering key, sums and counts). A batch job merges them once; a stream writes
+the partials of the trades first seen in each micro-batch and merges on read. The
+de-duplication shuffles on ``tick_id``, which spreads evenly whatever the symbol
+mix; the per-day aggregation then reduces on every map task before its shuffle, so
+a symbol holding a third of the feed does not land in one task.
 """
 
 from __future__ import annotations
@@ -15,63 +22,116 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.returns import with_returns
 
-TRADE_IDENTITY = ["tick_id", "symbol", "ts", "price", "size", "venue", "cond"]
+TRADE_VALUES = ["symbol", "ts", "price", "size", "venue", "cond"]
+TRADE_COLUMNS = ["tick_id", *TRADE_VALUES, "received_at"]
+
+
+def _earliest_delivery():
+    return F.min(F.struct("received_at", *TRADE_VALUES)).alias("_first")
+
+
+def _unpack_first(df: DataFrame) -> DataFrame:
+    return df.select("tick_id", *[F.col(f"_first.{c}").alias(c) for c in TRADE_VALUES], F.col("_first.received_at").alias("received_at"))
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id`` with the earliest ``received_at`` of its copies.
+    """One row per ``tick_id``: its earliest-received delivery."""
+    return _unpack_first(ticks.groupBy("tick_id").agg(_earliest_delivery()))
 
-    Grouped by every column the copies share, so the aggregation needs only a
-    ``min`` buffer and stays a hash aggregation; ``tick_id`` spreads the shuffle
-    evenly whatever the symbol mix.
-    """
-    return ticks.groupBy(*TRADE_IDENTITY).agg(F.min("received_at").alias("received_at"))
 
+def priced(trades: DataFrame) -> DataFrame:
+    """Trades with a price, with their ``trade_date``."""
+    return trades.where(F.col("price").isNotNull()).withColumn("trade_date", F.to_date("ts"))
 
-def priced_trades(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.col("price").isNotNull()).withColumn("trade_date", F.to_date("ts"))
 
+def _order():
+    return F.struct("ts", "tick_id")
 
-def daily_closes(ticks: DataFrame) -> DataFrame:
-    """Per symbol and day, the price and time of the last trade by ``(ts, tick_id)``.
 
-    Copies of a trade are equal in ``ts``, ``tick_id`` and ``price``, so they cannot
-    change the result and need no de-duplication here.
-    """
-    order = F.struct("ts", "tick_id")
-    return priced_trades(ticks).groupBy("symbol", "trade_date").agg(
-        F.max_by("price", order).alias("close"),
+def close_parts(trades: DataFrame) -> DataFrame:
+    """Per symbol and day: the last trade's ordering key, price and time."""
+    return priced(trades).groupBy("symbol", "trade_date").agg(
+        F.max(_order()).alias("close_key"),
+        F.max_by("price", _order()).alias("close"),
         F.max("ts").alias("last_ts"),
     )
 
 
-def daily_bars(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close, volume and trade count per symbol.
+def merge_close_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "trade_date").agg(
+        F.max_by("close", "close_key").alias("close"), F.max("last_ts").alias("last_ts")
+    )
 
-    Volume and trade count depend on copies, so distinct trades are formed first
-    (keyed by their shared columns), then reduced per symbol and day.
-    """
-    trades = priced_trades(ticks).select("tick_id", "symbol", "ts", "price", "size", "trade_date").distinct()
-    order = F.struct("ts", "tick_id")
-    return trades.groupBy("symbol", "trade_date").agg(
-        F.min_by("price", order).alias("open"),
+
+def bar_parts(trades: DataFrame) -> DataFrame:
+    """Per symbol and day: open and close with their ordering keys, high, low, volume, count."""
+    return priced(trades).groupBy("symbol", "trade_date").agg(
+        F.min(_order()).alias("open_key"),
+        F.min_by("price", _order()).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max(_order()).alias("close_key"),
+        F.max_by("price", _order()).alias("close"),
         F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("n_trades"),
     )
 
 
+def merge_bar_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "trade_date").agg(
+        F.min_by("open", "open_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "close_key").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
+    )
+
+
+def latest_parts(trades: DataFrame) -> DataFrame:
+    """Per symbol: the last trade's ordering key, time and price."""
+    return priced(trades).groupBy("symbol").agg(
+        F.max(_order()).alias("key"), F.max("ts").alias("last_ts"), F.max_by("price", _order()).alias("price")
+    )
+
+
+def merge_latest_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol").agg(F.max("last_ts").alias("last_ts"), F.max_by("price", "key").alias("price"))
+
+
+def daily_closes(ticks: DataFrame) -> DataFrame:
+    """Per symbol and day, the price and time of the last trade by ``(ts, tick_id)``."""
+    return close_parts(dedupe_ticks(ticks)).select("symbol", "trade_date", "close", "last_ts")
+
+
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """Daily open, high, low, close, volume (NULL when no size) and trade count."""
+    return bar_parts(dedupe_ticks(ticks)).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades"
+    )
+
+
+def latest_prices(ticks: DataFrame) -> DataFrame:
+    """Per symbol, the price and time of its last trade by ``(ts, tick_id)``."""
+    return latest_parts(dedupe_ticks(ticks)).select("symbol", "last_ts", "price")
+
+
 def close_returns(closes: DataFrame) -> DataFrame:
     """Daily percent returns of each symbol's closes, against its previous close."""
     return with_returns(closes, value="close").select("symbol", "trade_date", "close", "return_pct")
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Per symbol, the price and time of its last trade by ``(ts, tick_id)``."""
-    order = F.struct("ts", "tick_id")
-    return ticks.where(F.col("price").isNotNull()).groupBy("symbol").agg(
-        F.max("ts").alias("last_ts"),
-        F.max_by("price", order).alias("price"),
+def first_seen_trades(ticks: DataFrame) -> DataFrame:
+    """On a stream: each trade once, in the micro-batch that first sees its ``tick_id``.
+
+    The state holds, per ``tick_id``, the earliest delivery seen and the time of the
+    micro-batch that first saw it; only ids first seen in the current micro-batch
+    pass the filter. Run it in update mode.
+    """
+    return (
+        ticks.withColumn("_seen_at", F.current_timestamp())
+        .groupBy("tick_id")
+        .agg(_earliest_delivery(), F.min("_seen_at").alias("_first_seen"))
+        .where(F.col("_first_seen") == F.current_timestamp())
+        .transform(_unpack_first)
     )

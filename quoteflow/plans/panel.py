@@ -125,3 +125,11 @@ def analyze_market_panel(spark: SparkSession, csv_dir: str, charts_dir: str | No
     records.write_json(RT.chart_series(returns), charts_dir)
     back = returns.groupBy("trade_date").pivot("symbol", series).agg(F.first("return_pct"))
     return back.select("trade_date", *[F.col(f"`{s}`").cast("double").alias(s) for s in series])
+
+
+def read_panel_long(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Read a panel folder with its header and inferred types, in long form.
+
+    A folder that does not exist fails the job.
+    """
+    return csv_panel.to_long(csv_panel.read_panel_csv(spark, csv_dir))

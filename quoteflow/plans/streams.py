@@ -24,32 +24,31 @@ def _ticks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks")
 
 
+def _trade_views(spark: SparkSession, tables_dir: str, name: str, views) -> str:
+    out, ck = _dirs(spark, name)
+    run_until_caught_up(ST.start_trade_views(_ticks_stream(spark, tables_dir), out, ck, views=views))
+    return out
+
+
 def stream_dedupe_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each trade of the live feed passed on once, with its earliest arrival."""
-    out, ck = _dirs(spark, "stream-trades")
-    run_until_caught_up(ST.start_first_seen_trades(_ticks_stream(spark, tables_dir), out, ck))
-    return ST.read_first_seen_trades(spark, out)
+    """Each trade of the live feed passed on once, with its earliest delivery."""
+    return ST.read_trades(spark, _trade_views(spark, tables_dir, "stream-trades", ["trades"]))
 
 
 def stream_tick_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes kept current from the live feed, late trades included."""
-    out, ck = _dirs(spark, "stream-closes")
-    run_until_caught_up(ST.start_daily_closes(_ticks_stream(spark, tables_dir), out, ck))
-    return ST.read_daily_closes(spark, out)
+    return ST.read_closes(spark, _trade_views(spark, tables_dir, "stream-closes", ["closes"]))
 
 
 def stream_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily OHLC bars kept current from the live feed, late trades included."""
-    out, ck = _dirs(spark, "stream-bars")
-    run_until_caught_up(ST.start_daily_bars(_ticks_stream(spark, tables_dir), out, ck))
-    return ST.read_daily_bars(spark, out)
+    bars = ST.read_bars(spark, _trade_views(spark, tables_dir, "stream-bars", ["bars"]))
+    return bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades")
 
 
 def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every symbol's latest traded price, kept current from the live feed."""
-    out, ck = _dirs(spark, "stream-latest")
-    run_until_caught_up(ST.start_latest_prices(_ticks_stream(spark, tables_dir), out, ck))
-    return ST.read_latest_prices(spark, out)
+    return ST.read_latest(spark, _trade_views(spark, tables_dir, "stream-latest", ["latest"]))
 
 
 def stream_quote_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def dedupe_ticks(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write the feed without redelivered copies; return the written table."""
     out_dir = out_dir or new_work_dir(spark, "trades")
     deduped = TK.dedupe_ticks(tables.read_ticks(spark, tables_dir))
-    records.write_parquet(deduped.select("tick_id", "symbol", "ts", "price", "size", "venue", "cond", "received_at"), out_dir)
+    records.write_parquet(deduped.select(*TK.TRADE_COLUMNS), out_dir)
     return records.read_parquet(spark, out_dir)
 
 
@@ -40,8 +40,8 @@ def tick_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_latest_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest return and record count per report instrument, from trade-derived closes."""
     report = report_list(spark, tables_dir)
-    ticks = filter_symbols(tables.read_ticks(spark, tables_dir), [i.symbol for i in report])
-    closes = TK.daily_closes(ticks).select("symbol", "trade_date", F.col("close").alias("price"))
+    closes = filter_symbols(TK.daily_closes(tables.read_ticks(spark, tables_dir)), [i.symbol for i in report])
+    closes = closes.select("symbol", "trade_date", F.col("close").alias("price"))
     panel = build_returns_panel(closes, report)
     return (
         panel.returns.groupBy("symbol")

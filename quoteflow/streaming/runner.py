@@ -36,6 +36,7 @@ def start_foreach_batch(
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
+    query.stop()
     error = query.exception()
     if error is not None:
         raise error

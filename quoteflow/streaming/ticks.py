@@ -1,15 +1,21 @@
-"""Trade-feed streams: redelivery removal, daily closes and bars, latest prices.
-
-No watermark drops late trades: a trade hours or days late still revises its day.
-The state is therefore one entry per trade (de-duplication) or per symbol and day
-(bars), which the state store keeps on disk; state size grows with the number of
-distinct trades and days, not with their delivery order.
+"""Trade-feed streams: the trade table and daily views kept current from the feed.
+
+One streaming query keeps, per ``tick_id``, the earliest delivery and the
+micro-batch that first saw it, and passes on only the trades first seen in each
+micro-batch. Each micro-batch then writes the new trades into its own ``batch_id=<n>`` folder of the
+trade log, reads them back, and writes their partial figures (closes, bars, latest
+prices) into the same-numbered folder of each view. Because every trade is passed on in exactly one micro-batch, and a
+replayed micro-batch rewrites its own folders, merging the partials of all folders
+on read gives exact figures: late trades still revise their day, and no trade is
+counted twice. No watermark drops late trades; the state holds one entry per trade
+id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +23,10 @@ from quoteflow.operators import ticks as TK
 from quoteflow.streaming import sinks
 from quoteflow.streaming.runner import start_foreach_batch
 
+VIEWS = ("trades", "closes", "bars", "latest")
+
+_KEY = T.StructType([T.StructField("ts", T.TimestampNTZType()), T.StructField("tick_id", T.LongType())])
+
 TRADE_SCHEMA = T.StructType(
     [
         T.StructField("tick_id", T.LongType()),
@@ -29,100 +39,79 @@ TRADE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
-CLOSE_SCHEMA = T.StructType(
+CLOSE_PARTS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("trade_date", T.DateType()),
+        T.StructField("close_key", _KEY),
         T.StructField("close", T.DoubleType()),
         T.StructField("last_ts", T.TimestampNTZType()),
     ]
 )
-BAR_SCHEMA = T.StructType(
+BAR_PARTS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("trade_date", T.DateType()),
+        T.StructField("open_key", _KEY),
         T.StructField("open", T.DoubleType()),
         T.StructField("high", T.DoubleType()),
         T.StructField("low", T.DoubleType()),
+        T.StructField("close_key", _KEY),
         T.StructField("close", T.DoubleType()),
         T.StructField("volume", T.LongType()),
         T.StructField("n_trades", T.LongType()),
     ]
 )
-LATEST_SCHEMA = T.StructType(
+LATEST_PARTS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
+        T.StructField("key", _KEY),
         T.StructField("last_ts", T.TimestampNTZType()),
         T.StructField("price", T.DoubleType()),
     ]
 )
 
-
-def _keyed_update_sink(path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, path, batch_id)
-
-    return handle
-
-
-def start_first_seen_trades(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Emit every trade once, the first time its ``tick_id`` is seen.
-
-    Copies are grouped by the columns they share; the state keeps the earliest
-    ``received_at`` and the time of the micro-batch that first saw the trade. Only
-    trades first seen in the current micro-batch are emitted, so a copy arriving
-    later emits nothing, and copies arriving together emit the earliest one.
-    """
-    firsts = (
-        ticks.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*TK.TRADE_IDENTITY)
-        .agg(F.min("received_at").alias("received_at"), F.min("_seen_at").alias("_first_seen"))
-        .where(F.col("_first_seen") == F.current_timestamp())
-        .drop("_first_seen")
-    )
-    return start_foreach_batch(firsts, _keyed_update_sink(out_dir), checkpoint_dir, output_mode="update", **trigger)
-
-
-def read_first_seen_trades(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.resolve_first(sinks.read_batches(spark, out_dir, TRADE_SCHEMA), ["tick_id"])
+_PARTS = {
+    "closes": TK.close_parts,
+    "bars": TK.bar_parts,
+    "latest": TK.latest_parts,
+}
 
 
-def start_daily_closes(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Keep each symbol's daily close current; a day is re-emitted when revised."""
-    return start_foreach_batch(
-        TK.daily_closes(ticks), _keyed_update_sink(out_dir), checkpoint_dir, output_mode="update", **trigger
-    )
+def start_trade_views(
+    ticks: DataFrame, out_dir: str, checkpoint_dir: str, views: Sequence[str] = VIEWS, **trigger
+) -> StreamingQuery:
+    """Maintain the trade log and the chosen views under ``out_dir/<view>/``."""
+    unknown = set(views) - set(VIEWS)
+    if unknown:
+        raise ValueError(f"unknown views {sorted(unknown)}; choose from {VIEWS}")
 
+    def handle(new_trades: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(new_trades.select(*TK.TRADE_COLUMNS), f"{out_dir}/trades", batch_id)
+        written = new_trades.sparkSession.read.schema(TRADE_SCHEMA).parquet(
+            f"{out_dir}/trades/{sinks.BATCH_COLUMN}={batch_id}"
+        )
+        for view in views:
+            if view != "trades":
+                sinks.write_batch(_PARTS[view](written), f"{out_dir}/{view}", batch_id)
 
-def read_daily_closes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.resolve_latest(sinks.read_batches(spark, out_dir, CLOSE_SCHEMA), ["symbol", "trade_date"])
+    return start_foreach_batch(TK.first_seen_trades(ticks), handle, checkpoint_dir, output_mode="update", **trigger)
 
 
-def start_daily_bars(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Keep daily OHLC bars current; copies are dropped before they reach the bar state."""
-    trades = ticks.where(F.col("price").isNotNull()).dropDuplicates(["tick_id"])
-    order = F.struct("ts", "tick_id")
-    bars = trades.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"),
-        F.count(F.lit(1)).alias("n_trades"),
-    )
-    return start_foreach_batch(bars, _keyed_update_sink(out_dir), checkpoint_dir, output_mode="update", **trigger)
+def read_trades(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sinks.read_batches(spark, f"{out_dir}/trades", TRADE_SCHEMA).drop(sinks.BATCH_COLUMN)
 
 
-def read_daily_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.resolve_latest(sinks.read_batches(spark, out_dir, BAR_SCHEMA), ["symbol", "trade_date"])
+def read_closes(spark: SparkSession, out_dir: str) -> DataFrame:
+    parts = sinks.read_batches(spark, f"{out_dir}/closes", CLOSE_PARTS)
+    return TK.merge_close_parts(parts)
 
 
-def start_latest_prices(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Keep every symbol's latest traded price by trade time, not arrival."""
-    return start_foreach_batch(
-        TK.latest_prices(ticks), _keyed_update_sink(out_dir), checkpoint_dir, output_mode="update", **trigger
-    )
+def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
+    parts = sinks.read_batches(spark, f"{out_dir}/bars", BAR_PARTS)
+    return TK.merge_bar_parts(parts)
 
 
-def read_latest_prices(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.resolve_latest(sinks.read_batches(spark, out_dir, LATEST_SCHEMA), ["symbol"])
+def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    parts = sinks.read_batches(spark, f"{out_dir}/latest", LATEST_PARTS)
+    return TK.merge_latest_parts(parts)

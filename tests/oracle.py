@@ -24,7 +24,7 @@ def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
