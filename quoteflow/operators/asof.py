@@ -69,7 +69,7 @@ class AsOfPanel:
         by_k = versions.join(points.select("trade_date", "k"), "trade_date").groupBy("k", "trade_date").agg(
             F.collect_list(F.struct("symbol", "fetched_at", "price")).alias("versions")
         )
-        self.index = broadcast_if_small(day_index(points.select("trade_date")))
+        self.index = broadcast_if_small(day_index(points.select("trade_date", "k")))
         self.exceptions = broadcast_if_small(exceptions, weight=F.size("exceptions"))
         self.versions = broadcast_if_small(by_k, weight=F.size("versions"))
 

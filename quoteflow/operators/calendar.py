@@ -9,8 +9,9 @@ ordinals ``[c(start), c(end))``: two equi-joins on a small table give its size a
 its last date, whatever the number of requests.
 
 Both tables are bounded by the number of days the calendar spans (366 per year of
-history), not by the size of the quote history; their single ordered window is
-over calendar days only.
+history), not by the size of the quote history. Ordinals come from the returns
+window (partitioned by instrument); ``calendar_ordinals`` ranks bare calendar
+dates with one ordered window over calendar days, never over quotes.
 """
 
 from __future__ import annotations
@@ -28,20 +29,17 @@ def calendar_ordinals(calendar: DataFrame) -> DataFrame:
 def day_index(calendar: DataFrame) -> DataFrame:
     """``(day, c)`` for every day from the first calendar date to the day after the last.
 
-    Days in ``(d_k, d_k+1]`` have ``c = k + 1``; the first calendar date has ``c = 0``.
+    ``calendar`` holds ``(trade_date, k)``. Days in ``(d_k, d_k+1]`` have ``c = k + 1``
+    and the first calendar date has ``c = 0``; the next date of each ordinal comes
+    from an equi-join on ``k + 1``.
     """
-    w = Window.orderBy("trade_date")
-    ordered = calendar.select(
-        "trade_date",
-        (F.row_number().over(w) - 1).cast("int").alias("k"),
-        F.lead("trade_date").over(w).alias("next_date"),
-    )
+    following = calendar.select((F.col("k") - 1).alias("k"), F.col("trade_date").alias("next_date"))
+    ordered = calendar.join(following, "k", "left")
     after = F.date_add(F.col("trade_date"), 1)
-    following = F.sequence(after, F.coalesce(F.col("next_date"), after))
-    counted = F.transform(following, lambda d: F.struct(d.alias("day"), (F.col("k") + 1).alias("c")))
+    days = F.sequence(after, F.coalesce(F.col("next_date"), after))
+    counted = F.transform(days, lambda d: F.struct(d.alias("day"), (F.col("k") + 1).alias("c")))
     first = F.array(F.struct(F.col("trade_date").alias("day"), F.lit(0).alias("c")))
-    days = F.when(F.col("k") == 0, F.concat(first, counted)).otherwise(counted)
-    return ordered.select(F.inline(days))
+    return ordered.select(F.inline(F.when(F.col("k") == 0, F.concat(first, counted)).otherwise(counted)))
 
 
 def lookup_range(requests: DataFrame, index: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -99,7 +99,7 @@ def quote_quality(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
     )
-    known = instruments.select("symbol", F.lit(True).alias("known")).dropDuplicates(["symbol"])
+    known = instruments.select("symbol", F.lit(True).alias("known"))
     return per_symbol.join(known, "symbol", "left").select(
         "symbol",
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),
@@ -117,9 +117,10 @@ def quote_quality(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
 def classify_quotes(current: DataFrame, instruments: DataFrame) -> DataFrame:
     """Give each current quote a ``reason`` (NULL when it passes every check).
 
-    Checks in order: unknown symbol, missing price, price not above zero.
+    Checks in order: unknown symbol, missing price, price not above zero. The
+    instrument list is unique by symbol, so the lookup join adds no rows.
     """
-    known = instruments.select("symbol", F.lit(True).alias("_known")).dropDuplicates(["symbol"])
+    known = instruments.select("symbol", F.lit(True).alias("_known"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_symbol"))
         .when(F.col("price").isNull(), F.lit("missing_price"))

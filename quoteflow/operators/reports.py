@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.labels import DEFAULT_SPAN_TEMPLATE, percent_label
 from quoteflow.operators.calendar import day_index, lookup_range
 from quoteflow.operators.requests import span_label_of
-from quoteflow.session import broadcast_if_small
+from quoteflow.session import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -64,20 +64,25 @@ class ReportPanel:
     charts: DataFrame
 
 
-def prepare_report_panel(panel_returns: DataFrame, calendar: DataFrame) -> ReportPanel:
+def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
     """Build the lookup tables from a returns panel with ordinals ``k``.
 
     ``panel_returns`` has one row per instrument and calendar date with columns
     ``symbol, series, display_name, position, trade_date, k, price, return_pct``.
-    Each table is checkpointed, measured and broadcast only within the size limit.
+    The panel is checkpointed once; each table derived from it is measured and
+    broadcast only within the size limit.
     """
+    panel = materialize(
+        panel_returns.select("symbol", "series", "display_name", "position", "trade_date", "k", "price", "return_pct")
+    )
     cell = F.struct("position", "symbol", "series", "display_name", "price", "return_pct")
-    by_day = panel_returns.groupBy("k", "trade_date").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
-    charts = panel_returns.groupBy("symbol").agg(
+    by_day = panel.groupBy("k", "trade_date").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    charts = panel.groupBy("symbol").agg(
         F.first("series").alias("title"),
         F.first("position").alias("position"),
         F.array_sort(F.collect_list(F.struct("trade_date", "price", "return_pct"))).alias("points"),
     )
+    calendar = panel.select("trade_date", "k").distinct()
     return ReportPanel(
         index=broadcast_if_small(day_index(calendar)),
         by_day=broadcast_if_small(by_day, weight=F.size("cells")),

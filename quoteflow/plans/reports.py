@@ -37,7 +37,7 @@ def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_requests(spark: SparkSession, tables_dir: str, policy: str = "zero") -> RequestRun:
     rp = returns_panel(spark, tables_dir, policy)
-    panel = R.prepare_report_panel(rp.returns, rp.calendar)
+    panel = R.prepare_report_panel(rp.returns)
     return RequestRun(R.with_ranges(parsed_requests(spark, tables_dir), panel), panel)
 
 
@@ -114,6 +114,13 @@ def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return records.read_parquet(spark, f"{out_dir}/outbox").drop("attachments")
 
 
+def outbox_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This run's messages as outbox rows: addressee, figures, subject and body."""
+    return _messages(answer_requests(spark, tables_dir)).select(
+        "request_id", "recipient", "n_rows", "span_label", "subject", "body"
+    )
+
+
 def outbox_merge(spark: SparkSession, tables_dir: str, outbox_dir: str | None = None) -> DataFrame:
     """Merge this run's reports into a persistent outbox keyed by ``request_id``.
 
@@ -121,10 +128,7 @@ def outbox_merge(spark: SparkSession, tables_dir: str, outbox_dir: str | None =
     on the same input, or a rerun after a stopped run, adds nothing twice.
     """
     outbox_dir = outbox_dir or new_work_dir(spark, "outbox-merge")
-    messages = _messages(answer_requests(spark, tables_dir)).select(
-        "request_id", "recipient", "n_rows", "span_label", "subject", "body"
-    )
-    outbox_sink.merge_new(spark, messages, outbox_dir, key="request_id")
+    outbox_sink.merge_new(spark, outbox_messages(spark, tables_dir), outbox_dir, key="request_id")
     return outbox_sink.read(spark, outbox_dir).select("request_id", "recipient", "n_rows", "span_label")
 
 

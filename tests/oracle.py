@@ -23,35 +23,41 @@ def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
-def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        v = pd.Timestamp(v)
-        if v == v.normalize():
-            return v.strftime("%Y-%m-%d")
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def _same(a, b, rel=1e-9) -> bool:
-    a, b = _norm(a), _norm(b)
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
-    return a == b
+def _canon(series: pd.Series) -> pd.Series:
+    """Comparable values: dates and timestamps as ISO text, missing values as None."""
+    if pd.api.types.is_datetime64_any_dtype(series):
+        ts = pd.to_datetime(series)
+        midnight = ts.dt.normalize() == ts
+        text = ts.dt.strftime("%Y-%m-%dT%H:%M:%S.%f")
+        return text.where(~midnight, ts.dt.strftime("%Y-%m-%d")).where(ts.notna(), None)
+    out = []
+    for v in series.tolist():
+        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+            out.append(None)
+        elif isinstance(v, dt.datetime):
+            t = pd.Timestamp(v)
+            out.append(t.strftime("%Y-%m-%d") if t == t.normalize() else t.strftime("%Y-%m-%dT%H:%M:%S.%f"))
+        elif isinstance(v, dt.date):
+            out.append(v.isoformat())
+        elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
+            out.append(v.item())
+        else:
+            out.append(v)
+    return pd.Series(out, index=series.index, dtype=object)
+
+
+def _equal(a: pd.Series, b: pd.Series, rel: float = 1e-9) -> pd.Series:
+    both_missing = a.isna() & b.isna()
+    numeric = a.map(lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)) & b.map(
+        lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
+    )
+    close = pd.Series(False, index=a.index)
+    if numeric.any():
+        x = a[numeric].astype(float)
+        y = b[numeric].astype(float)
+        close[numeric] = (x - y).abs() <= (rel * y.abs()).clip(lower=1e-9)
+    exact = (a == b) & ~numeric
+    return both_missing | close | exact
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], columns: list[str] | None = None) -> None:
@@ -60,15 +66,31 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], columns:
     got = spark_df.select(*columns).toPandas()
     exp = expected[columns]
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    assert not got.duplicated(subset=key).any(), "duplicate keys in result"
-    g = {tuple(_norm(v) for v in row[key]): row for _, row in got.iterrows()}
-    e = {tuple(_norm(v) for v in row[key]): row for _, row in exp.iterrows()}
-    missing = set(e) - set(g)
-    assert not missing, f"keys missing from result, e.g. {sorted(map(str, missing))[:3]}"
+    g = pd.DataFrame({c: _canon(got[c]) for c in columns})
+    e = pd.DataFrame({c: _canon(exp[c]) for c in columns})
+    assert not g.duplicated(subset=key).any(), "duplicate keys in result"
+    merged = e.merge(g, on=key, how="left", suffixes=("_exp", ""), indicator=True)
+    missing = merged[merged["_merge"] != "both"]
+    assert missing.empty, f"keys missing from result, e.g. {missing[key].head(3).values.tolist()}"
     bad = []
-    for k, erow in e.items():
-        grow = g[k]
-        for c in columns:
-            if not _same(grow[c], erow[c]):
-                bad.append((k, c, grow[c], erow[c]))
-    assert not bad, f"{len(bad)} mismatching cells, e.g. {bad[:5]}"
+    for c in columns:
+        if c in key:
+            continue
+        ok = _equal(merged[c], merged[f"{c}_exp"])
+        if not ok.all():
+            rows = merged.loc[~ok, [*key, c, f"{c}_exp"]].head(5).values.tolist()
+            bad.append((c, int((~ok).sum()), rows))
+    assert not bad, f"mismatching cells: {bad}"
+
+
+def assert_same_multiset(spark_df, expected: pd.DataFrame) -> None:
+    """Same rows with the same multiplicities, for results without a key."""
+    columns = list(expected.columns)
+    got = spark_df.select(*columns).toPandas()
+    assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
+
+    def rows(df: pd.DataFrame):
+        canon = pd.DataFrame({c: _canon(df[c]) for c in columns})
+        return sorted(tuple("\0" if v is None else repr(v) for v in r) for r in canon.itertuples(index=False))
+
+    assert rows(got) == rows(expected[columns])
