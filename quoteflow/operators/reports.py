@@ -156,11 +156,18 @@ def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
 
 
 def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
-    """One row per accepted request, instrument and calendar date of the request."""
-    rows = _instrument_rows(figures).join(panel.charts.select("symbol", "points"), "symbol")
-    window = F.slice("points", F.col("c_start") + 1, F.col("n_rows").cast("int"))
-    cells = F.transform(window, lambda p: F.struct(p["trade_date"].alias("trade_date"), p["price"].alias("price")))
-    return rows.select("request_id", "symbol", F.inline(cells))
+    """One row per accepted request, instrument and calendar date of the request.
+
+    Each request's ordinals ``[c_start, c_end)`` are generated on its own row and
+    matched to the per-date cells by ordinal, so only the small cells of each date
+    are copied, never a whole chart array.
+    """
+    ordinals = figures.select(
+        "request_id",
+        F.explode(F.sequence(F.col("c_start"), (F.col("c_start") + F.col("n_rows") - 1).cast("int"))).alias("k"),
+    )
+    days = ordinals.join(panel.by_day, "k")
+    return days.select("request_id", "trade_date", F.inline("cells")).select("request_id", "symbol", "trade_date", "price")
 
 
 def render(figures: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> DataFrame:

@@ -13,7 +13,7 @@ from quoteflow.operators import asof
 from quoteflow.operators import reports as R
 from quoteflow.operators.requests import dedupe_requests, parse_requests
 from quoteflow.plans.common import DEFAULT_PERIOD, report_list, returns_panel
-from quoteflow.session import new_work_dir
+from quoteflow.session import materialize, new_work_dir
 from quoteflow.sources import keyed as outbox_sink
 from quoteflow.sources import records
 from quoteflow.sources import tables
@@ -96,17 +96,17 @@ def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """The request-to-mail job for a whole request table.
 
     Writes, under ``out_dir``: ``rejects/`` (request_id, reason), ``charts/`` (one
-    JSON record per request and series) and ``outbox/`` (one message per accepted
-    request, with its chart attachments). Returns the outbox read back.
+    record per request and series) and ``outbox/`` (one message per accepted request,
+    with its chart attachments). The range-checked requests are checkpointed once
+    and feed all three outputs. Returns the outbox read back.
     """
     out_dir = out_dir or new_work_dir(spark, "market-reports")
     run = answer_requests(spark, tables_dir)
+    run = RequestRun(materialize(run.ranged), run.panel)
     records.write_parquet(R.rejects(run.ranged), f"{out_dir}/rejects")
-    chart_rows = R.charts(run.figures, run.panel)
-    records.write_json(chart_rows.drop("position"), f"{out_dir}/charts")
-    written_charts = records.read_json(spark, f"{out_dir}/charts", records.REQUEST_CHART_SCHEMA)
-    positions = run.panel.charts.select("symbol", "position")
-    messages = R.attach(_messages(run), written_charts.join(positions, "symbol"))
+    records.write_parquet(R.charts(run.figures, run.panel), f"{out_dir}/charts")
+    written_charts = records.read_parquet(spark, f"{out_dir}/charts")
+    messages = R.attach(_messages(run), written_charts)
     outbox = messages.select(
         "request_id", "recipient", "start_date", "end_date", "n_rows", "span_label", "subject", "body", "attachments"
     )
