@@ -23,8 +23,9 @@ def return_percentiles(returns: DataFrame, by: str = "symbol") -> DataFrame:
 
 
 def recipient_key(recipient):
-    """Trimmed, lower-cased address; NULL when empty."""
-    key = F.lower(F.trim(recipient))
+    """Address without leading or trailing white space (any Unicode space), lower-cased;
+    NULL when nothing is left."""
+    key = F.lower(F.regexp_replace(recipient, r"(?U)^\s+|\s+$", ""))
     return F.when(key != "", key)
 
 

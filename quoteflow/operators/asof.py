@@ -32,7 +32,7 @@ from quoteflow.functions.labels import percent_label
 from quoteflow.operators.calendar import calendar_ordinals, day_index, lookup_range
 from quoteflow.operators.quotes import ReportInstrument, missing_as_null
 from quoteflow.operators.returns import percent_change
-from quoteflow.session import broadcast_if_small
+from quoteflow.session import broadcast_within, materialize
 
 
 def report_versions(quotes: DataFrame, report: Sequence[ReportInstrument]) -> DataFrame:
@@ -44,7 +44,11 @@ def report_versions(quotes: DataFrame, report: Sequence[ReportInstrument]) -> Da
 
 
 class AsOfPanel:
-    """Lookup tables for as-of answers, each size-checked before broadcast.
+    """Lookup tables for as-of answers, each broadcast only within the size limit.
+
+    The downloads and the dated calendar points are checkpointed and measured; the
+    exact sizes of the lookups follow from them (date span, total download lag,
+    number of downloads).
 
     ``index``: the day index of the full calendar; ``exceptions``: per day, the
     dates pending or early on it; ``versions``: per calendar ordinal, its date and
@@ -52,11 +56,19 @@ class AsOfPanel:
     """
 
     def __init__(self, versions: DataFrame):
-        points = calendar_ordinals(versions.select("trade_date").distinct()).join(
-            versions.groupBy("trade_date").agg(F.min("fetched_at").alias("first_fetch")), "trade_date"
+        versions = materialize(versions)
+        points = materialize(
+            calendar_ordinals(versions.select("trade_date").distinct()).join(
+                versions.groupBy("trade_date").agg(F.min("fetched_at").alias("first_fetch")), "trade_date"
+            )
         )
-        points = broadcast_if_small(points)
         fetch_day = F.to_date("first_fetch")
+        lag_days = F.abs(F.datediff(fetch_day, F.col("trade_date"))) + 1
+        n_points, first, last, n_exceptions = points.agg(
+            F.count(F.lit(1)), F.min("trade_date"), F.max("trade_date"), F.coalesce(F.sum(lag_days), F.lit(0))
+        ).first()
+        n_versions = versions.count()
+        days = (last - first).days + 2 if n_points else 0
         pending = points.where(fetch_day >= F.col("trade_date")).select(
             F.explode(F.sequence(F.col("trade_date"), fetch_day)).alias("day"),
             F.struct("k", "trade_date", "first_fetch", F.lit(True).alias("pending")).alias("x"),
@@ -69,9 +81,9 @@ class AsOfPanel:
         by_k = versions.join(points.select("trade_date", "k"), "trade_date").groupBy("k", "trade_date").agg(
             F.collect_list(F.struct("symbol", "fetched_at", "price")).alias("versions")
         )
-        self.index = broadcast_if_small(day_index(points.select("trade_date", "k")))
-        self.exceptions = broadcast_if_small(exceptions, weight=F.size("exceptions"))
-        self.versions = broadcast_if_small(by_k, weight=F.size("versions"))
+        self.index = broadcast_within(materialize(day_index(points.select("trade_date", "k"))), days)
+        self.exceptions = broadcast_within(exceptions, n_exceptions)
+        self.versions = broadcast_within(by_k, n_versions)
 
 
 def _price_as_of(versions: Column, symbol: str, cutoff: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.labels import DEFAULT_SPAN_TEMPLATE, percent_label
 from quoteflow.operators.calendar import day_index, lookup_range
 from quoteflow.operators.requests import span_label_of
-from quoteflow.session import broadcast_if_small, materialize
+from quoteflow.session import broadcast_within, materialize
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,17 @@ def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
 
     ``panel_returns`` has one row per instrument and calendar date with columns
     ``symbol, series, display_name, position, trade_date, k, price, return_pct``.
-    The panel is checkpointed once; each table derived from it is measured and
-    broadcast only within the size limit.
+    The panel is checkpointed once and measured with one aggregate: its row count
+    is the number of cells of ``by_day`` and of points of ``charts``, and its date
+    span bounds the day index, which is checkpointed too since every request looks
+    it up twice. The tables are broadcast only when those sizes are within the
+    limit.
     """
     panel = materialize(
         panel_returns.select("symbol", "series", "display_name", "position", "trade_date", "k", "price", "return_pct")
     )
+    cells, first, last = panel.agg(F.count(F.lit(1)), F.min("trade_date"), F.max("trade_date")).first()
+    days = (last - first).days + 2 if cells else 0
     cell = F.struct("position", "symbol", "series", "display_name", "price", "return_pct")
     by_day = panel.groupBy("k", "trade_date").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
     charts = panel.groupBy("symbol").agg(
@@ -84,9 +89,9 @@ def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
     )
     calendar = panel.select("trade_date", "k").distinct()
     return ReportPanel(
-        index=broadcast_if_small(day_index(calendar)),
-        by_day=broadcast_if_small(by_day, weight=F.size("cells")),
-        charts=broadcast_if_small(charts, weight=F.size("points")),
+        index=broadcast_within(materialize(day_index(calendar)), days),
+        by_day=broadcast_within(by_day, cells),
+        charts=broadcast_within(charts, cells),
     )
 
 

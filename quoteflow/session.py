@@ -76,3 +76,8 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, weight:
     if size <= limit:
         return F.broadcast(table)
     return table
+
+
+def broadcast_within(df: DataFrame, size: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast when its measured ``size`` is within ``limit``."""
+    return F.broadcast(df) if size <= limit else df

@@ -33,7 +33,8 @@ def test_request_jobs_use_no_nested_loop_or_python(spark, sf_small, job):
 
 def test_request_side_is_shuffled_once(spark, sf_small):
     plan = _plan(reports.report_summaries(spark, sf_small))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning(request_id") == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
 def test_symbol_and_period_filters_reach_the_scan(spark, sf_small):
