@@ -31,7 +31,8 @@ def _earliest_delivery():
 
 
 def _unpack_first(df: DataFrame) -> DataFrame:
-    return df.select("tick_id", *[F.col(f"_first.{c}").alias(c) for c in TRADE_VALUES], F.col("_first.received_at").alias("received_at"))
+    values = [F.col(f"_first.{c}").alias(c) for c in TRADE_VALUES]
+    return df.select("tick_id", *values, F.col("_first.received_at").alias("received_at"))
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
@@ -58,8 +59,11 @@ def close_parts(trades: DataFrame) -> DataFrame:
 
 
 def merge_close_parts(parts: DataFrame) -> DataFrame:
+    """Merge close partials into partials (associative), one per symbol and day."""
     return parts.groupBy("symbol", "trade_date").agg(
-        F.max_by("close", "close_key").alias("close"), F.max("last_ts").alias("last_ts")
+        F.max("close_key").alias("close_key"),
+        F.max_by("close", "close_key").alias("close"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -78,10 +82,13 @@ def bar_parts(trades: DataFrame) -> DataFrame:
 
 
 def merge_bar_parts(parts: DataFrame) -> DataFrame:
+    """Merge bar partials into partials (associative), one per symbol and day."""
     return parts.groupBy("symbol", "trade_date").agg(
+        F.min("open_key").alias("open_key"),
         F.min_by("open", "open_key").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
+        F.max("close_key").alias("close_key"),
         F.max_by("close", "close_key").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("n_trades").alias("n_trades"),
@@ -96,7 +103,10 @@ def latest_parts(trades: DataFrame) -> DataFrame:
 
 
 def merge_latest_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("symbol").agg(F.max("last_ts").alias("last_ts"), F.max_by("price", "key").alias("price"))
+    """Merge latest-price partials into partials (associative), one per symbol."""
+    return parts.groupBy("symbol").agg(
+        F.max("key").alias("key"), F.max("last_ts").alias("last_ts"), F.max_by("price", "key").alias("price")
+    )
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:

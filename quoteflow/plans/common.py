@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteflow.operators import panel as P
 from quoteflow.operators.quotes import ReportInstrument, collect_report_instruments, filter_dates
@@ -21,13 +20,12 @@ class ReturnsPanel:
     """Aligned report prices with returns and calendar ordinals.
 
     ``returns``: one row per instrument and calendar date with ``symbol, series,
-    display_name, position, trade_date, k, price, has_quote, return_pct``;
-    ``calendar``: the calendar dates.
+    display_name, position, trade_date, k, price, has_quote, return_pct``, where
+    ``k`` is the date's 0-based rank in the calendar.
     """
 
     report: list[ReportInstrument]
     returns: DataFrame
-    calendar: DataFrame
 
 
 def report_list(spark: SparkSession, tables_dir: str) -> list[ReportInstrument]:
@@ -49,13 +47,11 @@ def build_returns_panel(current: DataFrame, report: list[ReportInstrument], poli
     aligned = P.align_calendar(current, report)
     if policy == "zero":
         grid = P.fill_missing(aligned)
-        calendar = P.calendar_dates(current)
     elif policy == "drop":
         grid = P.drop_incomplete(aligned, len(report))
-        calendar = grid.select("trade_date").distinct()
     else:
         raise ValueError(f"unknown gap policy {policy!r}; use 'zero' or 'drop'")
-    return ReturnsPanel(report, with_returns(grid, ordinal="k"), calendar)
+    return ReturnsPanel(report, with_returns(grid, ordinal="k"))
 
 
 def returns_panel(
@@ -70,7 +66,3 @@ def symbol_of_series(report: list[ReportInstrument], series: str) -> str:
         if i.series == series:
             return i.symbol
     raise ValueError(f"no report instrument has series {series!r}")
-
-
-def no_rows_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -12,12 +12,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived dimension table (calendar, day index, per-symbol
-# chart arrays) may have to be shipped to every task as a broadcast. Beyond it the
-# joins fall back to shuffle joins.
+# Largest measured size (rows, or array elements for tables of arrays) of a derived
+# lookup table (day index, per-date cells, per-symbol chart arrays) that is shipped
+# to every task as a broadcast. Beyond it the joins fall back to shuffle joins.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -60,24 +60,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, weight: Column | None = None) -> DataFrame:
-    """Materialise a derived table and hint it for broadcast only when it is small.
-
-    The table is checkpointed first, so measuring it and later joining it do not
-    recompute its inputs. Its size is its row count, or the sum of ``weight`` over
-    its rows for tables of arrays (for instance the number of array elements). Above
-    ``limit`` it is returned without a hint and the planner picks a shuffle join.
-    """
-    table = materialize(df)
-    if weight is None:
-        size = table.limit(limit + 1).count()
-    else:
-        size = table.select(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
-    if size <= limit:
-        return F.broadcast(table)
-    return table
-
-
 def broadcast_within(df: DataFrame, size: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast when its measured ``size`` is within ``limit``."""
     return F.broadcast(df) if size <= limit else df

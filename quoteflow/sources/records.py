@@ -10,18 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quoteflow.schemas import CHART_POINT
-
-# A request's chart as stored: one JSON record per request and series.
-REQUEST_CHART_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("points", T.ArrayType(CHART_POINT)),
-    ]
-)
-
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)

@@ -3,8 +3,8 @@
 The stream keeps no state: each micro-batch reduces its downloads to one row per
 ``(symbol, trade_date)`` and appends them to the table's batch folders. Reading the
 table keeps, per key, the row with the latest ``fetched_at``, so a stored quote is
-replaced only by a later download and repeats change nothing. ``compact`` rewrites
-the resolved table so readers need not merge many small batches.
+replaced only by a later download and repeats change nothing. ``compact`` writes
+the resolved table as a snapshot so readers need not merge many small batches.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ def read_current_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
     return sinks.resolve_latest(batches, KEYS, order=("fetched_at", sinks.BATCH_COLUMN))
 
 
-def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
-    """Write the resolved table to ``out_dir`` (a new folder) and return it."""
-    read_current_quotes(spark, table_dir).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def compact(spark: SparkSession, table_dir: str) -> int | None:
+    """Snapshot the current-quote table up to its latest micro-batch."""
+    return sinks.compact(
+        spark,
+        table_dir,
+        QUOTE_SCHEMA,
+        lambda rows: sinks.resolve_latest(rows, KEYS, order=("fetched_at", sinks.BATCH_COLUMN)),
+    )

@@ -104,14 +104,38 @@ def read_trades(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_closes(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{out_dir}/closes", CLOSE_PARTS)
-    return TK.merge_close_parts(parts)
+    return TK.merge_close_parts(parts).select("symbol", "trade_date", "close", "last_ts")
 
 
 def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{out_dir}/bars", BAR_PARTS)
-    return TK.merge_bar_parts(parts)
+    return TK.merge_bar_parts(parts).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades"
+    )
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{out_dir}/latest", LATEST_PARTS)
-    return TK.merge_latest_parts(parts)
+    return TK.merge_latest_parts(parts).select("symbol", "last_ts", "price")
+
+
+_MERGES = {
+    "trades": (TRADE_SCHEMA, lambda rows: rows),
+    "closes": (CLOSE_PARTS, TK.merge_close_parts),
+    "bars": (BAR_PARTS, TK.merge_bar_parts),
+    "latest": (LATEST_PARTS, TK.merge_latest_parts),
+}
+
+
+def compact_views(spark: SparkSession, out_dir: str, views: Sequence[str] = VIEWS) -> dict[str, int | None]:
+    """Snapshot each view up to its latest micro-batch (see ``sinks.compact``).
+
+    The trade log holds each trade once, so its snapshot is the log itself; the
+    daily views snapshot their merged partials.
+    """
+    done = {}
+    for view in views:
+        schema, merge = _MERGES[view]
+        if sinks.path_exists(spark, f"{out_dir}/{view}"):
+            done[view] = sinks.compact(spark, f"{out_dir}/{view}", schema, merge)
+    return done

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from quoteflow.operators import reports as R
 from quoteflow.plans import quotes, reports, ticks
@@ -44,13 +43,16 @@ def _replay_last_batch(checkpoint: str) -> None:
         os.remove(f"{checkpoint}/commits/.{last}.crc")
 
 
-def _run_in_two_halves(spark, tmp_path, source: str, name: str, start):
+def _run_in_two_halves(spark, tmp_path, source: str, name: str, start, compact=None):
+    """Land half the files, run, force a replay, optionally compact, land the rest, restart."""
     pieces = _split(source, str(tmp_path / "landing"))
     landing = str(tmp_path / "landing")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _land(pieces, landing, range(PARTS // 2))
     run_until_caught_up(start(tables.read_stream(spark, landing, name, max_files_per_trigger=1), out, ck))
     _replay_last_batch(ck)
+    if compact is not None:
+        compact(spark, out)
     _land(pieces, landing, range(PARTS // 2, PARTS))
     run_until_caught_up(start(tables.read_stream(spark, landing, name, max_files_per_trigger=1), out, ck))
     return out
@@ -63,7 +65,7 @@ def _rows(df):
 def test_trade_streams_equal_batch(spark, sf_mid, tmp_path):
     """The feed lands in arrival order, so first seen is also earliest delivered."""
     source = tables.table_path(sf_mid, "ticks")
-    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_views)
+    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_views, compact=ST.compact_views)
     cases = [
         (ST.read_trades, ticks.dedupe_ticks, ["tick_id"]),
         (ST.read_closes, ticks.tick_daily_closes, ["symbol", "trade_date"]),
@@ -83,7 +85,7 @@ def test_trade_streams_equal_batch(spark, sf_mid, tmp_path):
 
 def test_quote_upsert_stream(spark, odd, tmp_path):
     out = _run_in_two_halves(
-        spark, tmp_path, tables.table_path(odd, "daily_quotes"), "daily_quotes", SQ.start_quote_upsert
+        spark, tmp_path, tables.table_path(odd, "daily_quotes"), "daily_quotes", SQ.start_quote_upsert, compact=SQ.compact
     )
     expected = quotes.scan_daily_quotes(spark, odd)
     assert_same_rows(SQ.read_current_quotes(spark, out).select(*expected.columns), _rows(expected), ["symbol", "trade_date"])
