@@ -10,8 +10,8 @@ its last date, whatever the number of requests.
 
 Both tables are bounded by the number of days the calendar spans (366 per year of
 history), not by the size of the quote history. Ordinals come from the returns
-window (partitioned by instrument); ``calendar_ordinals`` ranks bare calendar
-dates with one ordered window over calendar days, never over quotes.
+window (partitioned by instrument) or from ``calendar_ordinals``, which ranks bare
+calendar dates within each year; no step sorts the calendar in a single task.
 """
 
 from __future__ import annotations
@@ -21,9 +21,28 @@ from pyspark.sql import functions as F
 
 
 def calendar_ordinals(calendar: DataFrame) -> DataFrame:
-    """``(trade_date, k)`` with ``k`` the 0-based rank of the date in the calendar."""
-    w = Window.orderBy("trade_date")
-    return calendar.select("trade_date", (F.row_number().over(w) - 1).cast("int").alias("k"))
+    """``(trade_date, k)`` with ``k`` the 0-based rank of the date in the calendar.
+
+    Dates are ranked within their year (a window partitioned by year), then shifted
+    by the number of calendar dates in earlier years. Those offsets come from
+    spreading each year's count onto every later year and summing per year, so no
+    step orders the whole calendar in one task.
+    """
+    year = F.year("trade_date")
+    ranked = calendar.select(
+        "trade_date",
+        year.alias("_year"),
+        (F.row_number().over(Window.partitionBy(year).orderBy("trade_date")) - 1).alias("_rank"),
+    )
+    counts = calendar.groupBy(year.alias("_from")).agg(F.count(F.lit(1)).alias("_n"))
+    last_year = counts.select(F.max("_from")).scalar()
+    spread = counts.select(
+        F.explode(F.sequence(F.col("_from") + 1, F.greatest(F.col("_from") + 1, last_year))).alias("_year"), "_n"
+    ).where(F.col("_year") <= last_year)
+    offsets = spread.groupBy("_year").agg(F.sum("_n").alias("_offset"))
+    return ranked.join(offsets, "_year", "left").select(
+        "trade_date", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rank")).cast("int").alias("k")
+    )
 
 
 def day_index(calendar: DataFrame) -> DataFrame:
