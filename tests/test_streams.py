@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from quoteflow.operators import reports as R
+from quoteflow.operators import ticks as TK
 from quoteflow.plans import quotes, reports, ticks
 from quoteflow.plans.common import returns_panel
 from quoteflow.sources import tables
@@ -103,3 +104,16 @@ def test_request_stream_equals_batch(spark, odd, tmp_path):
     assert_same_rows(SR.read_summaries(spark, out), _rows(expected), ["request_id", "symbol"])
     rejects = reports.report_rejects(spark, odd)
     assert_same_rows(SR.read_rejects(spark, out), _rows(rejects), ["request_id"])
+
+
+def test_trade_views_agree_with_their_trade_log_on_shuffled_input(spark, odd, tmp_path):
+    """Out of arrival order, each id is still passed on once and every view counts it once."""
+    source = tables.table_path(odd, "ticks")
+    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_views, compact=ST.compact_views)
+    trades = ST.read_trades(spark, out)
+    ids = tables.read_ticks(spark, odd).select("tick_id").distinct().count()
+    assert trades.count() == trades.select("tick_id").distinct().count() == ids
+    expected_bars = TK.bar_parts(trades).select(*ST.read_bars(spark, out).columns)
+    assert_same_rows(ST.read_bars(spark, out), _rows(expected_bars), ["symbol", "trade_date"])
+    expected_closes = TK.close_parts(trades).select("symbol", "trade_date", "close", "last_ts")
+    assert_same_rows(ST.read_closes(spark, out), _rows(expected_closes), ["symbol", "trade_date"])
