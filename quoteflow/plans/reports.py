@@ -4,10 +4,12 @@ messages, rejects and the outbox, for every request at once."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow import schemas
 from quoteflow.functions.labels import percent_label
 from quoteflow.operators import asof
 from quoteflow.operators import reports as R
@@ -35,10 +37,34 @@ def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_requests(dedupe_requests(tables.read_report_requests(spark, tables_dir)))
 
 
-def answer_requests(spark: SparkSession, tables_dir: str, policy: str = "zero") -> RequestRun:
+def answer_requests(
+    spark: SparkSession, tables_dir: str, policy: str = "zero", requests: DataFrame | None = None
+) -> RequestRun:
+    """Answer the request table of ``tables_dir``, or the given ``requests`` rows."""
     rp = returns_panel(spark, tables_dir, policy)
     panel = R.prepare_report_panel(rp.returns)
-    return RequestRun(R.with_ranges(parsed_requests(spark, tables_dir), panel), panel)
+    parsed = parsed_requests(spark, tables_dir) if requests is None else parse_requests(dedupe_requests(requests))
+    return RequestRun(R.with_ranges(parsed, panel), panel)
+
+
+def answer_form(
+    spark: SparkSession, tables_dir: str, start_text: str, end_text: str, recipient: str, request_id: int = 0
+) -> DataFrame:
+    """Answer one request typed into the report form.
+
+    Returns one row: the addressed message (``recipient, subject, body``) with a NULL
+    ``reason``, or, for a request that cannot produce a report, its ``reason``.
+    """
+    row = [(request_id, datetime.now(), start_text, end_text, recipient)]
+    run = answer_requests(spark, tables_dir, requests=spark.createDataFrame(row, schemas.REPORT_REQUESTS))
+    message = R.render(run.figures).select(
+        "request_id", "recipient", "subject", "body", F.lit(None).cast("string").alias("reason")
+    )
+    rejected = run.ranged.where(F.col("reason").isNotNull()).select(
+        "request_id", "recipient", F.lit(None).cast("string").alias("subject"),
+        F.lit(None).cast("string").alias("body"), "reason",
+    )
+    return message.unionByName(rejected)
 
 
 def report_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -206,3 +206,13 @@ def test_span_labels_render_every_part(spark, golden):
     labels = {r.request_id: r.label for r in requests.span_label(spark, golden).collect()}
     assert labels[7] == "0 anos, -2 meses, e -5 dias"
     assert 8 not in labels
+
+
+def test_single_form_request(spark, golden):
+    # The address is made up for the test.
+    answer = reports.answer_form(spark, golden, "10/01/2024", "20/01/2024", "someone@example.com").collect()
+    assert len(answer) == 1 and answer[0].reason is None
+    assert answer[0].recipient == "someone@example.com"
+    assert "* USD/BRL (BRL=X) returned 1.25%." in answer[0].body
+    rejected = reports.answer_form(spark, golden, "29/02/2023", "20/01/2024", "someone@example.com").collect()
+    assert [(r.reason, r.body) for r in rejected] == [("bad_date", None)]
