@@ -146,9 +146,26 @@ def _instrument_rows(figures: DataFrame) -> DataFrame:
     return figures.select("request_id", "c_start", "n_rows", F.explode(F.col("cells.symbol")).alias("symbol"))
 
 
-def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
-    """Each accepted request's chart per instrument: its slice of the full chart."""
-    rows = _instrument_rows(figures).join(panel.charts, "symbol")
+def chart_refs(figures: DataFrame, panel: ReportPanel) -> DataFrame:
+    """Each accepted request's chart per instrument, as a reference into the full chart.
+
+    ``(request_id, symbol, title, position, c_start, n_rows)``: the chart is the
+    ``n_rows`` points of the instrument's full chart starting at ordinal ``c_start``.
+    Storing references keeps chart storage proportional to requests, not to
+    requests times days.
+    """
+    titles = panel.charts.select("symbol", "title", "position")
+    return _instrument_rows(figures).join(titles, "symbol").select(
+        "request_id", "symbol", "title", "position", "c_start", "n_rows"
+    )
+
+
+def charts_from_refs(refs: DataFrame, full_charts: DataFrame) -> DataFrame:
+    """Rebuild request charts from references and the instruments' full charts.
+
+    The first point's return is NULL: its previous date lies outside the request.
+    """
+    rows = refs.join(full_charts.select("symbol", "points"), "symbol")
     window = F.slice("points", F.col("c_start") + 1, F.col("n_rows").cast("int"))
     points = F.transform(
         window,
@@ -160,6 +177,11 @@ def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
     return rows.select("request_id", "symbol", "title", "position", points.alias("points"))
 
 
+def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
+    """Each accepted request's chart per instrument: its slice of the full chart."""
+    return charts_from_refs(chart_refs(figures, panel), panel.charts)
+
+
 def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
     """One row per accepted request, instrument and calendar date of the request.
 
@@ -204,8 +226,11 @@ def render(figures: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> D
 def attach(reports: DataFrame, chart_rows: DataFrame) -> DataFrame:
     """Attach each request's charts as ``(name, n_points)`` in instrument order.
 
-    A missing chart is skipped; a report without any chart keeps an empty array.
+    ``chart_rows`` holds ``request_id, symbol, position, title`` and either
+    ``points`` or ``n_rows`` (chart references). A missing chart is skipped; a
+    report without any chart keeps an empty array.
     """
+    n_points = F.size("points") if "points" in chart_rows.columns else F.col("n_rows")
     per_request = chart_rows.groupBy("request_id").agg(
         F.array_sort(
             F.collect_list(
@@ -213,7 +238,7 @@ def attach(reports: DataFrame, chart_rows: DataFrame) -> DataFrame:
                     "position",
                     "symbol",
                     F.concat(F.col("title"), F.lit(".json")).alias("name"),
-                    F.size("points").cast("int").alias("n_points"),
+                    n_points.cast("int").alias("n_points"),
                 )
             )
         ).alias("_charts")

@@ -121,18 +121,22 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The request-to-mail job for a whole request table.
 
-    Writes, under ``out_dir``: ``rejects/`` (request_id, reason), ``charts/`` (one
-    record per request and series) and ``outbox/`` (one message per accepted request,
-    with its chart attachments). The range-checked requests are checkpointed once
-    and feed all three outputs. Returns the outbox read back.
+    Writes, under ``out_dir``: ``rejects/`` (request_id, reason); ``charts/``, the
+    chart data per request and series, stored as each instrument's full chart once
+    (``charts/instruments``) plus one reference per request and series
+    (``charts/requests``; ``read_request_charts`` rebuilds the points); and
+    ``outbox/``, one message per accepted request with its chart attachments. The
+    range-checked requests are checkpointed once and feed all three outputs.
+    Returns the outbox read back.
     """
     out_dir = out_dir or new_work_dir(spark, "market-reports")
     run = answer_requests(spark, tables_dir)
     run = RequestRun(materialize(run.ranged), run.panel)
     records.write_parquet(R.rejects(run.ranged), f"{out_dir}/rejects")
-    records.write_parquet(R.charts(run.figures, run.panel), f"{out_dir}/charts")
-    written_charts = records.read_parquet(spark, f"{out_dir}/charts")
-    messages = R.attach(_messages(run), written_charts)
+    records.write_parquet(run.panel.charts, f"{out_dir}/charts/instruments")
+    records.write_parquet(R.chart_refs(run.figures, run.panel), f"{out_dir}/charts/requests")
+    written_refs = records.read_parquet(spark, f"{out_dir}/charts/requests")
+    messages = R.attach(_messages(run), written_refs)
     outbox = messages.select(
         "request_id", "recipient", "start_date", "end_date", "n_rows", "span_label", "subject", "body", "attachments"
     )
@@ -140,6 +144,13 @@ def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return records.read_parquet(spark, f"{out_dir}/outbox").drop("attachments")
 
 
+def read_request_charts(spark: SparkSession, charts_dir: str) -> DataFrame:
+    """Rebuild the stored request charts: ``request_id, symbol, title, points``."""
+    refs = records.read_parquet(spark, f"{charts_dir}/requests")
+    full = records.read_parquet(spark, f"{charts_dir}/instruments")
+    return R.charts_from_refs(refs, F.broadcast(full)).drop("position")
+
+
 def outbox_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's messages as outbox rows: addressee, figures, subject and body."""
     return _messages(answer_requests(spark, tables_dir)).select(

@@ -58,3 +58,12 @@ def test_outbox_merge_after_a_stopped_run(spark, sf_small, scratch):
     ids = [r.request_id for r in after.collect()]
     assert len(ids) == len(set(ids)) == messages.count()
     assert stored_before <= set(ids)
+
+
+def test_stored_request_charts_rebuild_the_charts(spark, sf_small, scratch):
+    out = os.path.join(scratch, "mail")
+    reports.market_reports(spark, sf_small, out).count()
+    stored = reports.read_request_charts(spark, os.path.join(out, "charts"))
+    direct = reports.report_charts(spark, sf_small)
+    assert stored.count() == direct.count()
+    assert stored.exceptAll(direct.select(*stored.columns)).count() == 0
