@@ -51,11 +51,11 @@ def _equal(a: pd.Series, b: pd.Series, rel: float = 1e-9) -> pd.Series:
     numeric = a.map(lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)) & b.map(
         lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
     )
-    close = pd.Series(False, index=a.index)
+    close = pd.Series(False, index=a.index, dtype=bool)
     if numeric.any():
         x = a[numeric].astype(float)
         y = b[numeric].astype(float)
-        close[numeric] = (x - y).abs() <= (rel * y.abs()).clip(lower=1e-9)
+        close.loc[numeric] = ((x - y).abs() <= (rel * y.abs()).clip(lower=1e-9)).to_numpy(dtype=bool)
     exact = (a == b) & ~numeric
     return both_missing | close | exact
 
