@@ -32,19 +32,40 @@ SUMMARY_SCHEMA = T.StructType(
 REJECT_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())]
 )
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("recipient", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("span_label", T.StringType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
 
 
 def start_request_answers(
-    requests: DataFrame, panel: R.ReportPanel, out_dir: str, checkpoint_dir: str, **trigger
+    requests: DataFrame,
+    panel: R.ReportPanel,
+    out_dir: str,
+    checkpoint_dir: str,
+    messages: bool = False,
+    template: R.ReportTemplate = R.DEFAULT_TEMPLATE,
+    **trigger,
 ) -> StreamingQuery:
-    """Write ``summaries/`` and ``rejects/`` under ``out_dir`` for every new request."""
+    """Write ``summaries/`` and ``rejects/`` under ``out_dir`` for every new request,
+    and with ``messages`` also its addressed message under ``messages/``."""
     fresh = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ranged = R.with_ranges(parse_requests(batch), panel).persist()
         try:
-            sinks.write_batch(R.summaries(R.request_figures(ranged, panel)), f"{out_dir}/summaries", batch_id)
+            figures = R.request_figures(ranged, panel)
+            sinks.write_batch(R.summaries(figures), f"{out_dir}/summaries", batch_id)
             sinks.write_batch(R.rejects(ranged), f"{out_dir}/rejects", batch_id)
+            if messages:
+                addressed = R.render(figures, template).select(*MESSAGE_SCHEMA.fieldNames())
+                sinks.write_batch(addressed, f"{out_dir}/messages", batch_id)
         finally:
             ranged.unpersist()
 
@@ -59,3 +80,8 @@ def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     batches = sinks.read_batches(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
     return batches.drop(sinks.BATCH_COLUMN)
+
+
+def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    batches = sinks.read_batches(spark, f"{out_dir}/messages", MESSAGE_SCHEMA)
+    return batches.drop(sinks.BATCH_COLUMN)

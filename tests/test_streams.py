@@ -97,13 +97,15 @@ def test_request_stream_equals_batch(spark, odd, tmp_path):
     panel = R.prepare_report_panel(rp.returns)
 
     def start(stream, out, ck):
-        return SR.start_request_answers(stream, panel, out, ck)
+        return SR.start_request_answers(stream, panel, out, ck, messages=True)
 
     out = _run_in_two_halves(spark, tmp_path, tables.table_path(odd, "report_requests"), "report_requests", start)
     expected = reports.report_summaries(spark, odd)
     assert_same_rows(SR.read_summaries(spark, out), _rows(expected), ["request_id", "symbol"])
     rejects = reports.report_rejects(spark, odd)
     assert_same_rows(SR.read_rejects(spark, out), _rows(rejects), ["request_id"])
+    messages = reports.outbox_messages(spark, odd)
+    assert_same_rows(SR.read_messages(spark, out), _rows(messages), ["request_id"])
 
 
 def test_trade_views_agree_with_their_trade_log_on_shuffled_input(spark, odd, tmp_path):
