@@ -60,6 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_within(df: DataFrame, size: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast when its measured ``size`` is within ``limit``."""
-    return F.broadcast(df) if size <= limit else df
+def broadcast_within(df: DataFrame, size: int, limit: int | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast when its measured ``size`` is within ``limit``
+    (by default ``BROADCAST_ROW_LIMIT``); otherwise leave the join to the planner."""
+    return F.broadcast(df) if size <= (BROADCAST_ROW_LIMIT if limit is None else limit) else df

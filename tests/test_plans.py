@@ -64,3 +64,19 @@ def test_pivot_then_unpivot_restores_the_panel(spark, sf_small):
     original = {(r.symbol, r.trade_date, r.price) for r in aligned.collect()}
     assert restored == original
     assert back.count() == aligned.count()
+
+
+def test_large_lookups_fall_back_to_shuffle_joins(spark, sf_small, monkeypatch):
+    from quoteflow import session
+    from tests.oracle import assert_same_rows, reference_sql, run_duckdb
+
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = reports.report_summaries(spark, sf_small)
+        plan = _plan(got)
+        assert "BroadcastHashJoin" not in plan
+        assert_same_rows(got, run_duckdb(reference_sql("report_summaries"), sf_small), ["request_id", "symbol"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
