@@ -148,6 +148,10 @@ def as_of_summaries(parsed: DataFrame, panel: AsOfPanel, report: Sequence[Report
     prev = panel.versions.select(F.col("k").alias("_prev_k"), F.col("versions").alias("_prev_v"))
     joined = figured.join(last, "_last_k").join(prev, "_prev_k", "left")
 
+    if not report:
+        return parsed.sparkSession.createDataFrame(
+            [], "request_id bigint, symbol string, last_date date, n_rows bigint, return_pct double, return_label string"
+        )
     cells = F.array(
         *[
             F.struct(

@@ -25,7 +25,12 @@ def report_quotes(quotes: DataFrame, report: Sequence[ReportInstrument], field:
     return current_quotes(filter_symbols(quotes, [i.symbol for i in report]), field)
 
 
+_INSTRUMENT = "struct<symbol:string,series:string,display_name:string,position:int>"
+
+
 def _instrument_cells(report: Sequence[ReportInstrument]):
+    if not report:
+        return F.array().cast(f"array<{_INSTRUMENT}>")
     return F.array(
         *[
             F.struct(

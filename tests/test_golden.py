@@ -216,3 +216,16 @@ def test_single_form_request(spark, golden):
     assert "* USD/BRL (BRL=X) returned 1.25%." in answer[0].body
     rejected = reports.answer_form(spark, golden, "29/02/2023", "20/01/2024", "someone@example.com").collect()
     assert [(r.reason, r.body) for r in rejected] == [("bad_date", None)]
+
+
+def test_no_report_instruments_gives_empty_reports(spark, golden, tmp_path):
+    root = str(tmp_path / "unlisted")
+    instruments = spark.read.parquet(f"{golden}/instruments.parquet")
+    instruments.withColumn("position", F.lit(None).cast("int")).write.parquet(f"{root}/instruments.parquet")
+    for name in ("daily_quotes", "report_requests"):
+        spark.read.parquet(f"{golden}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    assert reports.report_summaries(spark, root).count() == 0
+    assert reports.as_of_report_summaries(spark, root).count() == 0
+    reasons = {r.request_id: r.reason for r in reports.report_rejects(spark, root).collect()}
+    assert sorted(reasons) == list(range(1, 9)) and reasons[8] == "bad_date"
+    assert panel.pivot_wide(spark, root).columns == ["trade_date"]
