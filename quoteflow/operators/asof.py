@@ -130,7 +130,9 @@ def as_of_summaries(parsed: DataFrame, panel: AsOfPanel, report: Sequence[Report
     top_a = F.when(
         n_a > 0,
         F.filter(
-            F.sequence(F.col("c_end") - 1, F.greatest(F.col("c_start"), F.col("c_end") - 2 - F.size("_hidden")), F.lit(-1)),
+            F.sequence(
+                F.col("c_end") - 1, F.greatest(F.col("c_start"), F.col("c_end") - 2 - F.size("_hidden")), F.lit(-1)
+            ),
             lambda k: ~F.array_contains(F.col("_hidden"), k),
         ),
     ).otherwise(F.array().cast("array<int>"))
@@ -149,9 +151,8 @@ def as_of_summaries(parsed: DataFrame, panel: AsOfPanel, report: Sequence[Report
     joined = figured.join(last, "_last_k").join(prev, "_prev_k", "left")
 
     if not report:
-        return parsed.sparkSession.createDataFrame(
-            [], "request_id bigint, symbol string, last_date date, n_rows bigint, return_pct double, return_label string"
-        )
+        schema = "request_id bigint, symbol string, last_date date, n_rows bigint, return_pct double, return_label string"
+        return parsed.sparkSession.createDataFrame([], schema)
     cells = F.array(
         *[
             F.struct(

@@ -81,6 +81,7 @@ def lookup_range(requests: DataFrame, index: DataFrame, start: Column, end: Colu
         .withColumn("_e", clamp(end))
         .join(starts, "_s", "left")
         .join(ends, "_e", "left")
-        .withColumn("n_rows", F.greatest(F.coalesce(F.col("c_end") - F.col("c_start"), F.lit(0)), F.lit(0)).cast("long"))
+        .withColumn("n_rows", F.greatest(F.coalesce(F.col("c_end") - F.col("c_start"), F.lit(0)), F.lit(0)))
+        .withColumn("n_rows", F.col("n_rows").cast("long"))
         .drop("_s", "_e")
     )

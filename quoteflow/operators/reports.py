@@ -194,7 +194,8 @@ def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
         F.explode(F.sequence(F.col("c_start"), (F.col("c_start") + F.col("n_rows") - 1).cast("int"))).alias("k"),
     )
     days = ordinals.join(panel.by_day, "k")
-    return days.select("request_id", "trade_date", F.inline("cells")).select("request_id", "symbol", "trade_date", "price")
+    cells = days.select("request_id", "trade_date", F.inline("cells"))
+    return cells.select("request_id", "symbol", "trade_date", "price")
 
 
 def render(figures: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> DataFrame:

@@ -45,7 +45,8 @@ def calendar_spans(parsed: DataFrame) -> DataFrame:
 
 
 def span_labels(spans: DataFrame, template: str = DEFAULT_SPAN_TEMPLATE) -> DataFrame:
-    return spans.select("request_id", span_label(F.col("years"), F.col("months"), F.col("days"), template).alias("label"))
+    label = span_label(F.col("years"), F.col("months"), F.col("days"), template)
+    return spans.select("request_id", label.alias("label"))
 
 
 def span_label_of(start, end, template: str = DEFAULT_SPAN_TEMPLATE):

@@ -27,7 +27,9 @@ def by_instrument(by: Sequence[str] = ("symbol",), order: str = "trade_date"):
     return Window.partitionBy(*by).orderBy(order)
 
 
-def previous_price(quotes: DataFrame, by: Sequence[str] = ("symbol",), value: str = "price", out: str = "prev_price") -> DataFrame:
+def previous_price(
+    quotes: DataFrame, by: Sequence[str] = ("symbol",), value: str = "price", out: str = "prev_price"
+) -> DataFrame:
     """Attach the value on the instrument's previous row in date order."""
     return quotes.withColumn(out, F.lag(value).over(by_instrument(by)))
 

@@ -85,7 +85,8 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's last date and the return on it, even when NULL."""
-    return RT.latest_return(daily_returns(spark, tables_dir)).select("symbol", "last_date", "return_pct", "return_label")
+    latest = RT.latest_return(daily_returns(spark, tables_dir))
+    return latest.select("symbol", "last_date", "return_pct", "return_label")
 
 
 def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,11 @@ def start_foreach_batch(
     checkpoint later picks up only what is new); otherwise the query runs with the
     given processing-time trigger until stopped.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir)
+    )
     if name:
         writer = writer.queryName(name)
     if available_now:
