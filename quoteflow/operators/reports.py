@@ -64,7 +64,7 @@ class ReportPanel:
     charts: DataFrame
 
 
-def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
+def prepare_report_panel(panel_returns: DataFrame, keep_cells: bool = False) -> ReportPanel:
     """Build the lookup tables from a returns panel with ordinals ``k``.
 
     ``panel_returns`` has one row per instrument and calendar date with columns
@@ -72,8 +72,9 @@ def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
     The panel is checkpointed once and measured with one aggregate: its row count
     is the number of cells of ``by_day`` and of points of ``charts``, and its date
     span bounds the day index, which is checkpointed too since every request looks
-    it up twice. The tables are broadcast only when those sizes are within the
-    limit.
+    it up twice. ``keep_cells`` also checkpoints the per-date cells, for callers that
+    use them many times (a long-running stream). The tables are broadcast only when
+    those sizes are within the limit.
     """
     panel = materialize(
         panel_returns.select("symbol", "series", "display_name", "position", "trade_date", "k", "price", "return_pct")
@@ -90,7 +91,7 @@ def prepare_report_panel(panel_returns: DataFrame) -> ReportPanel:
     calendar = panel.select("trade_date", "k").distinct()
     return ReportPanel(
         index=broadcast_within(materialize(day_index(calendar)), days),
-        by_day=broadcast_within(by_day, cells),
+        by_day=broadcast_within(materialize(by_day) if keep_cells else by_day, cells),
         charts=broadcast_within(charts, cells),
     )
 

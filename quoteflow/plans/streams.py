@@ -62,7 +62,7 @@ def stream_quote_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _answer_stream(spark: SparkSession, tables_dir: str, name: str) -> str:
     out, ck = _dirs(spark, name)
     rp = returns_panel(spark, tables_dir)
-    panel = R.prepare_report_panel(rp.returns)
+    panel = R.prepare_report_panel(rp.returns, keep_cells=True)
     requests = tables.read_stream(spark, tables.table_path(tables_dir, "report_requests"), "report_requests")
     run_until_caught_up(SR.start_request_answers(requests, panel, out, ck))
     return out

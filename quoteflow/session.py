@@ -64,3 +64,4 @@ def broadcast_within(df: DataFrame, size: int, limit: int | None = None) -> Data
     """Hint ``df`` for broadcast when its measured ``size`` is within ``limit``
     (by default ``BROADCAST_ROW_LIMIT``); otherwise leave the join to the planner."""
     return F.broadcast(df) if size <= (BROADCAST_ROW_LIMIT if limit is None else limit) else df
+

@@ -54,7 +54,11 @@ def start_request_answers(
     **trigger,
 ) -> StreamingQuery:
     """Write ``summaries/`` and ``rejects/`` under ``out_dir`` for every new request,
-    and with ``messages`` also its addressed message under ``messages/``."""
+    and with ``messages`` also its addressed message under ``messages/``.
+
+    Build ``panel`` with ``prepare_report_panel(..., keep_cells=True)`` so that the
+    micro-batches of a long-running stream reuse its per-date lookup.
+    """
     fresh = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -94,7 +94,7 @@ def test_quote_upsert_stream(spark, odd, tmp_path):
 
 def test_request_stream_equals_batch(spark, odd, tmp_path):
     rp = returns_panel(spark, odd)
-    panel = R.prepare_report_panel(rp.returns)
+    panel = R.prepare_report_panel(rp.returns, keep_cells=True)
 
     def start(stream, out, ck):
         return SR.start_request_answers(stream, panel, out, ck, messages=True)
