@@ -2,5 +2,7 @@
 
 from quoteflow.functions.dates import calendar_span, parse_day_first
 from quoteflow.functions.labels import percent_label, span_label
+from quoteflow.functions.names import column
+
+__all__ = ["calendar_span", "column", "parse_day_first", "percent_label", "span_label"]
 
-__all__ = ["calendar_span", "parse_day_first", "percent_label", "span_label"]

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions import column
 from quoteflow.operators.quotes import ReportInstrument, current_quotes, filter_symbols
 
 
@@ -106,14 +107,14 @@ def pivot_wide(panel: DataFrame, report: Sequence[ReportInstrument], date_column
     )
     return wide.select(
         F.col("trade_date").alias(date_column),
-        *[F.col(f"`{i.symbol}`").cast("double").alias(i.series) for i in report],
+        *[column(i.symbol).cast("double").alias(i.series) for i in report],
     )
 
 
 def unpivot_long(wide: DataFrame, series: Sequence[str], date_column: str = "trade_date") -> DataFrame:
     """Back to long form ``(trade_date, series, price)``; NULL prices are kept."""
     return wide.unpivot(
-        [F.col(date_column).alias("trade_date")], [F.col(f"`{s}`") for s in series], "series", "price"
+        [F.col(date_column).alias("trade_date")], [column(s) for s in series], "series", "price"
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions import column
 from quoteflow.operators import panel as P
 from quoteflow.operators import returns as RT
 from quoteflow.plans.common import DEFAULT_PERIOD, report_current_quotes, report_list, returns_panel, symbol_of_series
@@ -124,7 +125,7 @@ def analyze_market_panel(spark: SparkSession, csv_dir: str, charts_dir: str | No
     returns = RT.with_returns(long).withColumn("series", F.col("symbol"))
     records.write_json(RT.chart_series(returns), charts_dir)
     back = returns.groupBy("trade_date").pivot("symbol", series).agg(F.first("return_pct"))
-    return back.select("trade_date", *[F.col(f"`{s}`").cast("double").alias(s) for s in series])
+    return back.select("trade_date", *[column(s).cast("double").alias(s) for s in series])
 
 
 def read_panel_long(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.functions import column
+
 DATE_COLUMN = "Date"
 
 
@@ -47,7 +49,7 @@ def to_long(wide: DataFrame) -> DataFrame:
     series = [c for c in wide.columns if c != DATE_COLUMN]
     return wide.unpivot(
         [F.col(DATE_COLUMN).cast("date").alias("trade_date")],
-        [F.col(f"`{s}`").cast("double").alias(s) for s in series],
+        [column(s).cast("double").alias(s) for s in series],
         "series",
         "price",
     )

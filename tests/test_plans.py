@@ -80,3 +80,18 @@ def test_large_lookups_fall_back_to_shuffle_joins(spark, sf_small, monkeypatch):
         assert_same_rows(got, run_duckdb(reference_sql("report_summaries"), sf_small), ["request_id", "symbol"])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_pivot_handles_awkward_names(spark):
+    import datetime as dt
+
+    from quoteflow.operators.quotes import ReportInstrument
+
+    # Invented instruments whose names hold a dot, a backtick and a space.
+    report = [ReportInstrument("A.B", "s.one", "One", 1), ReportInstrument("C`D", "s`two", "Two", 2)]
+    day = dt.date(2024, 1, 2)
+    long = spark.createDataFrame([("A.B", day, 1.0), ("C`D", day, None)], "symbol string, trade_date date, price double")
+    wide = P.pivot_wide(long, report)
+    assert wide.columns == ["trade_date", "s.one", "s`two"]
+    back = P.unpivot_long(wide, ["s.one", "s`two"]).collect()
+    assert sorted((r.series, r.price) for r in back) == [("s.one", 1.0), ("s`two", None)]
