@@ -56,7 +56,7 @@ class ReportPanel:
 
     ``index``: day index ``(day, c)``; ``by_day``: one row per calendar ordinal with
     every instrument's cell; ``charts``: one row per instrument with its full,
-    date-ordered points ``(trade_date, price, return_pct)``.
+    date-ordered points ``(trade_date, return_pct)``.
     """
 
     index: DataFrame
@@ -86,7 +86,7 @@ def prepare_report_panel(panel_returns: DataFrame, keep_cells: bool = False) ->
     charts = panel.groupBy("symbol").agg(
         F.first("series").alias("title"),
         F.first("position").alias("position"),
-        F.array_sort(F.collect_list(F.struct("trade_date", "price", "return_pct"))).alias("points"),
+        F.array_sort(F.collect_list(F.struct("trade_date", "return_pct"))).alias("points"),
     )
     calendar = panel.select("trade_date", "k").distinct()
     return ReportPanel(
@@ -164,18 +164,15 @@ def chart_refs(figures: DataFrame, panel: ReportPanel) -> DataFrame:
 def charts_from_refs(refs: DataFrame, full_charts: DataFrame) -> DataFrame:
     """Rebuild request charts from references and the instruments' full charts.
 
-    The first point's return is NULL: its previous date lies outside the request.
+    The first point's return is NULL, since its previous date lies outside the
+    request; the rest is a plain slice of the full chart, copied without touching
+    each element.
     """
     rows = refs.join(full_charts.select("symbol", "points"), "symbol")
-    window = F.slice("points", F.col("c_start") + 1, F.col("n_rows").cast("int"))
-    points = F.transform(
-        window,
-        lambda p, i: F.struct(
-            p["trade_date"].alias("trade_date"),
-            F.when(i == 0, F.lit(None).cast("double")).otherwise(p["return_pct"]).alias("return_pct"),
-        ),
-    )
-    return rows.select("request_id", "symbol", "title", "position", points.alias("points"))
+    first = F.element_at("points", F.col("c_start") + 1)
+    head = F.array(F.struct(first["trade_date"].alias("trade_date"), F.lit(None).cast("double").alias("return_pct")))
+    rest = F.slice("points", F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int"))
+    return rows.select("request_id", "symbol", "title", "position", F.concat(head, rest).alias("points"))
 
 
 def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
