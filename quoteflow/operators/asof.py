@@ -57,17 +57,19 @@ class AsOfPanel:
 
     def __init__(self, versions: DataFrame):
         versions = materialize(versions)
-        points = materialize(
-            calendar_ordinals(versions.select("trade_date").distinct()).join(
-                versions.groupBy("trade_date").agg(F.min("fetched_at").alias("first_fetch")), "trade_date"
-            )
+        per_date = versions.groupBy("trade_date").agg(
+            F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("n_versions")
         )
+        points = materialize(calendar_ordinals(per_date.select("trade_date")).join(per_date, "trade_date"))
         fetch_day = F.to_date("first_fetch")
         lag_days = F.abs(F.datediff(fetch_day, F.col("trade_date"))) + 1
-        n_points, first, last, n_exceptions = points.agg(
-            F.count(F.lit(1)), F.min("trade_date"), F.max("trade_date"), F.coalesce(F.sum(lag_days), F.lit(0))
+        n_points, first, last, n_exceptions, n_versions = points.agg(
+            F.count(F.lit(1)),
+            F.min("trade_date"),
+            F.max("trade_date"),
+            F.coalesce(F.sum(lag_days), F.lit(0)),
+            F.coalesce(F.sum("n_versions"), F.lit(0)),
         ).first()
-        n_versions = versions.count()
         days = (last - first).days + 2 if n_points else 0
         pending = points.where(fetch_day >= F.col("trade_date")).select(
             F.explode(F.sequence(F.col("trade_date"), fetch_day)).alias("day"),
