@@ -44,6 +44,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_summaries_drop": reports.report_summaries_drop,
     "report_rejects": reports.report_rejects,
     "report_charts": reports.report_charts,
+    "report_charts_drop": reports.report_charts_drop,
     "slice_by_request": reports.slice_by_request,
     "render_reports": reports.render_reports,
     "attach_charts": reports.attach_charts,

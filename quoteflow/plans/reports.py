@@ -88,6 +88,13 @@ def report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.charts(run.figures, run.panel).drop("position")
 
 
+def report_charts_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart points per accepted request and instrument under the drop policy: only
+    dates on which every report instrument has a price are plotted."""
+    run = answer_requests(spark, tables_dir, policy="drop")
+    return R.charts(run.figures, run.panel).drop("position")
+
+
 def slice_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zero-filled prices of every calendar date of each accepted request."""
     run = answer_requests(spark, tables_dir)
