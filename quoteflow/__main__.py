@@ -14,6 +14,7 @@ from quoteflow.plans.catalog import JOBS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job, or list the jobs."""
     parser = argparse.ArgumentParser(prog="quoteflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")

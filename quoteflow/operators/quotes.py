@@ -138,6 +138,8 @@ def quarantine_quotes(current: DataFrame, instruments: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReportInstrument:
+    """One instrument of the report: its symbol, series (column) name, display name and place."""
+
     symbol: str
     series: str
     display_name: str

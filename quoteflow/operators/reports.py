@@ -110,6 +110,7 @@ def with_ranges(parsed: DataFrame, panel: ReportPanel) -> DataFrame:
 
 
 def rejects(ranged: DataFrame) -> DataFrame:
+    """Requests that cannot produce a report, with ``bad_date`` or ``empty_range``."""
     return ranged.where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
@@ -138,6 +139,7 @@ def request_figures(ranged: DataFrame, panel: ReportPanel) -> DataFrame:
 
 
 def summaries(figures: DataFrame) -> DataFrame:
+    """One row per accepted request and instrument: last date, record count, return and label."""
     return figures.select("request_id", "last_date", "n_rows", F.inline("cells")).select(
         "request_id", "symbol", "last_date", "n_rows", "return_pct", "return_label"
     )

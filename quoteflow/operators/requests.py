@@ -45,6 +45,7 @@ def calendar_spans(parsed: DataFrame) -> DataFrame:
 
 
 def span_labels(spans: DataFrame, template: str = DEFAULT_SPAN_TEMPLATE) -> DataFrame:
+    """The period text of each request span."""
     label = span_label(F.col("years"), F.col("months"), F.col("days"), template)
     return spans.select("request_id", label.alias("label"))
 

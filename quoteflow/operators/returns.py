@@ -24,6 +24,7 @@ def percent_change(price: Column, previous: Column) -> Column:
 
 
 def by_instrument(by: Sequence[str] = ("symbol",), order: str = "trade_date"):
+    """Window over each instrument's rows in date order."""
     return Window.partitionBy(*by).orderBy(order)
 
 
@@ -64,6 +65,7 @@ def latest_return(returns: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFr
 
 
 def with_percent_label(returns: DataFrame) -> DataFrame:
+    """Add the percent text of ``return_pct``."""
     return returns.withColumn("return_label", percent_label(F.col("return_pct")))
 
 

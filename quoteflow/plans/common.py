@@ -29,6 +29,7 @@ class ReturnsPanel:
 
 
 def report_list(spark: SparkSession, tables_dir: str) -> list[ReportInstrument]:
+    """The report's instruments, in report order."""
     return collect_report_instruments(tables.read_instruments(spark, tables_dir))
 
 
@@ -57,11 +58,13 @@ def build_returns_panel(current: DataFrame, report: list[ReportInstrument], poli
 def returns_panel(
     spark: SparkSession, tables_dir: str, policy: str = "zero", period: tuple[str, str] | None = None
 ) -> ReturnsPanel:
+    """The report instruments' returns panel, optionally for one period only."""
     report = report_list(spark, tables_dir)
     return build_returns_panel(report_current_quotes(spark, tables_dir, report, period), report, policy)
 
 
 def symbol_of_series(report: list[ReportInstrument], series: str) -> str:
+    """The symbol whose series name is ``series``."""
     for i in report:
         if i.series == series:
             return i.symbol

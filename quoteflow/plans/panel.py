@@ -49,6 +49,7 @@ def pivot_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zero_filled_wide(spark: SparkSession, tables_dir: str, period=None) -> tuple[list, DataFrame]:
+    """The report instruments and their zero-filled wide panel (``Date`` and one column per series)."""
     report, _, aligned = _aligned(spark, tables_dir, period)
     return report, P.pivot_wide(P.fill_missing(aligned), report, date_column=csv_panel.DATE_COLUMN)
 

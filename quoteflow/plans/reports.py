@@ -34,6 +34,7 @@ class RequestRun:
 
 
 def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request table, one row per request id, with parsed dates and ``error``."""
     return parse_requests(dedupe_requests(tables.read_report_requests(spark, tables_dir)))
 
 

@@ -19,6 +19,7 @@ DATE_COLUMN = "Date"
 
 
 def panel_schema(series: Sequence[str]) -> T.StructType:
+    """Declared schema of a panel folder: ``Date`` then one DOUBLE column per series."""
     return T.StructType(
         [T.StructField(DATE_COLUMN, T.DateType())] + [T.StructField(s, T.DoubleType()) for s in series]
     )

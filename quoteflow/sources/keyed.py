@@ -14,6 +14,7 @@ from quoteflow.sources.records import path_exists
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table."""
     return spark.read.parquet(path)
 
 

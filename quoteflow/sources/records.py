@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet into ``path``, replacing its earlier content."""
     df.write.mode("overwrite").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a Parquet folder, optionally with a declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -28,10 +30,12 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a JSON-lines folder with a declared schema."""
     return spark.read.schema(schema).json(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system the session can reach."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -26,6 +26,7 @@ FORMAT_OPTIONS = {
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` in ``tables_dir`` for landing format ``fmt``."""
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
@@ -42,18 +43,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
 
 
 def read_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The instrument list."""
     return read_table(spark, tables_dir, "instruments")
 
 
 def read_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed daily bars."""
     return read_table(spark, tables_dir, "daily_quotes")
 
 
 def read_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed intraday trades."""
     return read_table(spark, tables_dir, "ticks")
 
 
 def read_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed report requests."""
     return read_table(spark, tables_dir, "report_requests")
 
 

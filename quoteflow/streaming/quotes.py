@@ -29,6 +29,7 @@ KEYS = ["symbol", "trade_date"]
 
 
 def start_quote_upsert(downloads: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Start merging arriving downloads into the current-quote table at ``table_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(current_quotes(batch).select(*QUOTE_SCHEMA.fieldNames()), table_dir, batch_id)
 
@@ -36,6 +37,7 @@ def start_quote_upsert(downloads: DataFrame, table_dir: str, checkpoint_dir: str
 
 
 def read_current_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-quote table: per key, the download with the latest ``fetched_at``."""
     batches = sinks.read_batches(spark, table_dir, QUOTE_SCHEMA)
     return sinks.resolve_latest(batches, KEYS, order=("fetched_at", sinks.BATCH_COLUMN))
 

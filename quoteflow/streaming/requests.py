@@ -77,15 +77,18 @@ def start_request_answers(
 
 
 def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Report figures written so far."""
     batches = sinks.read_batches(spark, f"{out_dir}/summaries", SUMMARY_SCHEMA)
     return batches.drop(sinks.BATCH_COLUMN)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected requests written so far, with the reason."""
     batches = sinks.read_batches(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
     return batches.drop(sinks.BATCH_COLUMN)
 
 
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Addressed messages written so far."""
     batches = sinks.read_batches(spark, f"{out_dir}/messages", MESSAGE_SCHEMA)
     return batches.drop(sinks.BATCH_COLUMN)

@@ -99,15 +99,18 @@ def start_trade_views(
 
 
 def read_trades(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The trade log: each trade once."""
     return sinks.read_batches(spark, f"{out_dir}/trades", TRADE_SCHEMA).drop(sinks.BATCH_COLUMN)
 
 
 def read_closes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily closes merged from the partials of all micro-batches."""
     parts = sinks.read_batches(spark, f"{out_dir}/closes", CLOSE_PARTS)
     return TK.merge_close_parts(parts).select("symbol", "trade_date", "close", "last_ts")
 
 
 def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily bars merged from the partials of all micro-batches."""
     parts = sinks.read_batches(spark, f"{out_dir}/bars", BAR_PARTS)
     return TK.merge_bar_parts(parts).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades"
@@ -115,6 +118,7 @@ def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest prices merged from the partials of all micro-batches."""
     parts = sinks.read_batches(spark, f"{out_dir}/latest", LATEST_PARTS)
     return TK.merge_latest_parts(parts).select("symbol", "last_ts", "price")
 
