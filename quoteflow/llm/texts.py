@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _UNFACTOR = pow(_FACTOR, -1, 1 << 64)
