@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import texts
-from quoteflow.llm.chunks import encoder, read_tokenizer
+from quoteflow.llm.chunks import TokenizerFile, encoder, read_tokenizer
 
 
 def byte_characters() -> dict[str, int]:
@@ -25,25 +25,29 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def byte_table(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Decoder:
     """Every id's bytes: one array of them, and each id's start and length."""
-    content, to_byte = json.loads(tokenizer), byte_characters()
-    vocabulary = {i: piece for piece, i in content["model"]["vocab"].items()}
-    pieces = [bytes(to_byte[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary, default=-1) + 1)]
-    for token in content["added_tokens"]:
-        pieces += [b""] * (token["id"] + 1 - len(pieces))
-        pieces[token["id"]] = token["content"].encode()
-    length = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(length) - length, length
 
+    pool: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
 
-def decode(tokenizer: str, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts' ids, and each text's first byte."""
-    pool, start, length = byte_table(tokenizer)
-    count = length[ids]
-    total = np.concatenate([[0], np.cumsum(count)])
-    return pool[np.repeat(start[ids] - total[:-1], count) + np.arange(total[-1])], total[first]
+    @staticmethod
+    def of(file: TokenizerFile) -> Decoder:
+        """The decoder of a byte-level vocabulary and its added tokens."""
+        content, to_byte = json.loads(file.content), byte_characters()
+        vocabulary = {i: bytes(to_byte[c] for c in piece) for piece, i in content["model"]["vocab"].items()}
+        vocabulary |= {token["id"]: token["content"].encode() for token in content["added_tokens"]}
+        pieces = [vocabulary.get(i, b"") for i in range(max(vocabulary, default=-1) + 1)]
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        return Decoder(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(length) - length, length)
+
+    def decode(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all texts' ids, and each text's first byte."""
+        count = self.length[ids]
+        total = np.concatenate([[0], np.cumsum(count)])
+        return self.pool[np.repeat(self.start[ids] - total[:-1], count) + np.arange(total[-1])], total[first]
 
 
 def encode_decode(documents: DataFrame, tokenizer_path: str, with_text: bool = False) -> DataFrame:
@@ -53,15 +57,16 @@ def encode_decode(documents: DataFrame, tokenizer_path: str, with_text: bool = F
     the ``decoded`` text, and the ``text`` itself if asked. A null text counts as empty, and has no ids. One row comes out
     per input row, repeated rows and null ids included; other columns are not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    file = read_tokenizer(tokenizer_path)
+    shared = documents.sparkSession.sparkContext.broadcast((file, Decoder.of(file)))
 
     def run(column: pa.Array) -> pa.Array:
-        ids, decoded = [], []
+        (tokenizer, decoder), ids, decoded = shared.value, [], []
         for data, at in texts.slices(column):
-            values, first = encoder(shared.value).encode(data, at)
+            values, first = encoder(tokenizer).encode(data, at)
             raw = values.astype("<u4").tobytes()
             ids += [raw[4 * a : 4 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-            back, start = decode(shared.value, values, first)
+            back, start = decoder.decode(values, first)
             raw = back.tobytes()
             decoded += [raw[a:b].decode(errors="replace") for a, b in zip(start[:-1].tolist(), start[1:].tolist(), strict=True)]
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=["ids", "decoded"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -26,6 +27,20 @@ def _after_unicode_blank(data: np.ndarray) -> np.ndarray:
     return found
 
 
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer's JSON text, and what chunking has to know of it.
+
+    ``special`` are the strings of its added tokens. ``keeps_blanks`` is false if white
+    space only separates words, ``lower_case`` true if letters are lower-cased.
+    """
+
+    content: str
+    special: tuple[bytes, ...]
+    keeps_blanks: bool
+    lower_case: bool
+
+
 class ChunkEncoder:
     """Encodes texts as the tokenizer does, from the ids of chunks it has met before.
 
@@ -37,15 +52,12 @@ class ChunkEncoder:
     white space outside ASCII, and all in a text that holds a special token's string.
     """
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+    def __init__(self, file: TokenizerFile):
+        self.tokenizer = Tokenizer.from_str(file.content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        content = json.loads(tokenizer)
-        self.special = [x["content"].encode() for x in content.get("added_tokens", [])]
-        normalizer = json.dumps(content.get("normalizer"))
-        self.keeps_blanks = "Replace" not in normalizer
-        self.table = texts.FOLDED if '"Lowercase"' in normalizer else texts.EXACT
+        self.special, self.keeps_blanks = file.special, file.keeps_blanks
+        self.table = texts.FOLDED if file.lower_case else texts.EXACT
         self._forget()
 
     def _forget(self) -> None:
@@ -105,15 +117,17 @@ class ChunkEncoder:
         return self.ids[from_pool], total[first]
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> ChunkEncoder:
-    """The encoder of a tokenizer's JSON text, one for each Python worker."""
-    return ChunkEncoder(tokenizer)
+@lru_cache(maxsize=1)
+def encoder(file: TokenizerFile) -> ChunkEncoder:
+    """The encoder of a tokenizer, one for each Python worker."""
+    return ChunkEncoder(file)
 
 
-def read_tokenizer(path: str) -> str:
-    """A tokenizer file's text, checked to be one. Tasks get the text, never the path."""
+def read_tokenizer(path: str) -> TokenizerFile:
+    """Read a tokenizer file. Tasks get its text, never the path."""
     with open(path, encoding="utf-8") as file:
         content = file.read()
-    Tokenizer.from_str(content)
-    return content
+    parsed = json.loads(content)
+    normalizer = json.dumps(parsed.get("normalizer"))
+    special = tuple(x["content"].encode() for x in parsed.get("added_tokens", []))
+    return TokenizerFile(content, special, '"Replace"' not in normalizer, '"Lowercase"' in normalizer)

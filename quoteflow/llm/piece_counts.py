@@ -131,7 +131,7 @@ def piece_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     characters, or runs of other visible characters. Returns ``doc_id``, ``n_words`` and
     ``n_pieces``, one row per input row; a null or empty text has none of either.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Automaton.of(word_pieces(read_tokenizer(tokenizer_path))))
+    shared = documents.sparkSession.sparkContext.broadcast(Automaton.of(word_pieces(read_tokenizer(tokenizer_path).content)))
 
     def run(column: pa.Array) -> pa.Array:
         out: dict[str, list[np.ndarray]] = {"n_words": [], "n_pieces": []}

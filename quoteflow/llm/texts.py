@@ -7,6 +7,7 @@ slice holds whole texts only, and no more than ``SLICE_BYTES`` unless one text i
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,6 +71,16 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def _release() -> None:
+    """Hand freed memory back to the system, where the C library can do so.
+
+    Python workers outlive their tasks; what they hold on to counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``flat`` for consecutive groups of whole texts of about ``most`` bytes."""
     data, at = flat(texts)
@@ -78,6 +89,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarra
         last = max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1)
         yield data[at[first] : at[last]], at[first : last + 1] - at[first]
         first = last
+    _release()
 
 
 def runs(inside: np.ndarray, at: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
