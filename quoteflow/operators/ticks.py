@@ -1,18 +1,15 @@
-"""Intraday trades: one row per trade id, and daily bars from those trades.
-
-A trade is identified by its ``tick_id``. The feed may deliver a trade more than
-once (a redelivered copy has a later ``received_at``); the trade's row is its
-earliest-received delivery, ties broken by the row's own values so the choice is
-deterministic. Every daily figure is computed over these trades, so a redelivery
-never counts twice. Trades are ordered by ``(ts, tick_id)``, never by arrival; the
-trade date is the calendar date of ``ts`` with no time-zone shift.
-
-The per-day figures are built as *partials* that merge associatively (min/max by
-an ordering key, sums and counts). A batch job merges them once; a stream writes
-the partials of the trades first seen in each micro-batch and merges on read. The
-de-duplication shuffles on ``tick_id``, which spreads evenly whatever the symbol
-mix; the per-day aggregation then reduces on every map task before its shuffle, so
-a symbol holding a third of the feed does not land in one task.
+"""Intraday trades: one row per trade id, and daily figures from the trades.
+
+Rows of the feed that are equal in all columns but ``received_at`` are copies of one
+trade. Figures that count or sum take each trade once; a last price is the same however
+often its trade is repeated, so closes and latest prices read the feed as it is. Trades
+are ordered by ``(ts, tick_id)``, never by arrival; the trade date is the calendar date
+of ``ts`` with no time-zone shift. ``dedupe_ticks`` keeps one whole row per ``tick_id``.
+
+The per-day figures are built as *partials* that merge associatively (min/max by an
+ordering key, sums). A batch job merges them once; a stream writes the partials of each
+micro-batch and merges on read. They reduce on every map task before the shuffle, so a
+symbol holding a third of the feed does not land in one task.
 """
 
 from __future__ import annotations
@@ -36,8 +33,13 @@ def _unpack_first(df: DataFrame) -> DataFrame:
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id``: its earliest-received delivery."""
-    return _unpack_first(ticks.groupBy("tick_id").agg(_earliest_delivery()))
+    """One row per ``tick_id``: the earliest received, then the smallest by its values."""
+    return _unpack_first(ticks.repartition("tick_id").groupBy("tick_id").agg(_earliest_delivery()))
+
+
+def distinct_trades(ticks: DataFrame) -> DataFrame:
+    """Each trade with a price once, without ``received_at``."""
+    return ticks.where(F.col("price").isNotNull()).select("tick_id", *TRADE_VALUES).dropDuplicates()
 
 
 def priced(trades: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def priced(trades: DataFrame) -> DataFrame:
 
 
 def _order():
-    return F.struct("ts", "tick_id")
+    return F.struct("ts", "tick_id", "price")
 
 
 def close_parts(trades: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def merge_close_parts(parts: DataFrame) -> DataFrame:
 
 
 def bar_parts(trades: DataFrame) -> DataFrame:
-    """Per symbol and day: open and close with their ordering keys, high, low, volume, count."""
+    """Per symbol and day of distinct trades: open and close with their ordering keys, high, low, volume."""
     return priced(trades).groupBy("symbol", "trade_date").agg(
         F.min(_order()).alias("open_key"),
         F.min_by("price", _order()).alias("open"),
@@ -77,7 +79,6 @@ def bar_parts(trades: DataFrame) -> DataFrame:
         F.max(_order()).alias("close_key"),
         F.max_by("price", _order()).alias("close"),
         F.sum("size").alias("volume"),
-        F.count(F.lit(1)).alias("n_trades"),
     )
 
 
@@ -91,7 +92,6 @@ def merge_bar_parts(parts: DataFrame) -> DataFrame:
         F.max("close_key").alias("close_key"),
         F.max_by("close", "close_key").alias("close"),
         F.sum("volume").alias("volume"),
-        F.sum("n_trades").alias("n_trades"),
     )
 
 
@@ -109,39 +109,46 @@ def merge_latest_parts(parts: DataFrame) -> DataFrame:
     )
 
 
+def trade_counts(trades: DataFrame) -> DataFrame:
+    """The number of distinct trade ids per symbol and day."""
+    return priced(trades).groupBy("symbol", "trade_date").agg(F.count_distinct("tick_id").alias("n_trades"))
+
+
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """Per symbol and day, the price and time of the last trade by ``(ts, tick_id)``."""
-    return close_parts(dedupe_ticks(ticks)).select("symbol", "trade_date", "close", "last_ts")
+    return close_parts(ticks).select("symbol", "trade_date", "close", "last_ts")
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close, volume (NULL when no size) and trade count."""
-    return bar_parts(dedupe_ticks(ticks)).select(
-        "symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades"
+    """Daily open, high, low, close, volume (NULL when no size) and number of trade ids."""
+    trades = priced(distinct_trades(ticks))
+    return trades.groupBy("symbol", "trade_date").agg(
+        F.min_by("price", _order()).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", _order()).alias("close"),
+        F.sum("size").alias("volume"),
+        F.count_distinct("tick_id").alias("n_trades"),
     )
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Per symbol, the price and time of its last trade by ``(ts, tick_id)``."""
-    return latest_parts(dedupe_ticks(ticks)).select("symbol", "last_ts", "price")
-
-
 def close_returns(closes: DataFrame) -> DataFrame:
     """Daily percent returns of each symbol's closes, against its previous close."""
     return with_returns(closes, value="close").select("symbol", "trade_date", "close", "return_pct")
 
 
 def first_seen_trades(ticks: DataFrame) -> DataFrame:
-    """On a stream: each trade once, in the micro-batch that first sees its ``tick_id``.
+    """On a stream: each ``tick_id`` once, in the micro-batch that first sees it.
 
-    The state holds, per ``tick_id``, the earliest delivery seen and the time of the
-    micro-batch that first saw it; only ids first seen in the current micro-batch
-    pass the filter. Run it in update mode.
+    The state holds, per ``tick_id``, the earliest delivery and the times of the first
+    and the last micro-batch that saw it. They are equal only the first time, whichever
+    way the clock moves between micro-batches. Run it in update mode.
     """
+    seen = F.current_timestamp()
     return (
-        ticks.withColumn("_seen_at", F.current_timestamp())
+        ticks.withColumn("_seen_at", seen)
         .groupBy("tick_id")
-        .agg(_earliest_delivery(), F.min("_seen_at").alias("_first_seen"))
-        .where(F.col("_first_seen") == F.current_timestamp())
+        .agg(_earliest_delivery(), F.min("_seen_at").alias("_from"), F.max("_seen_at").alias("_to"))
+        .where(F.col("_from") == F.col("_to"))
         .transform(_unpack_first)
     )

@@ -1,10 +1,6 @@
 -- Each symbol's last trade by trade time.
 WITH deduped AS (
-  SELECT tick_id, first.symbol AS symbol, first.ts AS ts, first.price AS price, first.size AS size,
-         first.venue AS venue, first.cond AS cond, first.received_at AS received_at
-  FROM (SELECT tick_id, min({'received_at': received_at, 'symbol': symbol, 'ts': ts, 'price': price,
-                             'size': size, 'venue': venue, 'cond': cond}) AS first
-        FROM ticks GROUP BY tick_id)
+  SELECT DISTINCT tick_id, symbol, ts, price, size, venue, cond FROM ticks
 )
-SELECT symbol, max(ts) AS last_ts, arg_max(price, (ts, tick_id)) AS price
+SELECT symbol, max(ts) AS last_ts, arg_max(price, (ts, tick_id, price)) AS price
 FROM deduped WHERE price IS NOT NULL GROUP BY symbol

@@ -1,12 +1,8 @@
 -- Daily closes after the whole trade stream, late trades included.
 WITH deduped AS (
-  SELECT tick_id, first.symbol AS symbol, first.ts AS ts, first.price AS price, first.size AS size,
-         first.venue AS venue, first.cond AS cond, first.received_at AS received_at
-  FROM (SELECT tick_id, min({'received_at': received_at, 'symbol': symbol, 'ts': ts, 'price': price,
-                             'size': size, 'venue': venue, 'cond': cond}) AS first
-        FROM ticks GROUP BY tick_id)
+  SELECT DISTINCT tick_id, symbol, ts, price, size, venue, cond FROM ticks
 ), closes AS (
-  SELECT symbol, CAST(ts AS DATE) AS trade_date, arg_max(price, (ts, tick_id)) AS close, max(ts) AS last_ts
+  SELECT symbol, CAST(ts AS DATE) AS trade_date, arg_max(price, (ts, tick_id, price)) AS close, max(ts) AS last_ts
   FROM deduped WHERE price IS NOT NULL GROUP BY symbol, CAST(ts AS DATE)
 )
 SELECT symbol, trade_date, close, last_ts FROM closes

@@ -1,5 +1,9 @@
 """Stream jobs over the landed tables: each reads its table as a stream in file
-order, processes everything available, and returns its output table."""
+order, processes everything available, and returns its output table.
+
+``state_dir`` holds a job's output and checkpoint. Run a job again with the same folder
+and it takes up only what has landed since; without one, each run starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -15,52 +19,48 @@ from quoteflow.streaming import ticks as ST
 from quoteflow.streaming.runner import run_until_caught_up
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_work_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    base = state_dir or new_work_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _ticks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks")
-
-
-def _trade_views(spark: SparkSession, tables_dir: str, name: str, views) -> str:
-    out, ck = _dirs(spark, name)
-    run_until_caught_up(ST.start_trade_views(_ticks_stream(spark, tables_dir), out, ck, views=views))
+def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_dir: str | None) -> str:
+    out, checkpoint = _dirs(spark, name, state_dir)
+    feed = tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks")
+    run_until_caught_up(start(feed, out, checkpoint))
     return out
 
 
-def stream_dedupe_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_ticks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each trade of the live feed passed on once, with its earliest delivery."""
-    return ST.read_trades(spark, _trade_views(spark, tables_dir, "stream-trades", ["trades"]))
+    return ST.read_trades(spark, _follow_ticks(spark, tables_dir, "stream-trades", ST.start_trade_log, state_dir))
 
 
-def stream_tick_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tick_closes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily closes kept current from the live feed, late trades included."""
-    return ST.read_closes(spark, _trade_views(spark, tables_dir, "stream-closes", ["closes"]))
+    return ST.read_closes(spark, _follow_ticks(spark, tables_dir, "stream-closes", ST.start_closes, state_dir))
 
 
-def stream_tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tick_bars(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily OHLC bars kept current from the live feed, late trades included."""
-    bars = ST.read_bars(spark, _trade_views(spark, tables_dir, "stream-bars", ["bars"]))
-    return bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades")
+    return ST.read_bars(spark, _follow_ticks(spark, tables_dir, "stream-bars", ST.start_bars, state_dir))
 
 
-def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every symbol's latest traded price, kept current from the live feed."""
-    return ST.read_latest(spark, _trade_views(spark, tables_dir, "stream-latest", ["latest"]))
+    return ST.read_latest(spark, _follow_ticks(spark, tables_dir, "stream-latest", ST.start_latest, state_dir))
 
 
-def stream_quote_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quote_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Arriving bar downloads merged into the current-quote table."""
-    out, ck = _dirs(spark, "stream-quotes")
+    out, ck = _dirs(spark, "stream-quotes", state_dir)
     downloads = tables.read_stream(spark, tables.table_path(tables_dir, "daily_quotes"), "daily_quotes")
     run_until_caught_up(SQ.start_quote_upsert(downloads, out, ck))
     return SQ.read_current_quotes(spark, out)
 
 
-def _answer_stream(spark: SparkSession, tables_dir: str, name: str) -> str:
-    out, ck = _dirs(spark, name)
+def _answer_stream(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
+    out, ck = _dirs(spark, name, state_dir)
     rp = returns_panel(spark, tables_dir)
     panel = R.prepare_report_panel(rp.returns, keep_cells=True)
     requests = tables.read_stream(spark, tables.table_path(tables_dir, "report_requests"), "report_requests")
@@ -68,11 +68,11 @@ def _answer_stream(spark: SparkSession, tables_dir: str, name: str) -> str:
     return out
 
 
-def stream_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Report figures for requests as they arrive; rejects go to a side output."""
-    return SR.read_summaries(spark, _answer_stream(spark, tables_dir, "stream-reports"))
+    return SR.read_summaries(spark, _answer_stream(spark, tables_dir, "stream-reports", state_dir))
 
 
-def stream_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_request_rejects(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rejected requests from the live request stream, with the reason."""
-    return SR.read_rejects(spark, _answer_stream(spark, tables_dir, "stream-rejects"))
+    return SR.read_rejects(spark, _answer_stream(spark, tables_dir, "stream-rejects", state_dir))

@@ -40,8 +40,8 @@ def tick_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_latest_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest return and record count per report instrument, from trade-derived closes."""
     report = report_list(spark, tables_dir)
-    closes = filter_symbols(TK.daily_closes(tables.read_ticks(spark, tables_dir)), [i.symbol for i in report])
-    closes = closes.select("symbol", "trade_date", F.col("close").alias("price"))
+    trades = filter_symbols(tables.read_ticks(spark, tables_dir), [i.symbol for i in report])
+    closes = TK.daily_closes(trades).select("symbol", "trade_date", F.col("close").alias("price"))
     panel = build_returns_panel(closes, report)
     return (
         panel.returns.groupBy("symbol")

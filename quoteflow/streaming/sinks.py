@@ -94,10 +94,3 @@ def resolve_latest(batches: DataFrame, keys: Sequence[str], order: Sequence[str]
     values = [c for c in batches.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_row")
     return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def resolve_first(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Per key, the row of the earliest micro-batch, ties broken by ``order``."""
-    values = [c for c in batches.columns if c not in keys and c != BATCH_COLUMN]
-    first = F.min_by(F.struct(*values), F.struct(BATCH_COLUMN, *order)).alias("_row")
-    return batches.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

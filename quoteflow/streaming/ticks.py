@@ -1,20 +1,17 @@
-"""Trade-feed streams: the trade table and daily views kept current from the feed.
-
-One streaming query keeps, per ``tick_id``, the earliest delivery and the
-micro-batch that first saw it, and passes on only the trades first seen in each
-micro-batch. Each micro-batch then writes the new trades into its own ``batch_id=<n>`` folder of the
-trade log, reads them back, and writes their partial figures (closes, bars, latest
-prices) into the same-numbered folder of each view. Because every trade is passed on in exactly one micro-batch, and a
-replayed micro-batch rewrites its own folders, merging the partials of all folders
-on read gives exact figures: late trades still revise their day, and no trade is
-counted twice. No watermark drops late trades; the state holds one entry per trade
-id.
+"""Trade-feed streams: the trade log, and daily figures kept current from the feed.
+
+Each stream writes every micro-batch into its own ``batch_id=<n>`` folder, so a replayed
+micro-batch rewrites its folder, and merging all folders on read gives exact figures:
+late trades still revise their day. No watermark drops them.
+
+- The trade log passes each ``tick_id`` on once. Its state has one entry per id.
+- Closes and latest prices keep no state: a repeated trade does not change them.
+- Bars take each trade once. Their state has one key per trade with a price. The trades
+  are kept beside the partial bars, since only they tell how many ids a day has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +20,13 @@ from quoteflow.operators import ticks as TK
 from quoteflow.streaming import sinks
 from quoteflow.streaming.runner import start_foreach_batch
 
-VIEWS = ("trades", "closes", "bars", "latest")
-
-_KEY = T.StructType([T.StructField("ts", T.TimestampNTZType()), T.StructField("tick_id", T.LongType())])
+_KEY = T.StructType(
+    [
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("tick_id", T.LongType()),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
 
 TRADE_SCHEMA = T.StructType(
     [
@@ -59,7 +60,6 @@ BAR_PARTS = T.StructType(
         T.StructField("close_key", _KEY),
         T.StructField("close", T.DoubleType()),
         T.StructField("volume", T.LongType()),
-        T.StructField("n_trades", T.LongType()),
     ]
 )
 LATEST_PARTS = T.StructType(
@@ -71,33 +71,48 @@ LATEST_PARTS = T.StructType(
     ]
 )
 
-_PARTS = {
-    "closes": TK.close_parts,
-    "bars": TK.bar_parts,
-    "latest": TK.latest_parts,
-}
+BAR_TRADES = T.StructType([f for f in TRADE_SCHEMA if f.name != "received_at"])
 
 
-def start_trade_views(
-    ticks: DataFrame, out_dir: str, checkpoint_dir: str, views: Sequence[str] = VIEWS, **trigger
-) -> StreamingQuery:
-    """Maintain the trade log and the chosen views under ``out_dir/<view>/``."""
-    unknown = set(views) - set(VIEWS)
-    if unknown:
-        raise ValueError(f"unknown views {sorted(unknown)}; choose from {VIEWS}")
+def start_trade_log(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Keep the trade log under ``out_dir/trades``: each ``tick_id`` once."""
 
     def handle(new_trades: DataFrame, batch_id: int) -> None:
         sinks.write_batch(new_trades.select(*TK.TRADE_COLUMNS), f"{out_dir}/trades", batch_id)
-        written = new_trades.sparkSession.read.schema(TRADE_SCHEMA).parquet(
-            f"{out_dir}/trades/{sinks.BATCH_COLUMN}={batch_id}"
-        )
-        for view in views:
-            if view != "trades":
-                sinks.write_batch(_PARTS[view](written), f"{out_dir}/{view}", batch_id)
 
     return start_foreach_batch(TK.first_seen_trades(ticks), handle, checkpoint_dir, output_mode="update", **trigger)
 
 
+def start_closes(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Keep daily closes under ``out_dir/closes``."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(TK.close_parts(rows), f"{out_dir}/closes", batch_id)
+
+    return start_foreach_batch(ticks, handle, checkpoint_dir, output_mode="append", **trigger)
+
+
+def start_latest(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Keep every symbol's latest price under ``out_dir/latest``."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(TK.latest_parts(rows), f"{out_dir}/latest", batch_id)
+
+    return start_foreach_batch(ticks, handle, checkpoint_dir, output_mode="append", **trigger)
+
+
+def start_bars(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Keep daily bars under ``out_dir/bars`` and their trades under ``out_dir/bar_trades``."""
+
+    def handle(new_trades: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(new_trades, f"{out_dir}/bar_trades", batch_id)
+        folder = f"{out_dir}/bar_trades/{sinks.BATCH_COLUMN}={batch_id}"
+        written = new_trades.sparkSession.read.schema(BAR_TRADES).parquet(folder)
+        sinks.write_batch(TK.bar_parts(written), f"{out_dir}/bars", batch_id)
+
+    return start_foreach_batch(TK.distinct_trades(ticks), handle, checkpoint_dir, output_mode="append", **trigger)
+
+
 def read_trades(spark: SparkSession, out_dir: str) -> DataFrame:
     """The trade log: each trade once."""
     return sinks.read_batches(spark, f"{out_dir}/trades", TRADE_SCHEMA).drop(sinks.BATCH_COLUMN)
@@ -111,8 +126,9 @@ def read_closes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily bars merged from the partials of all micro-batches."""
-    parts = sinks.read_batches(spark, f"{out_dir}/bars", BAR_PARTS)
-    return TK.merge_bar_parts(parts).select(
+    bars = TK.merge_bar_parts(sinks.read_batches(spark, f"{out_dir}/bars", BAR_PARTS))
+    counts = TK.trade_counts(sinks.read_batches(spark, f"{out_dir}/bar_trades", BAR_TRADES))
+    return bars.join(counts, ["symbol", "trade_date"]).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "n_trades"
     )
 
@@ -127,19 +143,15 @@ _MERGES = {
     "trades": (TRADE_SCHEMA, lambda rows: rows),
     "closes": (CLOSE_PARTS, TK.merge_close_parts),
     "bars": (BAR_PARTS, TK.merge_bar_parts),
+    "bar_trades": (BAR_TRADES, lambda rows: rows),
     "latest": (LATEST_PARTS, TK.merge_latest_parts),
 }
 
 
-def compact_views(spark: SparkSession, out_dir: str, views: Sequence[str] = VIEWS) -> dict[str, int | None]:
-    """Snapshot each view up to its latest micro-batch (see ``sinks.compact``).
-
-    The trade log holds each trade once, so its snapshot is the log itself; the
-    daily views snapshot their merged partials.
-    """
+def compact_views(spark: SparkSession, out_dir: str) -> dict[str, int | None]:
+    """Snapshot each view under ``out_dir`` up to its latest micro-batch (see ``sinks.compact``)."""
     done = {}
-    for view in views:
-        schema, merge = _MERGES[view]
+    for view, (schema, merge) in _MERGES.items():
         if sinks.path_exists(spark, f"{out_dir}/{view}"):
             done[view] = sinks.compact(spark, f"{out_dir}/{view}", schema, merge)
     return done

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from quoteflow.operators import reports as R
-from quoteflow.operators import ticks as TK
-from quoteflow.plans import quotes, reports, ticks
+from quoteflow.plans import quotes, reports, streams, ticks
 from quoteflow.plans.common import returns_panel
 from quoteflow.sources import tables
 from quoteflow.streaming import quotes as SQ
@@ -63,25 +64,38 @@ def _rows(df):
     return df.toPandas()
 
 
-def test_trade_streams_equal_batch(spark, sf_mid, tmp_path):
+TRADE_STREAMS = [
+    (ST.start_closes, ST.read_closes, ticks.tick_daily_closes, ["symbol", "trade_date"]),
+    (ST.start_bars, ST.read_bars, ticks.tick_daily_bars, ["symbol", "trade_date"]),
+]
+
+
+@pytest.mark.parametrize("start,read,batch,key", TRADE_STREAMS)
+def test_trade_streams_equal_batch(spark, odd, tmp_path, start, read, batch, key):
+    """Whatever the order of the feed, and with trade ids that are used again."""
+    source = tables.table_path(odd, "ticks")
+    out = _run_in_two_halves(spark, tmp_path, source, "ticks", start, compact=ST.compact_views)
+    expected = batch(spark, odd)
+    assert_same_rows(read(spark, out).select(*expected.columns), _rows(expected), key)
+
+
+def test_trade_log_equals_batch(spark, sf_mid, tmp_path):
     """The feed lands in arrival order, so first seen is also earliest delivered."""
     source = tables.table_path(sf_mid, "ticks")
-    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_views, compact=ST.compact_views)
-    cases = [
-        (ST.read_trades, ticks.dedupe_ticks, ["tick_id"]),
-        (ST.read_closes, ticks.tick_daily_closes, ["symbol", "trade_date"]),
-        (ST.read_bars, ticks.tick_daily_bars, ["symbol", "trade_date"]),
-    ]
-    for read, batch, key in cases:
-        expected = batch(spark, sf_mid)
-        assert_same_rows(read(spark, out).select(*expected.columns), _rows(expected), key)
-    latest = {r.symbol: (r.last_ts, r.price) for r in ST.read_latest(spark, out).collect()}
-    trades = ticks.dedupe_ticks(spark, sf_mid).where("price IS NOT NULL").collect()
-    best = {}
-    for t in trades:
-        if t.symbol not in best or (t.ts, t.tick_id) > best[t.symbol][0]:
-            best[t.symbol] = ((t.ts, t.tick_id), t.price)
-    assert latest == {s: (k[0], p) for s, (k, p) in best.items()}
+    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_log, compact=ST.compact_views)
+    expected = ticks.dedupe_ticks(spark, sf_mid)
+    assert_same_rows(ST.read_trades(spark, out).select(*expected.columns), _rows(expected), ["tick_id"])
+
+
+def test_stream_job_resumes_from_its_folder(spark, sf_small, tmp_path):
+    """A second run with more files landed neither loses nor repeats trades."""
+    folder = tmp_path / "tables" / "ticks.parquet"
+    whole = tables.read_ticks(spark, sf_small)
+    state = str(tmp_path / "state")
+    for part in (0, 1):
+        whole.where(F.col("tick_id") % 2 == part).coalesce(1).write.mode("append").parquet(str(folder))
+        bars = streams.stream_tick_bars(spark, str(tmp_path / "tables"), state)
+    assert_same_rows(bars, _rows(ticks.tick_daily_bars(spark, sf_small)), ["symbol", "trade_date"])
 
 
 def test_quote_upsert_stream(spark, odd, tmp_path):
@@ -106,16 +120,3 @@ def test_request_stream_equals_batch(spark, odd, tmp_path):
     assert_same_rows(SR.read_rejects(spark, out), _rows(rejects), ["request_id"])
     messages = reports.outbox_messages(spark, odd)
     assert_same_rows(SR.read_messages(spark, out), _rows(messages), ["request_id"])
-
-
-def test_trade_views_agree_with_their_trade_log_on_shuffled_input(spark, odd, tmp_path):
-    """Out of arrival order, each id is still passed on once and every view counts it once."""
-    source = tables.table_path(odd, "ticks")
-    out = _run_in_two_halves(spark, tmp_path, source, "ticks", ST.start_trade_views, compact=ST.compact_views)
-    trades = ST.read_trades(spark, out)
-    ids = tables.read_ticks(spark, odd).select("tick_id").distinct().count()
-    assert trades.count() == trades.select("tick_id").distinct().count() == ids
-    expected_bars = TK.bar_parts(trades).select(*ST.read_bars(spark, out).columns)
-    assert_same_rows(ST.read_bars(spark, out), _rows(expected_bars), ["symbol", "trade_date"])
-    expected_closes = TK.close_parts(trades).select("symbol", "trade_date", "close", "last_ts")
-    assert_same_rows(ST.read_closes(spark, out), _rows(expected_closes), ["symbol", "trade_date"])
