@@ -26,25 +26,6 @@ def report_quotes(quotes: DataFrame, report: Sequence[ReportInstrument], field:
     return current_quotes(filter_symbols(quotes, [i.symbol for i in report]), field)
 
 
-_INSTRUMENT = "struct<symbol:string,series:string,display_name:string,position:int>"
-
-
-def _instrument_cells(report: Sequence[ReportInstrument]):
-    if not report:
-        return F.array().cast(f"array<{_INSTRUMENT}>")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(i.symbol).alias("symbol"),
-                F.lit(i.series).alias("series"),
-                F.lit(i.display_name).alias("display_name"),
-                F.lit(i.position).cast("int").alias("position"),
-            )
-            for i in report
-        ]
-    )
-
-
 def calendar_dates(current: DataFrame) -> DataFrame:
     """Distinct dates on which any of the given quotes exists."""
     return current.select("trade_date").distinct()
@@ -53,20 +34,23 @@ def calendar_dates(current: DataFrame) -> DataFrame:
 def align_calendar(current: DataFrame, report: Sequence[ReportInstrument]) -> DataFrame:
     """One row per report instrument and calendar date, NULL price where it lacks one.
 
-    The grid is generated from each calendar date with the instrument list (no join),
-    then matched to the quotes by ``(symbol, trade_date)``. ``has_quote`` tells a
-    missing quote from a quote with a missing price.
+    The quotes are read once: each date gathers its own, at most one per instrument, and
+    is then expanded into the instrument list. ``has_quote`` tells a missing quote from a
+    quote with a missing price.
     """
-    grid = calendar_dates(current).select("trade_date", F.inline(_instrument_cells(report)))
-    quoted = current.select("symbol", "trade_date", "price", F.lit(True).alias("has_quote"))
-    return grid.join(quoted, ["symbol", "trade_date"], "left").select(
-        "symbol",
-        "series",
-        "display_name",
-        "position",
-        "trade_date",
-        "price",
-        F.coalesce(F.col("has_quote"), F.lit(False)).alias("has_quote"),
+    names = current.sparkSession.createDataFrame(
+        [(i.symbol, i.series, i.display_name, i.position) for i in report],
+        "symbol string, series string, display_name string, position int",
+    )
+    by_date = current.groupBy("trade_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("symbol", F.struct("price")))).alias("quotes")
+    )
+    symbols = F.array(*[F.lit(i.symbol) for i in report]).cast("array<string>")
+    grid = by_date.select("trade_date", "quotes", F.explode(symbols).alias("symbol"))
+    quote = F.try_element_at("quotes", F.col("symbol"))
+    cells = grid.select("symbol", "trade_date", quote["price"].alias("price"), quote.isNotNull().alias("has_quote"))
+    return cells.join(F.broadcast(names), "symbol").select(
+        "symbol", "series", "display_name", "position", "trade_date", "price", "has_quote"
     )
 
 

@@ -14,10 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A report lists each of its instruments by name; more than this many is refused
-# rather than planned, since the list is held by the planner as literals.
-MAX_REPORT_INSTRUMENTS = 1000
-
 
 def missing_as_null(price: Column) -> Column:
     """NaN becomes NULL; NULL, zero and negative values are kept as they are."""
@@ -153,23 +149,13 @@ def report_instruments(instruments: DataFrame) -> DataFrame:
     )
 
 
-def collect_report_instruments(
-    instruments: DataFrame, limit: int = MAX_REPORT_INSTRUMENTS
-) -> list[ReportInstrument]:
+def collect_report_instruments(instruments: DataFrame) -> list[ReportInstrument]:
     """The report's instrument list in report order (position, then symbol).
 
-    The list is small by nature (every report names each instrument); it is bounded
-    by ``limit`` and used as literals, so symbol filters reach the Parquet scan and
-    wide panels get their column names at plan time.
+    Every report names each of its instruments, so the list is as short as a report.
+    Its symbols become a filter that reaches the Parquet scan.
     """
-    rows = (
-        report_instruments(instruments)
-        .orderBy("position", "symbol")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} report instruments; refusing to plan them as literals")
+    rows = report_instruments(instruments).orderBy("position", "symbol").collect()
     return [ReportInstrument(r.symbol, r.series, r.display_name, r.position) for r in rows]
 
 

@@ -64,11 +64,6 @@ def latest_return(returns: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFr
     ).withColumn("return_label", percent_label(F.col("return_pct")))
 
 
-def with_percent_label(returns: DataFrame) -> DataFrame:
-    """Add the percent text of ``return_pct``."""
-    return returns.withColumn("return_label", percent_label(F.col("return_pct")))
-
-
 def chart_series(returns: DataFrame) -> DataFrame:
     """One row per instrument: its date-ordered ``(trade_date, return_pct)`` points.
 
