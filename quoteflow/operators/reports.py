@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.labels import DEFAULT_SPAN_TEMPLATE, percent_label
@@ -145,41 +145,17 @@ def summaries(figures: DataFrame) -> DataFrame:
     )
 
 
-def _instrument_rows(figures: DataFrame) -> DataFrame:
-    return figures.select("request_id", "c_start", "n_rows", F.explode(F.col("cells.symbol")).alias("symbol"))
-
-
-def chart_refs(figures: DataFrame, panel: ReportPanel) -> DataFrame:
-    """Each accepted request's chart per instrument, as a reference into the full chart.
-
-    ``(request_id, symbol, title, position, c_start, n_rows)``: the chart is the
-    ``n_rows`` points of the instrument's full chart starting at ordinal ``c_start``.
-    Storing references keeps chart storage proportional to requests, not to
-    requests times days.
-    """
-    titles = panel.charts.select("symbol", "title", "position")
-    return _instrument_rows(figures).join(titles, "symbol").select(
-        "request_id", "symbol", "title", "position", "c_start", "n_rows"
-    )
-
-
-def charts_from_refs(refs: DataFrame, full_charts: DataFrame) -> DataFrame:
-    """Rebuild request charts from references and the instruments' full charts.
+def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
+    """Each accepted request's chart per instrument: ``request_id, symbol, title, points``.
 
-    The first point's return is NULL, since its previous date lies outside the
-    request; the rest is a plain slice of the full chart, copied without touching
-    each element.
+    The first point's return is NULL, since its previous date lies outside the request;
+    the rest is a plain slice of the instrument's full chart.
     """
-    rows = refs.join(full_charts.select("symbol", "points"), "symbol")
+    rows = figures.select("request_id", "c_start", "n_rows", F.explode(F.col("cells.symbol")).alias("symbol"))
     first = F.element_at("points", F.col("c_start") + 1)
     head = F.array(F.struct(first["trade_date"].alias("trade_date"), F.lit(None).cast("double").alias("return_pct")))
     rest = F.slice("points", F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int"))
-    return rows.select("request_id", "symbol", "title", "position", F.concat(head, rest).alias("points"))
-
-
-def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
-    """Each accepted request's chart per instrument: its slice of the full chart."""
-    return charts_from_refs(chart_refs(figures, panel), panel.charts)
+    return rows.join(panel.charts, "symbol").select("request_id", "symbol", "title", F.concat(head, rest).alias("points"))
 
 
 def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
@@ -224,30 +200,14 @@ def render(figures: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> D
     )
 
 
-def attach(reports: DataFrame, chart_rows: DataFrame) -> DataFrame:
-    """Attach each request's charts as ``(name, n_points)`` in instrument order.
+def attachments() -> Column:
+    """The name and number of points of each chart of a request's figures, in report order.
 
-    ``chart_rows`` holds ``request_id, symbol, position, title`` and either
-    ``points`` or ``n_rows`` (chart references). A missing chart is skipped; a
-    report without any chart keeps an empty array.
+    Every instrument that the figures list has a chart, with one point per record.
     """
-    n_points = F.size("points") if "points" in chart_rows.columns else F.col("n_rows")
-    per_request = chart_rows.groupBy("request_id").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "position",
-                    "symbol",
-                    F.concat(F.col("title"), F.lit(".json")).alias("name"),
-                    n_points.cast("int").alias("n_points"),
-                )
-            )
-        ).alias("_charts")
-    )
-    empty = F.array().cast("array<struct<name:string,n_points:int>>")
-    attachments = F.transform("_charts", lambda c: F.struct(c["name"].alias("name"), c["n_points"].alias("n_points")))
-    return (
-        reports.join(per_request, "request_id", "left")
-        .withColumn("attachments", F.coalesce(attachments, empty))
-        .drop("_charts")
+    return F.transform(
+        "cells",
+        lambda c: F.struct(
+            F.concat(c["series"], F.lit(".json")).alias("name"), F.col("n_rows").cast("int").alias("n_points")
+        ),
     )

@@ -111,16 +111,19 @@ def write_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return records.read_json(spark, out_dir, CHART)
 
 
-def analyze_market_panel(spark: SparkSession, csv_dir: str, charts_dir: str | None = None) -> DataFrame:
+def analyze_market_panel(
+    spark: SparkSession, csv_dir: str, charts_dir: str | None = None, count_dir: str | None = None
+) -> DataFrame:
     """The analysis step over a written panel folder.
 
     Reads the CSV with its header and inferred types (a missing folder fails the
     run), computes each series' daily returns against the previous row in date
-    order, writes one chart record per series, and returns the wide table of returns
-    (one row per panel row; its row count is the mailed record count).
+    order, writes one chart record per series and the number of records (``n_rows``),
+    and returns the wide table of returns, one row per panel row.
     """
     charts_dir = charts_dir or new_work_dir(spark, "panel-charts")
     wide = csv_panel.read_panel_csv(spark, csv_dir)
+    records.write_json(wide.agg(F.count("*").alias("n_rows")), count_dir or new_work_dir(spark, "panel-count"))
     series = [c for c in wide.columns if c != csv_panel.DATE_COLUMN]
     long = csv_panel.to_long(wide).withColumnRenamed("series", "symbol")
     returns = RT.with_returns(long).withColumn("series", F.col("symbol"))

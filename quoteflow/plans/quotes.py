@@ -49,7 +49,8 @@ def quarantine_quotes(spark: SparkSession, tables_dir: str, out_dir: str | None
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return records.read_parquet(spark, f"{out_dir}/status=quarantine").select("symbol", "trade_date", "reason")
+    written = records.read_parquet(spark, out_dir, checked.schema)
+    return written.where("status = 'quarantine'").select("symbol", "trade_date", "reason")
 
 
 def filter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,22 +78,26 @@ def report_summaries_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summaries(answer_requests(spark, tables_dir, policy="drop").figures)
 
 
-def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests that cannot produce a report: ``bad_date`` or ``empty_range``."""
-    return R.rejects(answer_requests(spark, tables_dir).ranged)
+def report_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the requests that cannot produce a report, and why; return the written table."""
+    out_dir = out_dir or new_work_dir(spark, "rejects")
+    records.write_parquet(R.rejects(answer_requests(spark, tables_dir).ranged), out_dir)
+    return records.read_parquet(spark, out_dir)
 
 
-def report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart points of each accepted request and report instrument."""
+def report_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the chart points of each accepted request and report instrument; return the written table."""
+    out_dir = out_dir or new_work_dir(spark, "request-charts")
     run = answer_requests(spark, tables_dir)
-    return R.charts(run.figures, run.panel).drop("position")
+    records.write_parquet(R.charts(run.figures, run.panel), out_dir)
+    return records.read_parquet(spark, out_dir)
 
 
 def report_charts_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart points per accepted request and instrument under the drop policy: only
     dates on which every report instrument has a price are plotted."""
     run = answer_requests(spark, tables_dir, policy="drop")
-    return R.charts(run.figures, run.panel).drop("position")
+    return R.charts(run.figures, run.panel)
 
 
 def slice_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,9 +113,7 @@ def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted request's chart attachments, in instrument order."""
-    run = answer_requests(spark, tables_dir)
-    figures = run.figures
-    return R.attach(figures.select("request_id"), R.charts(figures, run.panel)).select("request_id", "attachments")
+    return answer_requests(spark, tables_dir).figures.select("request_id", R.attachments().alias("attachments"))
 
 
 def _messages(run: RequestRun) -> DataFrame:
@@ -129,36 +131,23 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The request-to-mail job for a whole request table.
 
-    Writes, under ``out_dir``: ``rejects/`` (request_id, reason); ``charts/``, the
-    chart data per request and series, stored as each instrument's full chart once
-    (``charts/instruments``) plus one reference per request and series
-    (``charts/requests``; ``read_request_charts`` rebuilds the points); and
-    ``outbox/``, one message per accepted request with its chart attachments. The
-    range-checked requests are checkpointed once and feed all three outputs.
-    Returns the outbox read back.
+    Writes, under ``out_dir``: ``rejects/`` (request_id, reason); ``charts/``, one record
+    with all points per request and series; and ``outbox/``, one message per accepted
+    request with the names of its charts. The range-checked requests are checkpointed
+    once and feed all three outputs. Returns the outbox read back.
     """
     out_dir = out_dir or new_work_dir(spark, "market-reports")
     run = answer_requests(spark, tables_dir)
     run = RequestRun(materialize(run.ranged), run.panel)
     records.write_parquet(R.rejects(run.ranged), f"{out_dir}/rejects")
-    records.write_parquet(run.panel.charts, f"{out_dir}/charts/instruments")
-    records.write_parquet(R.chart_refs(run.figures, run.panel), f"{out_dir}/charts/requests")
-    written_refs = records.read_parquet(spark, f"{out_dir}/charts/requests")
-    messages = R.attach(_messages(run), written_refs)
-    outbox = messages.select(
+    records.write_parquet(R.charts(run.figures, run.panel), f"{out_dir}/charts")
+    outbox = _messages(run).withColumn("attachments", R.attachments()).select(
         "request_id", "recipient", "start_date", "end_date", "n_rows", "span_label", "subject", "body", "attachments"
     )
     records.write_parquet(outbox, f"{out_dir}/outbox")
     return records.read_parquet(spark, f"{out_dir}/outbox").drop("attachments")
 
 
-def read_request_charts(spark: SparkSession, charts_dir: str) -> DataFrame:
-    """Rebuild the stored request charts: ``request_id, symbol, title, points``."""
-    refs = records.read_parquet(spark, f"{charts_dir}/requests")
-    full = records.read_parquet(spark, f"{charts_dir}/instruments")
-    return R.charts_from_refs(refs, F.broadcast(full)).drop("position")
-
-
 def outbox_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's messages as outbox rows: addressee, figures, subject and body."""
     return _messages(answer_requests(spark, tables_dir)).select(
@@ -173,8 +162,9 @@ def outbox_merge(spark: SparkSession, tables_dir: str, outbox_dir: str | None =
     on the same input, or a rerun after a stopped run, adds nothing twice.
     """
     outbox_dir = outbox_dir or new_work_dir(spark, "outbox-merge")
-    outbox_sink.merge_new(spark, outbox_messages(spark, tables_dir), outbox_dir, key="request_id")
-    return outbox_sink.read(spark, outbox_dir).select("request_id", "recipient", "n_rows", "span_label")
+    messages = outbox_messages(spark, tables_dir)
+    outbox_sink.merge_new(spark, messages, outbox_dir, key="request_id")
+    return outbox_sink.read(spark, outbox_dir, messages.schema).select("request_id", "recipient", "n_rows", "span_label")
 
 
 def latest_returns(spark: SparkSession, tables_dir: str, period: tuple[str, str] = DEFAULT_PERIOD) -> DataFrame:

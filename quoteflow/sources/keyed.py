@@ -9,13 +9,14 @@ after a stopped run inserts exactly what the stopped run did not commit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quoteflow.sources.records import path_exists
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table."""
-    return spark.read.parquet(path)
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table; empty when no run has committed any rows yet."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_new(spark: SparkSession, rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:
@@ -23,6 +24,6 @@ def merge_new(spark: SparkSession, rows: DataFrame, path: str, key: str | list[s
     keys = [key] if isinstance(key, str) else list(key)
     fresh = rows.dropDuplicates(keys)
     if path_exists(spark, path):
-        fresh = fresh.join(read(spark, path).select(*keys), keys, "left_anti")
+        fresh = fresh.join(read(spark, path, rows.schema).select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh

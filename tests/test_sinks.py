@@ -53,17 +53,31 @@ def test_outbox_merge_after_a_stopped_run(spark, sf_small, scratch):
     # A stopped run that had committed only the messages of its earliest requests.
     first_ids = messages.orderBy("request_id").select("request_id").limit(10)
     keyed.merge_new(spark, messages.join(first_ids, "request_id", "left_semi"), outbox, key="request_id")
-    stored_before = {r.request_id for r in keyed.read(spark, outbox).collect()}
+    stored_before = {r.request_id for r in keyed.read(spark, outbox, messages.schema).collect()}
     after = reports.outbox_merge(spark, sf_small, outbox)
     ids = [r.request_id for r in after.collect()]
     assert len(ids) == len(set(ids)) == messages.count()
     assert stored_before <= set(ids)
 
 
-def test_stored_request_charts_rebuild_the_charts(spark, sf_small, scratch):
+def test_outbox_merge_after_a_run_that_committed_nothing(spark, sf_small, scratch):
+    outbox = os.path.join(scratch, "outbox")
+    os.makedirs(os.path.join(outbox, "_temporary", "0"))
+    assert reports.outbox_merge(spark, sf_small, outbox).count() == reports.outbox_messages(spark, sf_small).count()
+
+
+def test_mail_job_writes_every_charts_points(spark, sf_small, scratch):
     out = os.path.join(scratch, "mail")
     reports.market_reports(spark, sf_small, out).count()
-    stored = reports.read_request_charts(spark, os.path.join(out, "charts"))
-    direct = reports.report_charts(spark, sf_small)
-    assert stored.count() == direct.count()
+    stored = spark.read.parquet(os.path.join(out, "charts"))
+    direct = reports.report_charts(spark, sf_small, os.path.join(scratch, "charts"))
+    assert spark.read.parquet(os.path.join(scratch, "charts")).count() == direct.count() == stored.count()
     assert stored.exceptAll(direct.select(*stored.columns)).count() == 0
+    named = spark.read.parquet(os.path.join(out, "outbox")).select("request_id", F.inline("attachments"))
+    points = stored.select("request_id", F.concat("title", F.lit(".json")).alias("name"), F.size("points").alias("n_points"))
+    assert named.exceptAll(points).count() == points.exceptAll(named).count() == 0
+
+
+def test_rejects_are_written(spark, sf_small, scratch):
+    returned = reports.report_rejects(spark, sf_small, os.path.join(scratch, "rejects"))
+    assert spark.read.parquet(os.path.join(scratch, "rejects")).count() == returned.count() > 0
