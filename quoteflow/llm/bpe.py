@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,19 +61,20 @@ def encode_decode(documents: DataFrame, tokenizer_path: str, with_text: bool = F
     file = read_tokenizer(tokenizer_path)
     shared = documents.sparkSession.sparkContext.broadcast((file, Decoder.of(file)))
 
-    def run(column: pa.Array) -> pa.Array:
-        (tokenizer, decoder), ids, decoded = shared.value, [], []
-        for data, at in texts.slices(column):
-            values, first = encoder(tokenizer).encode(data, at)
-            raw = values.astype("<u4").tobytes()
-            ids += [raw[4 * a : 4 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-            back, start = decoder.decode(values, first)
-            raw = back.tobytes()
-            decoded += [raw[a:b].decode(errors="replace") for a, b in zip(start[:-1].tolist(), start[1:].tolist(), strict=True)]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=["ids", "decoded"])
-
     own = ["doc_id", *["text"] * with_text]
-    return documents.select(*own, F.arrow_udf(run, "ids binary, decoded string")("text").alias("x")).select(*own, "x.*")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, decoder = shared.value
+        for batch in batches:
+            row = 0
+            for data, at in texts.slices(batch["text"]):
+                ids, first = encoder(tokenizer).encode(data, at)
+                columns = [batch[c].slice(row, len(at) - 1) for c in own]
+                columns += [texts.pack(ids.astype("<u4"), first, pa.binary()), texts.pack(*decoder.decode(ids, first), pa.string())]
+                row += len(at) - 1
+                yield pa.RecordBatch.from_arrays(columns, names=[*own, "ids", "decoded"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, {'text string, ' * with_text}ids binary, decoded string")
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -13,7 +14,9 @@ from tokenizers import Tokenizer
 from quoteflow.llm import texts
 
 #: Chunks that one Python worker remembers; beyond it, it starts afresh.
-CAPACITY = 1_500_000
+CAPACITY = 1_000_000
+#: Chunks that the tokenizer gets at a time. Its results are some hundred times as large as their ids.
+_TOGETHER = 2000
 
 
 def _after_unicode_blank(data: np.ndarray) -> np.ndarray:
@@ -53,6 +56,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, file: TokenizerFile):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(file.content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -92,12 +96,15 @@ class ChunkEncoder:
         return starts, ends, hashed, first
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashed: np.ndarray) -> None:
-        raw = data.tobytes()
-        strings = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        lists = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        count = np.fromiter(map(len, lists), np.int64, len(lists))
+        raw, count, ids = data.tobytes(), [], [self.ids]
+        for k in range(0, len(hashed), _TOGETHER):
+            places = zip(starts[k : k + _TOGETHER].tolist(), ends[k : k + _TOGETHER].tolist(), strict=True)
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in places], add_special_tokens=False)]
+            count += map(len, lists)
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+        count = np.array(count, np.int64)
         start = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(count.sum()))])
+        self.ids = np.concatenate(ids)
         self.start, self.count = np.concatenate([self.start, start]), np.concatenate([self.count, count])
         self.known.add(hashed)
 

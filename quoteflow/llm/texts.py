@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _UNFACTOR = pow(_FACTOR, -1, 1 << 64)
@@ -157,6 +157,12 @@ def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def pack(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The raw bytes of each text's values, as binary or text."""
+    offsets = (first * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(kind, len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def distinct(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes in order, one position of each, and every position's rank among them."""
     order = np.argsort(hashed)
