@@ -7,17 +7,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import texts
 from quoteflow.session import new_work_dir
 
-#: Longest context in bytes.
-ORDER = 6
-#: Entries of the context trie, and words, that every task holds; the most frequent ones.
-#: Rarer contexts fall back to shorter ones; rarer words are looked up by a join.
-TRIE_ENTRIES, SHARED_WORDS = 1 << 20, 1 << 20
+#: Longest context, from the start of a word, in bytes.
+PREFIX = 24
+#: Longest context that may start within a word. Every task holds these contexts with their
+#: next symbols: three bytes, so 17 million entries at most, whatever the corpus.
+ORDER = 2
+#: The most frequent words, which every task holds; rarer ones are looked up by a join.
+SHARED_WORDS = 1 << 20
+#: Bytes of distinct words that are scored together.
+BLOCK_BYTES = 1 << 20
+#: Weight of an escape for each kind of symbol seen after a word's first letters.
+_ESCAPE = 0.25
 #: Distinct words that a counting task holds before it passes them on.
 _HELD_WORDS = 1_500_000
 
@@ -42,31 +50,41 @@ def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return starts, ends, first, texts.hashes(data, starts, ends, texts.FOLDED)
 
 
+COUNTED = "h long, word binary, n long, m long"
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct word of a task's texts, lower-cased, with its hash and count."""
+    """Each distinct word of a task's texts, lower-cased, with its hash and two counts.
+
+    ``n`` counts it in the texts to ``learn`` from, ``m`` in all texts.
+    """
+    names = ["h", "word", "n", "m"]
 
     def flush() -> pa.RecordBatch:
         order = np.argsort(known.numbers)
-        return pa.RecordBatch.from_arrays([pa.array(known.hashes[order].view(np.int64)), pa.concat_arrays(words), pa.array(counts)], names=["h", "word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(known.hashes[order].view(np.int64)), pa.concat_arrays(words), *map(pa.array, counts)], names=names)
 
-    known, words, counts, rows = texts.Known(), [], np.zeros(0, np.int64), 0
+    known, words, counts, ends = texts.Known(), [], np.zeros((2, 0), np.int64), np.zeros(2, np.int64)
     for batch in batches:
-        rows += batch.num_rows
+        learn, row = batch["learn"].to_numpy(zero_copy_only=False), 0
+        ends += [learn.sum(), len(learn)]
         for data, at in texts.slices(batch["text"]):
-            starts, ends, _, hashed = _words(data, at)
+            starts, stops, first, hashed = _words(data, at)
+            learnt = learn[row : row + len(at) - 1][texts.owners(first)]
+            row += len(at) - 1
             found, sample, rank = texts.distinct(hashed)
             new = known.find(found) < 0
-            words.append(texts.cut(_LOWER[data], starts[sample[new]], ends[sample[new]]))
+            words.append(texts.cut(_LOWER[data], starts[sample[new]], stops[sample[new]]))
             known.add(found[new])
-            counts = np.concatenate([counts, np.zeros(int(new.sum()), np.int64)])
-            counts[known.find(found)] += np.bincount(rank, minlength=len(found))
+            counts = np.concatenate([counts, np.zeros((2, int(new.sum())), np.int64)], 1)
+            counts[:, known.find(found)] += [np.bincount(rank[learnt], minlength=len(found)), np.bincount(rank, minlength=len(found))]
             if len(known) > _HELD_WORDS:
                 yield flush()
-                known, words, counts = texts.Known(), [], np.zeros(0, np.int64)
+                known, words, counts = texts.Known(), [], np.zeros((2, 0), np.int64)
     if len(known):
         yield flush()
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array([_hash(TEXT_END).view(np.int64)]), pa.array([TEXT_END]), pa.array([rows])], names=["h", "word", "n"])
+    if ends[1]:
+        yield pa.RecordBatch.from_arrays([pa.array([_hash(TEXT_END).view(np.int64)]), pa.array([TEXT_END]), *(pa.array([k]) for k in ends)], names=names)
 
 
 def _spelt(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -103,14 +121,14 @@ def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
-    """The rows with the highest counts ``n``: ``most`` of them at most, and ties all or none."""
+    """The rows with the highest counts ``m``: ``most`` of them at most, and ties all or none."""
     total, least = 0, None
-    for n, rows in counted.groupBy("n").count().orderBy(F.desc("n")).collect():
+    for m, rows in counted.groupBy("m").count().orderBy(F.desc("m")).limit(most).collect():
         total += rows
         if total > most:
             break
-        least = n
-    return counted.where(F.col("n") >= least) if least is not None else counted.limit(0)
+        least = m
+    return counted.where(F.col("m") >= least) if least is not None else counted.limit(0)
 
 
 @dataclass(frozen=True)
@@ -156,9 +174,8 @@ class Trie:
             rest, np.log10(escaping[parent]) - rest, -float(np.log10(max(256 - (kinds[0] if len(kinds) else 0), 1))),
         )
 
-    def score(self, words: pa.Array) -> np.ndarray:
-        """The log10 probability of each word and the blank after it."""
-        symbols, place, depth, owner = _spelt(words)
+    def score(self, symbols: np.ndarray, place: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol at ``place``, ``depth`` after the blank before its word."""
         total = np.zeros(len(place))
         state = np.full(len(place), -1)  # the context last escaped from
         left = np.arange(len(place))
@@ -180,7 +197,7 @@ class Trie:
             done[hit] = True
             left = left[~done[left]]
         total[left] += self.unseen
-        return np.bincount(owner, total, len(words))
+        return total
 
 
 def _escape_mass(keys: np.ndarray, n: np.ndarray, contexts: np.ndarray, heads: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -189,7 +206,6 @@ def _escape_mass(keys: np.ndarray, n: np.ndarray, contexts: np.ndarray, heads: n
     How often a context with ``total`` symbols of ``kinds`` kinds meets a new one is
     estimated from all contexts of its order with one symbol more, by leaving each of
     their symbols out in turn: only those that occur once leave a kind less behind.
-    What the context was followed by beyond the trie's entries escapes too.
     """
     order = (contexts >> np.uint64(56)).astype(np.int64)
     if not len(heads):
@@ -203,10 +219,7 @@ def _escape_mass(keys: np.ndarray, n: np.ndarray, contexts: np.ndarray, heads: n
     old = np.bincount(np.where(few, np.maximum(cell - 256, 0), 0), few - share, size)
     chance = np.where(few, (new[cell] + 0.5 * kinds / (total + kinds)) / (new[cell] + old[cell] + 0.5), single / total)
     chance = np.clip(chance, 0.1 / (total + 1), 0.95)
-    # A context's bytes, taken as an entry, tell how often it occurred.
-    at, known = _find(keys, np.where(order > 0, (contexts >> np.uint64(8)) & np.uint64((1 << 48) - 1) | (np.maximum(order, 1) - 1).astype(np.uint64) << np.uint64(56), contexts))
-    beyond = np.where(known & (order > 0), np.maximum(n[at] - total, 0), 0)
-    return beyond + total * chance / (1 - chance)
+    return total * chance / (1 - chance)
 
 
 def _context(keys: np.ndarray) -> np.ndarray:
@@ -229,34 +242,126 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
+class Paths:
+    """The paths of a block's words through the trie of all words.
+
+    A node is what a word starts with, up to ``PREFIX`` bytes. An edge is a node with the
+    symbol after it: ``count`` says how often it was learnt, ``short`` how likely the short
+    contexts hold the symbol. ``edges`` and ``nodes`` are their hashes in order.
+    """
+
+    def __init__(self, model: Trie, words: pa.Array, n: np.ndarray):
+        data, at = texts.flat(words)
+        symbols, place, depth, self.owner = _spelt(words)
+        short = model.score(symbols, place, depth)
+        node = texts.hashes(data, at[self.owner], at[self.owner] + depth - 1)
+        edge = np.append(node[1:], np.uint64(0))
+        last = np.append(self.owner[1:] != self.owner[:-1], True)[: len(node)]
+        edge = np.where(last, texts.mix(node + np.uint64(1)), edge[: len(node)])
+        self.near = depth <= PREFIX + 1
+        self.beyond = np.bincount(self.owner, np.where(self.near, 0, short), len(words))
+        self.owner = self.owner[self.near]
+        self.edges, sample, self.rank = texts.distinct(edge[self.near])
+        self.count = np.bincount(self.rank, n[self.owner], len(self.edges))
+        self.short = short[self.near][sample]
+        self.nodes, _, self.node = texts.distinct(node[self.near][sample])
+
+    def stats(self) -> list[np.ndarray]:
+        """Of each node: how often it was learnt, with how many symbols, and their share in short contexts."""
+        seen = self.count > 0
+        return [np.bincount(self.node, x, len(self.nodes)) for x in (self.count, seen, np.where(seen, 10.0**self.short, 0))]
+
+
+def shared_edges(model: Broadcast):
+    """A group function: the edges of a block of words at nodes that other blocks may have too.
+
+    Blocks are ranges of sorted words, so these nodes start a block's first or last word.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        words = table["word"].combine_chunks()
+        paths = Paths(model.value, words, table["n"].to_numpy())
+        ends = pc.min_max(words).as_py()
+        ends = Paths(model.value, pa.array([ends["min"], ends["max"]], words.type), np.zeros(2))
+        kept = np.flatnonzero(np.isin(paths.nodes, ends.nodes)[paths.node])
+        columns = [paths.nodes[paths.node[kept]].view(np.int64), paths.edges[kept].view(np.int64), paths.count[kept].astype(np.int64), paths.short[kept]]
+        return pa.table([pa.repeat(table["block"][0], len(kept)), *map(pa.array, columns)], names=["block", "node", "edge", "n", "short"])
+
+    return run
+
+
+def word_scorer(model: Broadcast):
+    """A group function: the log10 probability of each word of a block and the blank after it.
+
+    Coding goes from the start of a word along known edges. At a new symbol it escapes to
+    the short contexts, where the symbols known at the node are excluded, and stays there.
+    The second table has the counts of edges and nodes that lie in several blocks.
+    """
+
+    def run(table: pa.Table, shared: pa.Table) -> pa.Table:
+        paths = Paths(model.value, table["word"].combine_chunks(), table["n"].to_numpy())
+        total, kinds, share = paths.stats()
+        edge = np.searchsorted(paths.edges, shared["edge"].to_numpy().view(np.uint64))
+        paths.count[edge] = shared["n"].to_numpy()
+        for values, name in ((total, "total"), (kinds, "kinds"), (share, "share")):
+            values[paths.node[edge]] = shared[name].to_numpy()
+        escape = np.maximum(kinds * _ESCAPE, 1e-9)
+        whole, new = np.log10(total + escape), np.log10(escape) - np.log10(np.maximum(1 - share, 1e-9))
+        known = np.log10(np.maximum(paths.count, 1)) - whole[paths.node]
+        escaped = np.where(total > 0, new - whole, 0)[paths.node] + paths.short
+        score = paths.beyond + np.bincount(paths.owner, np.where(paths.count > 0, known, escaped)[paths.rank], len(table))
+        return pa.table([table["h"], table["n"], table["m"], pa.array(score)], names=["h", "n", "m", "score"])
+
+    return run
+
+
+def score_words(words: DataFrame) -> DataFrame:
+    """The log10 probability of every distinct word, under a trie of all those with a count ``n``."""
+    spark = words.sparkSession
+    contexts = words.where("n > 0").select("word", "n").mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    model = spark.sparkContext.broadcast(Trie.of(contexts["key"].to_numpy().view(np.uint64), contexts["n"].to_numpy()))
+
+    size = words.agg(F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()[0]
+    stored = new_work_dir(spark, "word-blocks")
+    words.repartitionByRange(int(size // BLOCK_BYTES) + 1, "word").withColumn("block", F.spark_partition_id()).write.parquet(stored)
+    blocks = spark.read.schema(f"{COUNTED}, block int").parquet(stored)
+    parts = new_work_dir(spark, "shared-edges")
+    columns = "block int, node long, edge long, n long, short double"
+    blocks.select("block", "word", "n").groupBy("block").applyInArrow(shared_edges(model), columns).write.parquet(parts)
+    parts = spark.read.schema(columns).parquet(parts)
+
+    edges = parts.groupBy("node", "edge").agg(F.sum("n").alias("n"), F.max("short").alias("short"))
+    seen = F.col("n") > 0
+    nodes = edges.groupBy("node").agg(F.sum("n").alias("total"), F.count_if(seen).alias("kinds"), F.sum(F.when(seen, F.pow(F.lit(10.0), "short")).otherwise(0.0)).alias("share"))
+    shared = parts.select("block", "node", "edge").join(edges.select("edge", "n"), "edge").join(nodes, "node")
+    scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(word_scorer(model), "h long, n long, m long, score double")
+    kept = new_work_dir(spark, "word-scores")
+    scored.write.parquet(kept)
+    return spark.read.schema("h long, n long, m long, score double").parquet(kept)
+
+
 SCORES = "n_tokens long, score double, n_known long, logs double, rare array<long>"
 
 
-def _scorer(documents: DataFrame, trie: Trie, hashes: np.ndarray, counts: np.ndarray):
-    """A column function: the model's score, and the base model's part for shared words."""
-    shared = documents.sparkSession.sparkContext.broadcast((trie, hashes, counts))
+def _scorer(common: pa.Table):
+    """A column function: what the ``common`` words add to each text's scores, and its other words."""
+    order = np.argsort(common["h"].to_numpy().view(np.uint64))
+    hashes, counts, scores = (common[c].to_numpy()[order] for c in ("h", "n", "score"))
+    shared = SparkSession.active().sparkContext.broadcast((hashes.view(np.uint64), counts, scores))
 
     def run(column: pa.Array) -> pa.Array:
-        model, known, n = shared.value
-        end_score = float(model.score(pa.array([TEXT_END]))[0])
+        known, n, score = shared.value
         out = {name.split()[0]: [] for name in SCORES.split(", ")}
-        seen, scores = texts.Known(), np.zeros(0)
         for data, at in texts.slices(column):
-            starts, ends, first, hashed = _words(data, at)
-            found, sample, rank = texts.distinct(hashed)
-            new = seen.find(found) < 0
-            scores = np.concatenate([scores, model.score(texts.cut(_LOWER[data], starts[sample[new]], ends[sample[new]]))])
-            seen.add(found[new])
-            place, common = _find(known, found)
-            common_words = common[rank]
-            logs = np.where(common, np.log10(n[place] + 1.0) if len(n) else 0.0, 0.0)
-            rare = texts.sums(~common_words, first)
+            _, _, first, hashed = _words(data, at)
+            place, common = _find(known, hashed)
+            count = np.where(common, n[place], 0) if len(n) else np.zeros(len(hashed), np.int64)
             out["n_tokens"].append(np.diff(first) + 1)
-            out["score"].append(texts.sums(scores[seen.find(found)][rank], first) + end_score)
-            out["n_known"].append(texts.sums(common_words, first))
-            out["logs"].append(texts.sums(logs[rank], first))
-            offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
-            out["rare"].append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashed[~common_words].view(np.int64))))
+            out["score"].append(texts.sums(np.where(common, score[place], 0.0) if len(n) else np.zeros(len(hashed)), first))
+            out["n_known"].append(texts.sums(count > 0, first))
+            out["logs"].append(texts.sums(np.log10(count + 1.0), first))
+            offsets = np.concatenate([[0], np.cumsum(texts.sums(~common, first))]).astype(np.int32)
+            out["rare"].append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashed[~common].view(np.int64))))
         rare = pa.concat_arrays(out.pop("rare")) if len(column) else pa.array([], pa.list_(pa.int64()))
         plain = texts.struct(out, {"n_tokens": pa.int64(), "n_known": pa.int64(), "score": pa.float64(), "logs": pa.float64()})
         return pa.StructArray.from_arrays([*plain.flatten(), rare], names=[*out, "rare"])
@@ -268,44 +373,38 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     """Score every document's whole text, learning from all that are not held out.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end.
-    ``score`` is the log10 probability of the text under a byte-context trie: escapes
-    lead from a context to the next shorter one, where symbols already ruled out are
-    excluded. Contexts reach back to the blank before a word. ``base_score`` is that of
-    single tokens with add-one smoothing. A null text is empty: it has the end alone.
-    One row comes out per input row; a row without an id is learnt from.
+    ``score`` is the log10 probability of the text under a byte-context trie of all words
+    learnt: a symbol's context is what its word starts with; escapes lead to the last two
+    bytes, then to fewer, and symbols already ruled out are excluded. ``base_score`` is
+    that of single tokens with add-one smoothing. A null text is empty: it has the end
+    alone. One row comes out per input row; a row without an id is learnt from.
     """
     spark = documents.sparkSession
-    learnt = documents.where(~held_out(F.col("doc_id"))).select("text")
-    words = learnt.mapInArrow(count_words, "h long, word binary, n long").groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
+    counted = documents.select("text", (~held_out(F.col("doc_id"))).alias("learn")).mapInArrow(count_words, COUNTED)
     kept = new_work_dir(spark, "words")
-    words.write.parquet(kept)
-    words = spark.read.schema("h long, word binary, n long").parquet(kept)
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    contexts = words.select("word", "n").mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted = new_work_dir(spark, "contexts")
-    contexts.write.parquet(counted)
-    entries = _most_frequent(spark.read.schema("key long, n long").parquet(counted), TRIE_ENTRIES).toArrow()
-    trie = Trie.of(entries["key"].to_numpy().view(np.uint64), entries["n"].to_numpy())
-    common = _most_frequent(words.select("h", "n"), SHARED_WORDS).toArrow()
-    hashes, counts = common["h"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(hashes)
+    counted.groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("m").alias("m")).write.parquet(kept)
+    words = score_words(spark.read.schema(COUNTED).parquet(kept))
+    is_end = F.col("h") == int(_hash(TEXT_END).view(np.int64))
+    total, distinct, ends, end_score = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
+        F.coalesce(F.max(F.when(is_end, F.col("n"))), F.lit(0)), F.coalesce(F.max(F.when(is_end, F.col("score"))), F.lit(0.0)),
+    ).first()
 
     # Each document's row goes on with its first rare word; the others add their counts alone.
-    scored = documents.select("doc_id", _scorer(documents, trie, hashes[order], counts[order])("text").alias("x"))
+    scored = documents.select("doc_id", _scorer(_most_frequent(words, SHARED_WORDS).toArrow())("text").alias("x"))
     rows = scored.select("doc_id", "x.*").withColumn("row", F.monotonically_increasing_id())
     tokens = rows.select("row", "doc_id", "n_tokens", "score", "n_known", "logs", F.posexplode_outer("rare").alias("at", "h"))
     first = F.coalesce(F.col("at") == 0, F.lit(True))
     tokens = tokens.select("row", "h", *(F.when(first, F.col(c)).alias(c) for c in ("doc_id", "n_tokens", "score", "n_known", "logs")))
-    looked_up = tokens.join(words.select("h", "n"), "h", "left")
+    looked_up = tokens.join(words.select("h", "n", F.col("score").alias("word_score")), "h", "left")
     found = looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.max("score").alias("score"),
-        (F.max("n_known") + F.count("n")).alias("n_known"),
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+        (F.max("score") + F.sum(F.coalesce("word_score", F.lit(0.0)))).alias("score"),
+        (F.max("n_known") + F.count_if(F.col("n") > 0)).alias("n_known"),
         (F.max("logs") + F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1))).alias("logs"),
     )
-    ends = int(words.where(F.col("word") == F.lit(TEXT_END)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0])
     base = F.col("logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return found.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + float(end_score)).alias("score"),
     )
