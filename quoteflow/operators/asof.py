@@ -13,10 +13,10 @@ instrument for that date. For a request with period ``[s, e)`` submitted on day
 So the visible dates are the full range ``[s, min(e, D + 1))`` of the calendar
 (two day-index lookups) minus its pending dates, plus the early dates in
 ``[s, e)``. Pending and early dates are looked up in an *exceptions* table keyed by
-day: each date is listed on the days of its download lag, so the table is bounded by
-the calendar size times the download lag, not by the number of requests. Each
+day. Consecutive dates that were first fetched on one day are pending together, as one
+run of ordinals, so a whole history downloaded at once has one entry per day. Each
 request then needs one equi-join on its submission day; its last two visible dates
-are found among the top of its range, and the prices on them are picked from the
+are found between its pending runs, and the prices on them are picked from the
 versions of those dates with ``fetched_at <= T``. Nothing is exploded per request
 day and the request side is never shuffled after its de-duplication.
 """
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.labels import percent_label
@@ -43,15 +43,42 @@ def report_versions(quotes: DataFrame, report: Sequence[ReportInstrument]) -> Da
     )
 
 
+def _runs(points: DataFrame, by: Column) -> DataFrame:
+    """Runs of consecutive ordinals ``k`` with one value ``by``: their ends, first date and first fetch."""
+    run = F.col("k") - F.row_number().over(Window.partitionBy("_by").orderBy("k"))
+    return (
+        points.withColumn("_by", by).withColumn("_run", run).groupBy("_by", "_run")
+        .agg(F.min("k").alias("k"), F.max("k").alias("k_last"), F.min("trade_date").alias("trade_date"), F.min("first_fetch").alias("first_fetch"))
+    )
+
+
+def _exceptions(points: DataFrame) -> DataFrame:
+    """Per ``day``, the runs of dates that are, or may be, pending on it, and the early dates."""
+    fetch_day = F.to_date("first_fetch")
+
+    def listed(runs: DataFrame, days: Column, pending: bool) -> DataFrame:
+        return runs.select(days.alias("day"), F.struct("k", "k_last", "trade_date", "first_fetch", F.lit(pending).alias("pending")).alias("x"))
+
+    late = points.where(fetch_day >= F.col("trade_date"))
+    before = _runs(late, fetch_day).where(fetch_day > F.col("trade_date"))
+    early = points.where(fetch_day < F.col("trade_date")).withColumn("k_last", F.col("k"))
+    rows = (
+        listed(before, F.explode(F.sequence("trade_date", F.date_sub(fetch_day, 1))), True)
+        .unionByName(listed(_runs(late, F.col("first_fetch")), fetch_day, True))
+        .unionByName(listed(early, F.explode(F.sequence(fetch_day, F.date_sub("trade_date", 1))), False))
+    )
+    return rows.groupBy("day").agg(F.collect_list("x").alias("exceptions"))
+
+
 class AsOfPanel:
     """Lookup tables for as-of answers, each broadcast only within the size limit.
 
     The downloads and the dated calendar points are checkpointed and measured; the
-    exact sizes of the lookups follow from them (date span, total download lag,
+    exact sizes of the lookups follow from them (date span, number of exceptions,
     number of downloads).
 
     ``index``: the day index of the full calendar; ``exceptions``: per day, the
-    dates pending or early on it; ``versions``: per calendar ordinal, its date and
+    runs of dates pending on it and the early dates; ``versions``: per calendar ordinal, its date and
     every download of it.
     """
 
@@ -61,25 +88,15 @@ class AsOfPanel:
             F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("n_versions")
         )
         points = materialize(calendar_ordinals(per_date.select("trade_date")).join(per_date, "trade_date"))
-        fetch_day = F.to_date("first_fetch")
-        lag_days = F.abs(F.datediff(fetch_day, F.col("trade_date"))) + 1
-        n_points, first, last, n_exceptions, n_versions = points.agg(
+        n_points, first, last, n_versions = points.agg(
             F.count(F.lit(1)),
             F.min("trade_date"),
             F.max("trade_date"),
-            F.coalesce(F.sum(lag_days), F.lit(0)),
             F.coalesce(F.sum("n_versions"), F.lit(0)),
         ).first()
         days = (last - first).days + 2 if n_points else 0
-        pending = points.where(fetch_day >= F.col("trade_date")).select(
-            F.explode(F.sequence(F.col("trade_date"), fetch_day)).alias("day"),
-            F.struct("k", "trade_date", "first_fetch", F.lit(True).alias("pending")).alias("x"),
-        )
-        early = points.where(fetch_day < F.col("trade_date")).select(
-            F.explode(F.sequence(fetch_day, F.date_sub("trade_date", 1))).alias("day"),
-            F.struct("k", "trade_date", "first_fetch", F.lit(False).alias("pending")).alias("x"),
-        )
-        exceptions = pending.unionByName(early).groupBy("day").agg(F.collect_list("x").alias("exceptions"))
+        exceptions = materialize(_exceptions(points))
+        n_exceptions = exceptions.agg(F.coalesce(F.sum(F.size("exceptions")), F.lit(0))).first()[0]
         by_k = versions.join(points.select("trade_date", "k"), "trade_date").groupBy("k", "trade_date").agg(
             F.collect_list(F.struct("symbol", "fetched_at", "price")).alias("versions")
         )
@@ -107,16 +124,11 @@ def as_of_summaries(parsed: DataFrame, panel: AsOfPanel, report: Sequence[Report
     exc = panel.exceptions.withColumnRenamed("day", "_day")
     with_exc = ranged.join(exc, "_day", "left").withColumn("exceptions", F.coalesce("exceptions", empty))
 
-    hidden = F.transform(
-        F.filter(
-            "exceptions",
-            lambda x: x["pending"]
-            & (x["first_fetch"] > cutoff)
-            & (x["k"] >= F.col("c_start"))
-            & (x["k"] < F.col("c_end")),
-        ),
-        lambda x: x["k"],
+    clipped = F.transform(
+        F.filter("exceptions", lambda x: x["pending"] & (x["first_fetch"] > cutoff)),
+        lambda x: F.struct(F.greatest(x["k"], "c_start").alias("k"), F.least(x["k_last"], F.col("c_end") - 1).alias("k_last")),
     )
+    hidden = F.sort_array(F.filter(clipped, lambda x: x["k"] <= x["k_last"]), asc=False)
     early = F.transform(
         F.filter(
             "exceptions",
@@ -128,19 +140,14 @@ def as_of_summaries(parsed: DataFrame, panel: AsOfPanel, report: Sequence[Report
         lambda x: x["k"],
     )
     figured = with_exc.withColumn("_hidden", hidden).withColumn("_early", early)
-    n_a = F.col("n_rows")
-    top_a = F.when(
-        n_a > 0,
-        F.filter(
-            F.sequence(
-                F.col("c_end") - 1, F.greatest(F.col("c_start"), F.col("c_end") - 2 - F.size("_hidden")), F.lit(-1)
-            ),
-            lambda k: ~F.array_contains(F.col("_hidden"), k),
-        ),
-    ).otherwise(F.array().cast("array<int>"))
-    top2 = F.slice(F.sort_array(F.concat(top_a, F.col("_early")), asc=False), 1, 2)
+    n_hidden = F.aggregate("_hidden", F.lit(0), lambda n, x: n + (x["k_last"] - x["k"] + 1).cast("int"))
+    # Visible dates lie between the runs: each gap reaches from below one run down to the next.
+    tops = F.concat(F.array(F.col("c_end") - 1), F.transform("_hidden", lambda x: x["k"] - 1))
+    bottoms = F.concat(F.transform("_hidden", lambda x: x["k_last"] + 1), F.array("c_start"))
+    top_a = F.flatten(F.zip_with(tops, bottoms, lambda top, bottom: F.filter(F.array(top, top - 1), lambda k: k >= bottom)))
+    top2 = F.slice(F.sort_array(F.concat(F.slice(top_a, 1, 2), F.col("_early")), asc=False), 1, 2)
     figured = (
-        figured.withColumn("n_rows", (n_a - F.size("_hidden") + F.size("_early")).cast("long"))
+        figured.withColumn("n_rows", (F.col("n_rows") - n_hidden + F.size("_early")).cast("long"))
         .where(F.col("n_rows") > 0)
         .withColumn("_top", top2)
         .withColumn("_last_k", F.try_element_at("_top", F.lit(1)))
