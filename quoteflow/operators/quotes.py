@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -165,3 +165,38 @@ def rename_series(current: DataFrame, instruments: DataFrame) -> DataFrame:
     return current.join(names, "symbol", "inner").select(
         "symbol", "series", "display_name", "trade_date", "price"
     )
+
+
+def quote_gaps_by_exchange(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per exchange and year, the weekdays on which none or only some of its listed instruments have a quote.
+
+    ``closed_dates`` have no quote at all (holidays), ``incomplete_dates`` lack some
+    (missed downloads); ``n_missing`` counts the instruments that lack a quote on the
+    latter. Any landed row counts as a quote. Listings have open ends where NULL. How many
+    instruments are listed on a day is a running sum of listings and delistings, so no
+    instrument is expanded into its days.
+    """
+    listed = instruments.select("symbol", "exchange", "listed_on", "delisted_on").distinct()
+    first, last = (F.lit(d).cast("date") for d in quotes.agg(F.min("trade_date"), F.max("trade_date")).first())
+    begin, end = F.greatest("listed_on", first), F.least("delisted_on", last)
+    none = F.lit(0).alias("quoted")
+    changes = listed.where((begin <= end) & first.isNotNull()).select("exchange", F.inline(F.array(
+        F.struct(begin.alias("day"), F.lit(1).alias("listed")),
+        F.struct(F.date_add(end, 1).alias("day"), F.lit(-1).alias("listed")),
+    )), none)
+    days = listed.select("exchange").distinct().select("exchange", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("listed"), none)
+    held = (
+        quotes.select("symbol", F.col("trade_date").alias("day")).distinct().join(listed, "symbol")
+        .where(F.coalesce(F.col("day") >= F.col("listed_on"), F.lit(True)) & F.coalesce(F.col("day") <= F.col("delisted_on"), F.lit(True)))
+        .select("exchange", "day", F.lit(0).alias("listed"), F.lit(1).alias("quoted"))
+    )
+    daily = changes.unionByName(days).unionByName(held).groupBy("exchange", "day").agg(F.sum("listed").alias("listed"), F.sum("quoted").alias("quoted"))
+    running = daily.withColumn("listed", F.sum("listed").over(Window.partitionBy("exchange").orderBy("day")))
+    open_days = running.where((F.weekday("day") < 5) & (F.col("listed") > 0))
+    incomplete = (F.col("quoted") > 0) & (F.col("quoted") < F.col("listed"))
+    return open_days.groupBy("exchange", F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.array_sort(F.collect_list(F.when(F.col("quoted") == 0, F.col("day")))).alias("closed_dates"),
+        F.array_sort(F.collect_list(F.when(incomplete, F.col("day")))).alias("incomplete_dates"),
+        F.coalesce(F.sum(F.when(incomplete, F.col("listed") - F.col("quoted"))), F.lit(0)).alias("n_missing"),
+    )

@@ -13,6 +13,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_price": quotes.select_price,
     "quote_revisions": quotes.quote_revisions,
     "quote_quality": quotes.quote_quality,
+    "quote_gaps_by_exchange": quotes.quote_gaps_by_exchange,
     "quarantine_quotes": quotes.quarantine_quotes,
     "filter_symbols": quotes.filter_symbols,
     "filter_dates": quotes.filter_dates,

@@ -37,6 +37,11 @@ def quote_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quote_quality(tables.read_daily_quotes(spark, tables_dir), tables.read_instruments(spark, tables_dir))
 
 
+def quote_gaps_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and year, the holidays and the dates with missing downloads."""
+    return Q.quote_gaps_by_exchange(tables.read_daily_quotes(spark, tables_dir), tables.read_instruments(spark, tables_dir))
+
+
 def quarantine_quotes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split current quotes into clean and quarantined tables; return the quarantine.
 

@@ -7,6 +7,7 @@ import math
 from importlib import resources
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("instruments", "daily_quotes", "ticks", "report_requests")
@@ -24,7 +25,7 @@ def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _canon(series: pd.Series) -> pd.Series:
-    """Comparable values: dates and timestamps as ISO text, missing values as None."""
+    """Comparable values: dates and timestamps as ISO text, missing values as None, lists as tuples."""
     if pd.api.types.is_datetime64_any_dtype(series):
         ts = pd.to_datetime(series)
         midnight = ts.dt.normalize() == ts
@@ -32,7 +33,9 @@ def _canon(series: pd.Series) -> pd.Series:
         return text.where(~midnight, ts.dt.strftime("%Y-%m-%d")).where(ts.notna(), None)
     out = []
     for v in series.tolist():
-        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        if isinstance(v, (list, np.ndarray)):
+            out.append(tuple(_canon(pd.Series(v))))
+        elif v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
             out.append(None)
         elif isinstance(v, dt.datetime):
             t = pd.Timestamp(v)
