@@ -2,69 +2,24 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quoteflow.plans import panel, quotes, reports, requests, streams, ticks
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "scan_daily_quotes": quotes.scan_daily_quotes,
-    "select_price": quotes.select_price,
-    "quote_revisions": quotes.quote_revisions,
-    "quote_quality": quotes.quote_quality,
-    "quote_gaps_by_exchange": quotes.quote_gaps_by_exchange,
-    "quarantine_quotes": quotes.quarantine_quotes,
-    "filter_symbols": quotes.filter_symbols,
-    "filter_dates": quotes.filter_dates,
-    "rename_series": quotes.rename_series,
-    "previous_price": quotes.previous_price,
-    "daily_returns": quotes.daily_returns,
-    "latest_return": quotes.latest_return,
-    "percent_label": quotes.percent_label,
-    "approx_return_percentiles": quotes.approx_return_percentiles,
-    "align_calendar": panel.align_calendar,
-    "gap_cells": panel.gap_cells,
-    "fill_missing": panel.fill_missing,
-    "drop_incomplete": panel.drop_incomplete,
-    "pivot_wide": panel.pivot_wide,
-    "write_panel_csv": panel.write_panel_csv,
-    "ingest_market_panel": panel.ingest_market_panel,
-    "select_series": panel.select_series,
-    "count_records": panel.count_records,
-    "aligned_returns": panel.aligned_returns,
-    "drop_policy_returns": panel.drop_policy_returns,
-    "chart_series": panel.chart_series,
-    "write_charts": panel.write_charts,
-    "dedupe_requests": requests.dedupe_requests_job,
-    "parse_requests": requests.parse_requests_job,
-    "calendar_span": requests.calendar_span,
-    "span_label": requests.span_label,
-    "approx_distinct_recipients": requests.approx_distinct_recipients,
-    "report_summaries": reports.report_summaries,
-    "report_summaries_drop": reports.report_summaries_drop,
-    "report_rejects": reports.report_rejects,
-    "report_charts": reports.report_charts,
-    "report_charts_drop": reports.report_charts_drop,
-    "slice_by_request": reports.slice_by_request,
-    "render_reports": reports.render_reports,
-    "attach_charts": reports.attach_charts,
-    "write_reports": reports.write_reports,
-    "market_reports": reports.market_reports,
-    "outbox_merge": reports.outbox_merge,
-    "latest_returns": reports.latest_returns,
-    "as_of_report_summaries": reports.as_of_report_summaries,
-    "dedupe_ticks": ticks.dedupe_ticks,
-    "tick_daily_closes": ticks.tick_daily_closes,
-    "tick_daily_bars": ticks.tick_daily_bars,
-    "tick_returns": ticks.tick_returns,
-    "tick_latest_returns": ticks.tick_latest_returns,
-    "approx_active_symbols": ticks.approx_active_symbols,
-    "stream_reports": streams.stream_reports,
-    "stream_request_rejects": streams.stream_request_rejects,
-    "stream_dedupe_ticks": streams.stream_dedupe_ticks,
-    "stream_tick_closes": streams.stream_tick_closes,
-    "stream_tick_bars": streams.stream_tick_bars,
-    "stream_latest_prices": streams.stream_latest_prices,
-    "stream_quote_upsert": streams.stream_quote_upsert,
-}
+
+def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``module`` that turn a session and a tables folder into a DataFrame."""
+    found = {}
+    for name, fn in vars(module).items():
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+                found[name.removesuffix("_job")] = fn
+    return found
+
+
+JOBS = {name: fn for module in (quotes, panel, requests, reports, ticks, streams) for name, fn in _jobs(module).items()}
