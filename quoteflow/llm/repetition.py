@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import texts
 
-#: Largest share of a text's word characters that may lie in duplicated n-grams, by n.
-NGRAM_LIMITS = {5: 0.50, 6: 0.48, 7: 0.46, 8: 0.44, 9: 0.42, 10: 0.40}
+#: Largest share of a text's word characters that may lie in duplicated n-grams, by n. Of
+#: texts without many repeated 3-word windows, 99 in 100 stay below 0.11 for 5 words and
+#: below 0.10 for 9; the limits lie just above, so that only the outliers go.
+NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of word characters in lines that equal an earlier line.
 LINE_LIMIT = 0.30
 MIN_WORDS = 50
