@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,8 @@ _CREDENTIAL = texts.LETTER | texts.byte_set((0x30, 0x39)) | np.isin(np.arange(25
 TRAINING_VALUES = 1500
 #: Shortest run of credential characters that is scored.
 MIN_CHARS = 16
+#: Characters of credentials that also stand between a credential and a name or path.
+_SEPARATORS = frozenset(b"+/_=-")
 
 
 def _classes() -> np.ndarray:
@@ -62,6 +65,36 @@ class Format:
             total += log_p - math.log(CLASS_SIZE[kind])
         return (total + self.steps[state].get(END, (0, -10.0))[1]) / (len(value) + 1)
 
+    def parts(self, value: bytes, free: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        """The parts of ``value`` between separators that reach the least score, by how much, with start and end.
+
+        A part has ``MIN_CHARS`` characters or more, letters and digits among them, and only
+        ``free`` ones. All starts are followed at once. Of those that are in one state, with
+        the same still to come, the best goes on, so the time grows with the length only.
+        """
+        alive: dict[tuple[int, int, bool, bool], tuple[float, int]] = {}
+        for place in range(len(value) + 1):
+            if place == len(value) or value[place] in _SEPARATORS:
+                for (state, length, digit, letter), (gain, first) in alive.items():
+                    gain += self.steps[state].get(END, (0, -10.0))[1] - self.least
+                    if length == MIN_CHARS and digit and letter and gain >= 0:
+                        yield gain / (place - first + 1), first, place
+            if place == len(value):
+                break
+            if not free[place]:
+                alive = {}
+                continue
+            if place == 0 or value[place - 1] in _SEPARATORS:
+                alive[0, 0, False, False] = (0.0, place)
+            kind, moved = int(CLASS[value[place]]), {}
+            is_digit, is_letter = kind == 0x30, bool(texts.LETTER[kind])
+            for (state, length, digit, letter), (gain, first) in alive.items():
+                if kind in self.steps[state]:
+                    then, log_p = self.steps[state][kind]
+                    key = (then, min(length + 1, MIN_CHARS), digit or is_digit, letter or is_letter)
+                    moved[key] = max(moved.get(key, (-math.inf, 0)), (gain + log_p - math.log(CLASS_SIZE[kind]) - self.least, first))
+            alive = moved
+
 
 def infer(values: list[bytes], alpha: float = 0.01) -> Format:
     """Merge the compatible states of the values' prefix tree (state merging by frequency).
@@ -175,10 +208,12 @@ def known_spans(data: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int, i
 
 
 def learnt_spans(data: np.ndarray, at: np.ndarray, known: list, formats: dict[str, Format]) -> list[tuple[int, int, int, int, bytes]]:
-    """Further runs of credential characters whose score reaches that of some kind.
+    """Further runs of credential characters, or parts of them, whose score reaches that of some kind.
 
     A run has ``MIN_CHARS`` characters or more, with letters and digits among them, and
-    touches no known span. Its kind is ``len(KINDS)`` plus the place of the best format.
+    touches no known span. Where the whole run is none, its parts between separators are
+    tried, as in ``NAME=VALUE`` and ``/path/VALUE``; of parts that overlap, the best counts.
+    The kind is ``len(KINDS)`` plus the place of the best format.
     """
     starts, ends, _ = texts.runs(_CREDENTIAL[data], at)
     long = np.flatnonzero(ends - starts >= MIN_CHARS)
@@ -190,16 +225,22 @@ def learnt_spans(data: np.ndarray, at: np.ndarray, known: list, formats: dict[st
     for _, a, b, _, _ in known:
         taken[a] += 1
         taken[b] -= 1
-    inside = np.concatenate([[0], np.cumsum(np.cumsum(taken)[:-1] > 0)])
+    free = np.cumsum(taken)[:-1] == 0
+    inside = np.concatenate([[0], np.cumsum(~free)])
     a, b = starts[long], ends[long]
-    open_ = (digits[b] > digits[a]) & (letters[b] > letters[a]) & (inside[b] == inside[a])
+    mixed = (digits[b] > digits[a]) & (letters[b] > letters[a])
     raw, found = data.tobytes(), []
-    for first, last in zip(a[open_].tolist(), b[open_].tolist(), strict=True):
-        value = raw[first:last]
-        scores = {kind: f.score(value) - f.least for kind, f in formats.items()}
-        best = max(scores, key=scores.get)
-        if scores[best] >= 0:
-            found.append((int(np.searchsorted(at, first, "right")) - 1, first, last, len(KINDS) + KINDS.index(best), value))
+    for first, last in zip(a[mixed].tolist(), b[mixed].tolist(), strict=True):
+        value, hits = raw[first:last], []
+        if inside[last] == inside[first]:
+            hits = [(score, 0, len(value), kind) for kind, f in formats.items() if (score := f.score(value) - f.least) >= 0]
+        if not hits and not _SEPARATORS.isdisjoint(value):
+            hits = [(*part, kind) for kind, f in formats.items() for part in f.parts(value, free[first:last])]
+        owner, used = int(np.searchsorted(at, first, "right")) - 1, []
+        for _, start, end, kind in sorted(hits, key=lambda x: -x[0]):
+            if all(end <= x or y <= start for x, y in used):
+                used.append((start, end))
+                found.append((owner, first + start, first + end, len(KINDS) + KINDS.index(kind), value[start:end]))
     return found
 
 
