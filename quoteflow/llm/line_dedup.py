@@ -1,4 +1,4 @@
-"""Line de-duplication: lines within one word of an earlier line go."""
+"""Line de-duplication: copies of an earlier line go, and long lines within one word of one."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteflow.llm import texts
 from quoteflow.session import new_work_dir
 
-#: Lines with fewer words are never removed: chance alone repeats them.
+#: Lines with fewer words go only as exact copies: a word more or less makes another line of them.
 MIN_WORDS = 10
 
 _UP = texts.mix(np.array([3], np.uint64))[0] | np.uint64(1)
@@ -52,23 +52,25 @@ def _named(hashed: np.ndarray, *numbers: np.ndarray | int) -> np.ndarray:
 LINE = "struct<line: int, h: long, halves: array<long>>"
 
 
-def long_lines(column: pa.Array) -> pa.Array:
-    """Each text's lines of ``MIN_WORDS`` words or more: their number, hash and halves.
+def hashed_lines(column: pa.Array) -> pa.Array:
+    """Each text's lines that have words: their number, hash and halves.
 
-    Of two lines that differ in one word, the first or the second half of the shorter one
+    Lines of fewer than ``MIN_WORDS`` words have no halves. Of two lines that differ in one word, the first or the second half of the shorter one
     stands unchanged in the other, at its start or end. So each line names its own halves
     and those of a line with one word less.
     """
     parts = []
     for data, at in texts.slices(column):
         lines = Lines(data, at)
-        kept = np.flatnonzero(lines.to_word - lines.from_word >= MIN_WORDS)
+        kept = np.flatnonzero(lines.to_word > lines.from_word)
         first, last = lines.from_word[kept], lines.to_word[kept]
         halves = []
         for n in (last - first, last - first - 1):
             halves += [_named(lines.part(first, first + n // 2), n, 1), _named(lines.part(last - (n - n // 2), last), n, 2)]
         hashed = _named(lines.part(first, last), last - first)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1, dtype=np.int32) * 4), pa.array(np.stack(halves, 1).ravel().view(np.int64)))
+        long = last - first >= MIN_WORDS
+        ends = np.concatenate([[0], np.cumsum(long * 4)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(halves, 1)[long].ravel().view(np.int64)))
         rows = pa.StructArray.from_arrays([pa.array(lines.number[kept], pa.int32()), pa.array(hashed.view(np.int64)), lists], names=["line", "h", "halves"])
         offsets = np.searchsorted(lines.text[kept], np.arange(len(at)))
         parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows))
@@ -133,13 +135,14 @@ def without_lines(column: pa.Array, gone: pa.Array) -> pa.Array:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id``, line number from 0 and line hash.
 
-    A line of ``MIN_WORDS`` words or more goes when an earlier one, by ``doc_id`` and
-    line, has the same words or is within one inserted, deleted or replaced word. White
-    space between words does not matter. Rows that share an id count as one document;
+    A line goes when an earlier one, by ``doc_id`` and line, has the same words, however
+    few. Of lines of ``MIN_WORDS`` words or more, one also goes when an earlier one is
+    within one inserted, deleted or replaced word. White space between words does not
+    matter, and lines without words stay. Rows that share an id count as one document;
     lines of rows without an id come first and always stay.
     """
     kept = new_work_dir(documents.sparkSession, "lines")
-    documents.select("doc_id", F.explode(F.arrow_udf(long_lines, f"array<{LINE}>")("text")).alias("x")).select("doc_id", "x.*").write.parquet(kept)
+    documents.select("doc_id", F.explode(F.arrow_udf(hashed_lines, f"array<{LINE}>")("text")).alias("x")).select("doc_id", "x.*").write.parquet(kept)
     lines = documents.sparkSession.read.schema("doc_id long, line int, h long, halves array<long>").parquet(kept)
     place = F.struct("doc_id", "line")
     distinct = lines.groupBy("h").agg(F.min(place).alias("place"), F.first("halves").alias("halves"))
