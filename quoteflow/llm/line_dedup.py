@@ -1,7 +1,8 @@
-"""Line de-duplication: copies of an earlier line go, and long lines within one word of one."""
+"""Line de-duplication: copies of an earlier line go, and long lines within a few words of one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -9,11 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm import texts
+from quoteflow.llm import near_duplicates, texts
 from quoteflow.session import new_work_dir
 
 #: Lines with fewer words go only as exact copies: a word more or less makes another line of them.
 MIN_WORDS = 10
+#: Two lines are near each other when they differ by one word for each so many words of the
+#: shorter one, or by one word in all.
+WORDS_PER_EDIT = 16
+#: Lines with a pair of words in common that are compared together.
+BLOCK_LINES = 1000
+#: Largest bitmap of a line's words.
+MOST_BITS = 4096
 
 _UP = texts.mix(np.array([3], np.uint64))[0] | np.uint64(1)
 _DOWN = np.uint64(pow(int(_UP), -1, 1 << 64))
@@ -29,7 +37,7 @@ class Lines:
         self.number = breaks[self.starts] - breaks[at[self.text]]
         words, ends, _ = texts.runs(~texts.BLANK[data], at)
         self.from_word, self.to_word = np.searchsorted(words, self.starts), np.searchsorted(words, self.ends)
-        self.words = texts.hashes(data, words, ends)
+        self.words, self.size = texts.hashes(data, words, ends), ends - words
         self.up = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words), _UP)]), dtype=np.uint64)
         self.down = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words), _DOWN)]), dtype=np.uint64)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * self.up[:-1], dtype=np.uint64)])
@@ -49,13 +57,40 @@ def _named(hashed: np.ndarray, *numbers: np.ndarray | int) -> np.ndarray:
     return hashed
 
 
+def rare_pairs(lines: Lines, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that lines within two edits or more have in common, with the place in ``kept`` of each key's line.
+
+    An edit changes two pairs of neighbouring words at most. So when the pairs of all lines
+    are put in one order, near lines share one of their first ``2 * edits + 1``. The order
+    starts with the longest pairs, as these are the rarest.
+    """
+    count = lines.to_word[kept] - lines.from_word[kept]
+    edits = count // WORDS_PER_EDIT
+    count = np.where(edits > 1, count - 1, 0)
+    line = np.repeat(np.arange(len(kept)), count)
+    first = lines.from_word[kept][line] + np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+    key = texts.mix(lines.words[first] * np.uint64(3) + texts.mix(lines.words[first + 1])) | np.uint64(1)
+    order = np.lexsort((key, -(lines.size[first] + lines.size[first + 1]), line))
+    line, key = line[order], key[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (key[1:] != key[:-1])
+    line, key = line[new], key[new]
+    rank = np.arange(len(line)) - np.searchsorted(line, line)
+    chosen = rank <= 2 * edits[line]
+    return key[chosen], line[chosen]
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), pa.array(values.view(np.int64)))
+
+
 LINE = "struct<line: int, h: long, halves: array<long>>"
 
 
 def hashed_lines(column: pa.Array) -> pa.Array:
-    """Each text's lines that have words: their number, hash and halves.
+    """Each text's lines that have words: their number, hash, and halves (even) with rare pairs (odd).
 
-    Lines of fewer than ``MIN_WORDS`` words have no halves. Of two lines that differ in one word, the first or the second half of the shorter one
+    Lines of fewer than ``MIN_WORDS`` words have neither. Of two lines that differ in one word, the first or the second half of the shorter one
     stands unchanged in the other, at its start or end. So each line names its own halves
     and those of a line with one word less.
     """
@@ -69,14 +104,114 @@ def hashed_lines(column: pa.Array) -> pa.Array:
             halves += [_named(lines.part(first, first + n // 2), n, 1), _named(lines.part(last - (n - n // 2), last), n, 2)]
         hashed = _named(lines.part(first, last), last - first)
         long = last - first >= MIN_WORDS
-        ends = np.concatenate([[0], np.cumsum(long * 4)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(halves, 1)[long].ravel().view(np.int64)))
+        keys, owner = rare_pairs(lines, kept)
+        keys = np.concatenate([np.stack(halves, 1)[long].ravel() & ~np.uint64(1), keys])
+        owner = np.concatenate([np.repeat(np.flatnonzero(long), 4), owner])
+        order = np.argsort(owner, kind="stable")
+        lists = _lists(keys[order], owner[order], len(kept))
         rows = pa.StructArray.from_arrays([pa.array(lines.number[kept], pa.int32()), pa.array(hashed.view(np.int64)), lists], names=["line", "h", "halves"])
         offsets = np.searchsorted(lines.text[kept], np.arange(len(at)))
         parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows))
     return pa.concat_arrays(parts)
 
 
+WHOLE_LINE = "struct<line: int, h: long, pairs: array<long>, words: binary>"
+
+
+def line_words(column: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Each text's ``wanted`` lines (lists of line hashes): number, hash, rare pairs and a 4-byte code of each word."""
+    parts, row = [], 0
+    lists = wanted.to_pylist()
+    for data, at in texts.slices(column):
+        lines = Lines(data, at)
+        mine = lists[row : row + len(at) - 1]
+        row += len(at) - 1
+        hashed = _named(lines.part(lines.from_word, lines.to_word), lines.to_word - lines.from_word)
+        asked = np.array(list(chain.from_iterable(x or [] for x in mine)), np.int64).view(np.uint64)
+        at_text = np.repeat(np.arange(len(mine)), [len(x or []) for x in mine])
+        kept = np.flatnonzero(np.isin(_named(hashed, lines.text), _named(asked, at_text)))
+        codes = (lines.words >> np.uint64(32)).astype(np.uint32)
+        words = pa.array([codes[a:b].tobytes() for a, b in zip(lines.from_word[kept], lines.to_word[kept], strict=True)], pa.binary())
+        columns = [pa.array(lines.number[kept], pa.int32()), pa.array(hashed[kept].view(np.int64)), _lists(*rare_pairs(lines, kept), len(kept)), words]
+        rows = pa.StructArray.from_arrays(columns, names=["line", "h", "pairs", "words"])
+        parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(lines.text[kept], np.arange(len(at))), pa.int32()), rows))
+    return pa.concat_arrays(parts)
+
+
+def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """Whether at most ``edits`` inserted, deleted or replaced words lead from ``a`` to ``b``."""
+
+    def along(x: int, shift: int) -> int:
+        """How far equal words lead from ``a[x]`` and ``b[x + shift]`` on."""
+        n = min(len(a) - x, len(b) - x - shift)
+        differ = a[x : x + n] != b[x + shift : x + shift + n]
+        step = int(differ.argmax()) if n > 0 else 0
+        return x + (step if n > 0 and differ[step] else max(n, 0))
+
+    goal = len(b) - len(a)
+    if not goal and np.count_nonzero(a != b) <= edits:
+        return True
+    reached = {0: along(0, 0)}
+    for done in range(edits + 1):
+        if reached.get(goal, -1) >= len(a):
+            return True
+        if done < edits:
+            before, reached = reached, {}
+            left = edits - done - 1  # edits that may still lead to the goal
+            for shift in range(max(-done - 1, goal - left), min(done + 1, goal + left) + 1):
+                x = max(before.get(shift, -2) + 1, before.get(shift - 1, -1), before.get(shift + 1, -2) + 1)
+                x = min(x, len(a), len(b) - shift)
+                if x >= max(0, -shift):
+                    reached[shift] = along(x, shift)
+    return False
+
+
+def near_earlier(words: list[np.ndarray], heads: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Which of the ``asked`` lines are near an earlier one of their group, which starts at ``heads``.
+
+    All groups meet their first line, then their second, and so on, until a line is found
+    near. Bitmaps of the lines' words rule most pairs out.
+    """
+    size = np.array([len(x) for x in words])
+    first = np.concatenate([[0], np.cumsum(size)])
+    line = np.repeat(np.arange(len(words)), size)
+    values = np.concatenate(words)
+    values = values[np.lexsort((values, line))].astype(np.uint64) << np.uint64(32)
+    maps = near_duplicates.bitmaps(values, first, min(MOST_BITS, max(256, 64 << max(0, int(size.max() - 1).bit_length() - 6))))
+    left, found, rank = asked, [], 0
+    while len(left := left[heads[left] + rank < left]):
+        other = heads[left] + rank
+        edits = np.maximum(np.minimum(size[other], size[left]) // WORDS_PER_EDIT, 1)
+        likely = np.flatnonzero(np.abs(size[other] - size[left]) <= edits)
+        apart = np.bitwise_count(maps[other[likely]] ^ maps[left[likely]]).sum(1, dtype=np.int64)
+        likely = likely[apart <= 2 * edits[likely]]
+        near = [k for k in likely.tolist() if within(words[other[k]], words[left[k]], int(edits[k]))]
+        found.append(left[near])
+        left, rank = np.delete(left, near), rank + 1
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines near an earlier one of their group, from rows sorted by group (``key``, ``i``, ``j``) and place."""
+
+    def near(table: pa.Table, heads: np.ndarray) -> pa.Table:
+        words = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
+        found = near_earlier(words, np.repeat(heads[:-1], np.diff(heads)), np.flatnonzero(table["open"].to_numpy()))
+        return table.select(["doc_id", "line", "h"]).take(pa.array(found, pa.int64()))
+
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        group = np.stack([held[c].to_numpy() for c in ("key", "i", "j")])
+        heads = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(0)])) if len(held) else np.zeros(1, np.int64)
+        if len(heads) > 1:
+            yield from near(held.slice(0, heads[-1]), heads).to_batches()
+            held = held.slice(heads[-1])
+    if held is not None and len(held):
+        yield from near(held, np.array([0, len(held)])).to_batches()
+
+
 VARIANT = "struct<key: long, role: int, line: int, h: long>"
 WHOLE, SHORTER, REPLACED = 0, 1, 2
 
@@ -132,12 +267,30 @@ def without_lines(column: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def near_lines(lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """Those of the ``lines`` that are near an earlier one, without asking for lines already ``gone``.
+
+    Lines meet by each rare pair of words that they share. Where many do, they meet in
+    blocks, so that no task gets them all.
+    """
+    place = F.struct("doc_id", "line")
+    known = gone.select("h").distinct().withColumn("gone", F.lit(True))
+    members = lines.select("doc_id", "line", "h", F.explode("pairs").alias("key")).join(known, "h", "left").withColumn("open", F.col("gone").isNull()).drop("gone")
+    groups = members.groupBy("key").agg(F.min(place).alias("first"), F.max(F.when(F.col("open"), place)).alias("last"), F.count("*").alias("n")).where("first < last")
+    met = members.join(groups, "key").where(place <= F.col("last")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_LINES))
+    met = met.withColumn("own", F.pmod("h", "blocks")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("key", F.least("own", "block").alias("i"), F.greatest("own", "block").alias("j"), "doc_id", "line", "h", "open")
+    full = met.join(lines.select("doc_id", "line", "h", "words"), ["doc_id", "line", "h"]).select("key", "i", "j", "doc_id", "line", "h", "open", "words")
+    return full.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id", "line").mapInArrow(compare, "doc_id long, line int, h long")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id``, line number from 0 and line hash.
 
     A line goes when an earlier one, by ``doc_id`` and line, has the same words, however
     few. Of lines of ``MIN_WORDS`` words or more, one also goes when an earlier one is
-    within one inserted, deleted or replaced word. White space between words does not
+    within one inserted, deleted or replaced word, or within one for each
+    ``WORDS_PER_EDIT`` words of the shorter line. White space between words does not
     matter, and lines without words stay. Rows that share an id count as one document;
     lines of rows without an id come first and always stay.
     """
@@ -148,23 +301,28 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     distinct = lines.groupBy("h").agg(F.min(place).alias("place"), F.first("halves").alias("halves"))
     repeats = lines.join(distinct.select("h", "place"), "h").where(place > F.col("place")).select("doc_id", "line", "h")
 
-    halves = distinct.select("h", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("half")
-    likely = halves.join(shared, "half").select(F.col("place.doc_id").alias("doc_id"), "h").distinct()
-    wanted = likely.groupBy("doc_id").agg(F.collect_list("h").alias("wanted"))
-    variant = F.explode(F.arrow_udf(variants, f"array<{VARIANT}>")("text", "wanted")).alias("v")
-    found = documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", variant).select("doc_id", "v.*")
+    # Dealt as they are: hardly any key repeats within a task, so grouping there first saves nothing.
+    halves = distinct.select("h", F.col("place.doc_id").alias("doc_id"), F.explode("halves").alias("half")).where("half IS NOT NULL").repartition("half")
+    line = F.struct("h", "doc_id")
+    shared = halves.groupBy("half").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a.h < b.h").select("half")
+    likely = halves.join(shared, "half").select("doc_id", "h", (F.col("half") % 2 != 0).alias("pair")).distinct()
+    wanted = likely.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("pair"), F.col("h"))).alias("wanted"), F.collect_list(F.when(F.col("pair"), F.col("h"))).alias("whole"))
+    variant = F.arrow_udf(variants, f"array<{VARIANT}>")("text", "wanted").alias("variants")
+    whole = F.arrow_udf(line_words, f"array<{WHOLE_LINE}>")("text", "whole").alias("lines")
     stored = new_work_dir(documents.sparkSession, "line-variants")
-    found.write.parquet(stored)
-    found = documents.sparkSession.read.schema("doc_id long, key long, role int, line int, h long").parquet(stored)
+    documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", variant, whole).write.parquet(stored)
+    stored = documents.sparkSession.read.schema(f"doc_id long, variants array<{VARIANT}>, lines array<{WHOLE_LINE}>").parquet(stored)
+    found = stored.select("doc_id", F.explode("variants").alias("v")).select("doc_id", "v.*")
 
     def first(role: int):
         return F.min(F.when(F.col("role") == role, place)).alias(f"first_{role}")
 
     met = found.groupBy("key").agg(first(WHOLE), first(SHORTER), first(REPLACED), F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
     earlier = F.when(F.col("role") == WHOLE, F.col(f"first_{SHORTER}")).when(F.col("role") == SHORTER, F.col(f"first_{WHOLE}")).otherwise(F.col(f"first_{REPLACED}"))
-    close = found.join(met, "key").where(earlier < place).select("doc_id", "line", "h")
-    return repeats.union(close).where("doc_id IS NOT NULL").distinct()
+    close = new_work_dir(documents.sparkSession, "close-lines")
+    found.join(met, "key").where(earlier < place).select("doc_id", "line", "h").distinct().write.parquet(close)
+    close = documents.sparkSession.read.schema("doc_id long, line int, h long").parquet(close)
+    return repeats.union(close).union(near_lines(stored.select("doc_id", F.explode("lines").alias("x")).select("doc_id", "x.*"), close)).where("doc_id IS NOT NULL").distinct()
 
 
 def dedupe_lines(documents: DataFrame) -> DataFrame:
