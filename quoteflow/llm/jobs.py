@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.llm import bpe, credentials, decontamination, language_model, line_dedup, near_duplicates, piece_counts, quality, repetition, token_files
+from quoteflow.llm import bpe, credentials, decontamination, language_model, line_dedup, mixture, near_duplicates, piece_counts, quality, repetition, token_files
 from quoteflow.session import new_work_dir
 
 
@@ -73,3 +73,10 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
+    """How many words of each document a training mix takes, when the sources weigh ``weights`` in turn."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixture.mix(documents, mixture.repeated_weights(documents, list(weights)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
