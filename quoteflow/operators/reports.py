@@ -152,10 +152,14 @@ def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
     the rest is a plain slice of the instrument's full chart.
     """
     rows = figures.select("request_id", "c_start", "n_rows", F.explode(F.col("cells.symbol")).alias("symbol"))
+    return rows.join(panel.charts, "symbol").select("request_id", "symbol", "title", _request_points().alias("points"))
+
+
+def _request_points() -> Column:
+    """The points of a request's chart, from those of the instrument's full chart."""
     first = F.element_at("points", F.col("c_start") + 1)
     head = F.array(F.struct(first["trade_date"].alias("trade_date"), F.lit(None).cast("double").alias("return_pct")))
-    rest = F.slice("points", F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int"))
-    return rows.join(panel.charts, "symbol").select("request_id", "symbol", "title", F.concat(head, rest).alias("points"))
+    return F.concat(head, F.slice("points", F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int")))
 
 
 def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
@@ -211,3 +215,34 @@ def attachments() -> Column:
             F.concat(c["series"], F.lit(".json")).alias("name"), F.col("n_rows").cast("int").alias("n_points")
         ),
     )
+
+
+def mail_messages(rendered: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each rendered request's complete mail: addressee, subject, body and the charts' points as attachments.
+
+    ``charts`` has each instrument's full chart (``symbol, title, position, points``). An
+    instrument without a chart is left out, and a request without any still gets its mail.
+    Requests keep the partitioning of their de-duplication, so attachments are gathered in place.
+    """
+    mail = ["request_id", "recipient", "subject", "body"]
+    rows = rendered.select(*mail, "c_start", "n_rows", F.explode_outer(F.col("cells.symbol")).alias("symbol"))
+    chart = F.struct("position", "symbol", F.concat("title", F.lit(".json")).alias("name"), _request_points().alias("points"))
+    found = rows.join(charts, "symbol", "left").withColumn("chart", F.when(F.col("points").isNotNull(), chart))
+    whole = found.groupBy("request_id").agg(*[F.first(c).alias(c) for c in mail[1:]], F.array_sort(F.collect_list("chart")).alias("charts"))
+    files = F.transform("charts", lambda c: F.struct(c["name"].alias("name"), c["points"].alias("points")))
+    return whole.select(*mail, files.alias("attachments"))
+
+
+def corrections(figures: DataFrame, earlier: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """The messages that differ from those sent with the ``earlier`` summaries, or that could not be sent then.
+
+    A message depends on the quotes through its record count and return labels alone, so
+    these are compared, and only requests for which they changed are rendered.
+    """
+    label = F.struct("symbol", "return_label")
+    before = earlier.groupBy("request_id").agg(F.first("n_rows").alias("n_before"), F.array_sort(F.collect_list(label)).alias("labels_before"))
+    now = F.array_sort(F.transform("cells", lambda c: F.struct(c["symbol"].alias("symbol"), c["return_label"].alias("return_label"))))
+    same = (F.col("n_rows") == F.col("n_before")) & (now == F.col("labels_before"))
+    changed = figures.join(before, "request_id", "left").where(~F.coalesce(same, F.lit(False)))
+    kind = F.when(F.col("n_before").isNull(), F.lit("new")).otherwise(F.lit("changed"))
+    return render(changed.withColumn("kind", kind), template).select("request_id", "recipient", "kind", "subject", "body")

@@ -1,7 +1,7 @@
 """Intraday trades: one row per trade id, and daily figures from the trades.
 
-Rows of the feed that are equal in all columns but ``received_at`` are copies of one
-trade. Figures that count or sum take each trade once; a last price is the same however
+Rows of the feed with the same id, symbol, time, price and size are copies of one
+trade, even if a delivery lacks its venue. Figures that count or sum take each trade once; a last price is the same however
 often its trade is repeated, so closes and latest prices read the feed as it is. Trades
 are ordered by ``(ts, tick_id)``, never by arrival; the trade date is the calendar date
 of ``ts`` with no time-zone shift. ``dedupe_ticks`` keeps one whole row per ``tick_id``.
@@ -21,6 +21,8 @@ from quoteflow.operators.returns import with_returns
 
 TRADE_VALUES = ["symbol", "ts", "price", "size", "venue", "cond"]
 TRADE_COLUMNS = ["tick_id", *TRADE_VALUES, "received_at"]
+# What tells one trade from another; deliveries of a trade may differ in the rest.
+TRADE_IDENTITY = ["tick_id", "symbol", "ts", "price", "size"]
 
 
 def _earliest_delivery():
@@ -38,8 +40,8 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each trade with a price once, without ``received_at``."""
-    return ticks.where(F.col("price").isNotNull()).select("tick_id", *TRADE_VALUES).dropDuplicates()
+    """Each trade with a price once, with what tells it from others."""
+    return ticks.where(F.col("price").isNotNull()).select(TRADE_IDENTITY).dropDuplicates()
 
 
 def priced(trades: DataFrame) -> DataFrame:

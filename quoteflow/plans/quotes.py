@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.labels import percent_label as label_of
+from quoteflow.operators import markets as M
 from quoteflow.operators import quotes as Q
 from quoteflow.operators.approx import return_percentiles
 from quoteflow.operators import returns as RT
 from quoteflow.plans.common import DEFAULT_PERIOD, report_list
 from quoteflow.session import new_work_dir
-from quoteflow.sources import records, tables
+from quoteflow.sources import periods, records, tables
 
 
 def scan_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +106,33 @@ def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_return_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of each symbol's daily returns."""
     return return_percentiles(daily_returns(spark, tables_dir))
+
+
+def _sound_prices(spark: SparkSession, tables_dir: str, instruments: DataFrame) -> DataFrame:
+    return M.sound_prices(Q.current_quotes(tables.read_daily_quotes(spark, tables_dir)), instruments)
+
+
+def home_currency_returns(spark: SparkSession, tables_dir: str, currency: str = "USD", rate_symbol: str = "NVL=X") -> DataFrame:
+    """What instruments quoted in ``currency`` earned at home, at the exchange rate ``rate_symbol``."""
+    instruments = tables.read_instruments(spark, tables_dir)
+    quotes = Q.filter_symbols(tables.read_daily_quotes(spark, tables_dir), [rate_symbol])
+    rates = M.sound_prices(Q.current_quotes(quotes), instruments)
+    return M.home_currency_returns(_sound_prices(spark, tables_dir, instruments.where(F.col("currency") == currency)), rates)
+
+
+def market_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly every instrument's daily returns move with each report instrument's."""
+    report = [i.symbol for i in report_list(spark, tables_dir)]
+    return M.market_sensitivity(_sound_prices(spark, tables_dir, tables.read_instruments(spark, tables_dir)), report)
+
+
+def download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date ranges to download again for each instrument."""
+    return M.download_plan(Q.current_quotes(tables.read_daily_quotes(spark, tables_dir)), tables.read_instruments(spark, tables_dir))
+
+
+def quote_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the landed bars into the lasting quote table at ``store_dir``, and return the whole table."""
+    store_dir = store_dir or new_work_dir(spark, "quote-store")
+    periods.merge_downloads(spark, tables.read_daily_quotes(spark, tables_dir), store_dir)
+    return periods.read_quotes(spark, store_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quoteflow import schemas
 from quoteflow.functions.labels import percent_label
 from quoteflow.operators import asof
+from quoteflow.operators import performance
 from quoteflow.operators import reports as R
 from quoteflow.operators.requests import dedupe_requests, parse_requests
 from quoteflow.plans.common import DEFAULT_PERIOD, report_list, returns_panel
@@ -128,6 +129,25 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return records.read_parquet(spark, out_dir)
 
 
+def mail_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each accepted request's complete mail, charts included, to an outbox folder and read it back."""
+    out_dir = out_dir or new_work_dir(spark, "mail")
+    run = answer_requests(spark, tables_dir)
+    records.write_parquet(R.mail_messages(_messages(run), run.panel.charts), out_dir)
+    return records.read_parquet(spark, out_dir)
+
+
+def corrected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages to send again: downloads after a request was submitted changed its figures, or made them possible."""
+    return R.corrections(answer_requests(spark, tables_dir).figures, as_of_report_summaries(spark, tables_dir))
+
+
+def period_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total return, volatility and deepest fall of each report instrument over each request's whole period."""
+    run = answer_requests(spark, tables_dir, policy="drop")
+    return performance.period_performance(run.ranged, run.panel.by_day)
+
+
 def market_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The request-to-mail job for a whole request table.
 

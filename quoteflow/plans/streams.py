@@ -24,16 +24,19 @@ def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, s
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_dir: str | None) -> str:
+def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_dir: str | None, files: int | None = None) -> str:
     out, checkpoint = _dirs(spark, name, state_dir)
-    feed = tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks")
+    feed = tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks", max_files_per_trigger=files)
     run_until_caught_up(start(feed, out, checkpoint))
     return out
 
 
 def stream_dedupe_ticks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Each trade of the live feed passed on once, with its earliest delivery."""
-    return ST.read_trades(spark, _follow_ticks(spark, tables_dir, "stream-trades", ST.start_trade_log, state_dir))
+    """Each trade of the live feed passed on once, with its earliest delivery in the first file that holds it.
+
+    Files are taken one by one, so that a later one can't change what an earlier one brought.
+    """
+    return ST.read_trades(spark, _follow_ticks(spark, tables_dir, "stream-trades", ST.start_trade_log, state_dir, files=1))
 
 
 def stream_tick_closes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -59,12 +62,12 @@ def stream_quote_upsert(spark: SparkSession, tables_dir: str, state_dir: str | N
     return SQ.read_current_quotes(spark, out)
 
 
-def _answer_stream(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
+def _answer_stream(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None, messages: bool = False) -> str:
     out, ck = _dirs(spark, name, state_dir)
     rp = returns_panel(spark, tables_dir)
     panel = R.prepare_report_panel(rp.returns, keep_cells=True)
     requests = tables.read_stream(spark, tables.table_path(tables_dir, "report_requests"), "report_requests")
-    run_until_caught_up(SR.start_request_answers(requests, panel, out, ck))
+    run_until_caught_up(SR.start_request_answers(requests, panel, out, ck, messages=messages))
     return out
 
 
@@ -76,3 +79,9 @@ def stream_reports(spark: SparkSession, tables_dir: str, state_dir: str | None =
 def stream_request_rejects(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rejected requests from the live request stream, with the reason."""
     return SR.read_rejects(spark, _answer_stream(spark, tables_dir, "stream-rejects", state_dir))
+
+
+def stream_market_reports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Addressed report messages for requests as they arrive; rejects go to a side output."""
+    out = _answer_stream(spark, tables_dir, "stream-messages", state_dir, messages=True)
+    return SR.read_messages(spark, out).select("request_id", "recipient", "subject", "body")

@@ -71,7 +71,7 @@ LATEST_PARTS = T.StructType(
     ]
 )
 
-BAR_TRADES = T.StructType([f for f in TRADE_SCHEMA if f.name != "received_at"])
+BAR_TRADES = T.StructType([f for f in TRADE_SCHEMA if f.name in TK.TRADE_IDENTITY])
 
 
 def start_trade_log(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:

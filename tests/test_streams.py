@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteflow import schemas
 from quoteflow.operators import reports as R
 from quoteflow.plans import quotes, reports, streams, ticks
 from quoteflow.plans.common import returns_panel
@@ -87,6 +90,35 @@ def test_trade_log_equals_batch(spark, sf_mid, tmp_path):
     assert_same_rows(ST.read_trades(spark, out).select(*expected.columns), _rows(expected), ["tick_id"])
 
 
+def test_first_file_decides_a_trade(spark, tmp_path):
+    """A later file with an earlier delivery of a trade changes nothing, though both wait when the stream starts."""
+    at = dt.datetime(2024, 7, 1, 9)
+    folder = tmp_path / "ticks.parquet"
+    for hour, price in ((12, 1.0), (10, 2.0)):  # made-up deliveries of one trade
+        row = (7, "AAA", at, price, 5, "X", None, at.replace(hour=hour))
+        spark.createDataFrame([row], schemas.TICKS).coalesce(1).write.mode("append").parquet(str(folder))
+        time.sleep(1.1)  # files are taken in the order of their times
+    assert [r.price for r in streams.stream_dedupe_ticks(spark, str(tmp_path)).collect()] == [1.0]
+
+
+def test_message_stream_resumes(spark, odd, tmp_path):
+    """Messages equal those of the batch job when requests land between two runs, copies among them."""
+    for name in ("instruments", "daily_quotes"):
+        os.symlink(tables.table_path(odd, name), tmp_path / f"{name}.parquet")
+    landed, state = str(tmp_path / "report_requests.parquet"), str(tmp_path / "state")
+    whole = tables.read_report_requests(spark, odd)
+    sizes = []
+    for part in (F.col("request_id") % 2 == 0, F.col("request_id") % 3 > 0):  # ids that fit both land twice
+        whole.where(part).coalesce(1).write.mode("append").parquet(landed)
+        sizes.append(streams.stream_market_reports(spark, str(tmp_path), state).count())
+    assert 0 < sizes[0] < sizes[1]
+    expected = reports.write_reports(spark, str(tmp_path)).toPandas()
+    again = streams.stream_market_reports(spark, str(tmp_path), state)
+    assert_same_rows(again, expected, ["request_id"])
+    rejected = reports.report_rejects(spark, str(tmp_path)).toPandas()
+    assert_same_rows(SR.read_rejects(spark, f"{state}/out"), rejected, ["request_id"])
+
+
 def test_stream_job_resumes_from_its_folder(spark, sf_small, tmp_path):
     """A second run with more files landed neither loses nor repeats trades."""
     folder = tmp_path / "tables" / "ticks.parquet"

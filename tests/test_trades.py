@@ -36,6 +36,12 @@ def test_bars_take_each_trade_once(spark):
     assert rows == {("AAA", DAY, 10.0, 12.0, 9.0, 9.0, 13, 2), ("BBB", DAY, 1.0, 1.0, 1.0, 1.0, None, 1)}
 
 
+def test_a_delivery_without_its_venue_is_still_a_copy(spark):
+    copy = (1, "AAA", _at(9), 10.0, 5, None, None, _at(13))
+    twice = spark.createDataFrame([*FEED, copy], schemas.TICKS)
+    assert {tuple(r) for r in TK.daily_bars(twice).collect()} == {tuple(r) for r in TK.daily_bars(_feed(spark)).collect()}
+
+
 def test_closes_ignore_trades_without_price(spark):
     rows = {tuple(r) for r in TK.daily_closes(_feed(spark)).collect()}
     assert rows == {("AAA", DAY, 9.0, _at(11)), ("BBB", DAY, 1.0, _at(9))}
