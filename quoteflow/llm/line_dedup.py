@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import near_duplicates, texts
-from quoteflow.session import new_work_dir
+from quoteflow.session import broadcast_within, new_work_dir
 
 #: Lines with fewer words go only as exact copies: a word more or less makes another line of them.
 MIN_WORDS = 10
@@ -84,13 +84,21 @@ def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-LINE = "struct<line: int, h: long, halves: array<long>>"
+def signatures(lines: Lines, kept: np.ndarray) -> np.ndarray:
+    """64 bits for each line: whether an odd number of its words fall on each. An edit changes two bits at most."""
+    if not len(kept):
+        return np.zeros(0, np.uint64)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (lines.words >> np.uint64(58)), lines.from_word[kept])
+
+
+LINE = "struct<line: int, h: long, n: int, bits: long, halves: array<long>>"
 
 
 def hashed_lines(column: pa.Array) -> pa.Array:
-    """Each text's lines that have words: their number, hash, and halves (even) with rare pairs (odd).
+    """Each text's lines that have words: number, hash, words, signature, and halves (even) with rare pairs (odd).
 
-    Lines of fewer than ``MIN_WORDS`` words have neither. Of two lines that differ in one word, the first or the second half of the shorter one
+    Lines of fewer than ``MIN_WORDS`` words have neither, and lines that may differ in
+    several words need no halves but to meet one with a single edit. Of two lines that differ in one word, the first or the second half of the shorter one
     stands unchanged in the other, at its start or end. So each line names its own halves
     and those of a line with one word less.
     """
@@ -103,13 +111,14 @@ def hashed_lines(column: pa.Array) -> pa.Array:
         for n in (last - first, last - first - 1):
             halves += [_named(lines.part(first, first + n // 2), n, 1), _named(lines.part(last - (n - n // 2), last), n, 2)]
         hashed = _named(lines.part(first, last), last - first)
-        long = last - first >= MIN_WORDS
+        long = (last - first >= MIN_WORDS) & (last - first <= 2 * WORDS_PER_EDIT)
         keys, owner = rare_pairs(lines, kept)
         keys = np.concatenate([np.stack(halves, 1)[long].ravel() & ~np.uint64(1), keys])
         owner = np.concatenate([np.repeat(np.flatnonzero(long), 4), owner])
         order = np.argsort(owner, kind="stable")
         lists = _lists(keys[order], owner[order], len(kept))
-        rows = pa.StructArray.from_arrays([pa.array(lines.number[kept], pa.int32()), pa.array(hashed.view(np.int64)), lists], names=["line", "h", "halves"])
+        columns = [pa.array(lines.number[kept], pa.int32()), pa.array(hashed.view(np.int64)), pa.array(last - first, pa.int32()), pa.array(signatures(lines, kept).view(np.int64)), lists]
+        rows = pa.StructArray.from_arrays(columns, names=["line", "h", "n", "bits", "halves"])
         offsets = np.searchsorted(lines.text[kept], np.arange(len(at)))
         parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows))
     return pa.concat_arrays(parts)
@@ -191,25 +200,57 @@ def near_earlier(words: list[np.ndarray], heads: np.ndarray, asked: np.ndarray)
     return np.concatenate([np.zeros(0, np.int64), *found])
 
 
-def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines near an earlier one of their group, from rows sorted by group (``key``, ``i``, ``j``) and place."""
-
-    def near(table: pa.Table, heads: np.ndarray) -> pa.Table:
-        words = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
-        found = near_earlier(words, np.repeat(heads[:-1], np.diff(heads)), np.flatnonzero(table["open"].to_numpy()))
-        return table.select(["doc_id", "line", "h"]).take(pa.array(found, pa.int64()))
-
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``columns`` in tables that hold whole groups of them, with the start of each group and the end."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        group = np.stack([held[c].to_numpy() for c in ("key", "i", "j")])
+        group = np.stack([held[c].to_numpy() for c in columns])
         heads = np.flatnonzero(np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(0)])) if len(held) else np.zeros(1, np.int64)
         if len(heads) > 1:
-            yield from near(held.slice(0, heads[-1]), heads).to_batches()
+            yield held.slice(0, heads[-1]), heads
             held = held.slice(heads[-1])
     if held is not None and len(held):
-        yield from near(held, np.array([0, len(held)])).to_batches()
+        yield held, np.array([0, len(held)])
+
+
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines near an earlier one of their group, from rows sorted by group (``key``, ``i``, ``j``) and place."""
+    for table, heads in whole_groups(batches, ["key", "i", "j"]):
+        words = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
+        found = near_earlier(words, np.repeat(heads[:-1], np.diff(heads)), np.flatnonzero(table["open"].to_numpy()))
+        yield from table.select(["doc_id", "line", "h"]).take(pa.array(found, pa.int64())).to_batches()
+
+
+def with_likely_partner(size: np.ndarray, bits: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Whether each line may be near another of its group, by their numbers of words and signatures.
+
+    Each line meets the next one of its group, then the one after, and so on. A group is
+    done when all its lines have a partner, so thousands of near copies take few steps.
+    """
+    group = np.repeat(np.arange(len(heads) - 1), np.diff(heads))
+    end = heads[1:][group]
+    found, left, ahead = np.zeros(len(size), bool), np.flatnonzero(end - heads[:-1][group] > 1), 1
+    while len(left := left[left + ahead < end[left]]):
+        other = left + ahead
+        edits = np.maximum(np.minimum(size[left], size[other]) // WORDS_PER_EDIT, 1)
+        likely = (np.abs(size[left] - size[other]) <= edits) & (np.bitwise_count(bits[left] ^ bits[other]) <= 2 * edits)
+        found[left[likely]] = found[other[likely]] = True
+        if ahead & (ahead - 1) == 0:
+            alone = np.bincount(group[~found], minlength=len(heads) - 1)
+            left = left[alone[group[left]] > 0]
+        ahead += 1
+    return found
+
+
+def likely_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by ``half``, the lines that may be near another with the same half or pair."""
+    for table, heads in whole_groups(batches, ["half"]):
+        found = with_likely_partner(table["n"].to_numpy().astype(np.int64), table["bits"].to_numpy().view(np.uint64), heads)
+        chosen = table.filter(pa.array(found))
+        pair = pa.array(chosen["half"].to_numpy() % 2 != 0)
+        yield from pa.table({"doc_id": chosen["doc_id"], "h": chosen["h"], "pair": pair}).to_batches()
 
 
 VARIANT = "struct<key: long, role: int, line: int, h: long>"
@@ -284,6 +325,13 @@ def near_lines(lines: DataFrame, gone: DataFrame) -> DataFrame:
     return full.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id", "line").mapInArrow(compare, "doc_id long, line int, h long")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared work folder and read from there."""
+    folder = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id``, line number from 0 and line hash.
 
@@ -294,24 +342,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     matter, and lines without words stay. Rows that share an id count as one document;
     lines of rows without an id come first and always stay.
     """
-    kept = new_work_dir(documents.sparkSession, "lines")
-    documents.select("doc_id", F.explode(F.arrow_udf(hashed_lines, f"array<{LINE}>")("text")).alias("x")).select("doc_id", "x.*").write.parquet(kept)
-    lines = documents.sparkSession.read.schema("doc_id long, line int, h long, halves array<long>").parquet(kept)
+    lines = _stored(documents.select("doc_id", F.explode(F.arrow_udf(hashed_lines, f"array<{LINE}>")("text")).alias("x")).select("doc_id", "x.*"), "lines")
     place = F.struct("doc_id", "line")
-    distinct = lines.groupBy("h").agg(F.min(place).alias("place"), F.first("halves").alias("halves"))
+    distinct = lines.groupBy("h").agg(F.min(place).alias("place"), F.first(F.struct("n", "bits", "halves")).alias("x"))
     repeats = lines.join(distinct.select("h", "place"), "h").where(place > F.col("place")).select("doc_id", "line", "h")
 
-    # Dealt as they are: hardly any key repeats within a task, so grouping there first saves nothing.
-    halves = distinct.select("h", F.col("place.doc_id").alias("doc_id"), F.explode("halves").alias("half")).where("half IS NOT NULL").repartition("half")
-    line = F.struct("h", "doc_id")
-    shared = halves.groupBy("half").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a.h < b.h").select("half")
-    likely = halves.join(shared, "half").select("doc_id", "h", (F.col("half") % 2 != 0).alias("pair")).distinct()
+    halves = distinct.select(F.explode("x.halves").alias("half"), "h", F.col("place.doc_id").alias("doc_id"), "x.n", "x.bits")
+    likely = halves.repartition("half").sortWithinPartitions("half").mapInArrow(likely_lines, "doc_id long, h long, pair boolean")
+    likely = _stored(likely.distinct(), "likely-lines")
     wanted = likely.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("pair"), F.col("h"))).alias("wanted"), F.collect_list(F.when(F.col("pair"), F.col("h"))).alias("whole"))
     variant = F.arrow_udf(variants, f"array<{VARIANT}>")("text", "wanted").alias("variants")
     whole = F.arrow_udf(line_words, f"array<{WHOLE_LINE}>")("text", "whole").alias("lines")
-    stored = new_work_dir(documents.sparkSession, "line-variants")
-    documents.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", variant, whole).write.parquet(stored)
-    stored = documents.sparkSession.read.schema(f"doc_id long, variants array<{VARIANT}>, lines array<{WHOLE_LINE}>").parquet(stored)
+    asked = documents.select("doc_id", "text").join(broadcast_within(wanted, likely.count()), "doc_id")
+    stored = _stored(asked.select("doc_id", variant, whole), "line-variants")
     found = stored.select("doc_id", F.explode("variants").alias("v")).select("doc_id", "v.*")
 
     def first(role: int):
@@ -319,20 +362,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     met = found.groupBy("key").agg(first(WHOLE), first(SHORTER), first(REPLACED), F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
     earlier = F.when(F.col("role") == WHOLE, F.col(f"first_{SHORTER}")).when(F.col("role") == SHORTER, F.col(f"first_{WHOLE}")).otherwise(F.col(f"first_{REPLACED}"))
-    close = new_work_dir(documents.sparkSession, "close-lines")
-    found.join(met, "key").where(earlier < place).select("doc_id", "line", "h").distinct().write.parquet(close)
-    close = documents.sparkSession.read.schema("doc_id long, line int, h long").parquet(close)
+    close = _stored(found.join(met, "key").where(earlier < place).select("doc_id", "line", "h").distinct(), "close-lines")
     return repeats.union(close).union(near_lines(stored.select("doc_id", F.explode("lines").alias("x")).select("doc_id", "x.*"), close)).where("doc_id IS NOT NULL").distinct()
 
 
 def dedupe_lines(documents: DataFrame) -> DataFrame:
     """All documents with their repeated lines taken out of ``text``.
 
-    Adds ``n_removed_lines``. Every input row stays, a null text stays null, and the
+    Adds ``n_removed_lines``, in place of an input column of that name. Every input row stays, a null text stays null, and the
     other columns are kept as they are.
     """
-    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_list(F.struct("line", "h")).alias("_gone"))
-    joined = documents.join(gone, "doc_id", "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.arrow_udf(without_lines, "string")("text", "_gone"))
-    number = F.coalesce(F.size("_gone"), F.lit(0))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns), number.alias("n_removed_lines"))
+    gone = _stored(repeated_lines(documents), "repeated-lines")
+    listed = gone.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("line", "h")).alias("gone"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    joined = rows.join(broadcast_within(listed, gone.count()), F.col("id") == F.col("of"), "left")
+    before = F.col("row").getField("text")
+    text = F.when(F.col("gone").isNull(), before).otherwise(F.arrow_udf(without_lines, "string")(before, "gone"))
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c != "n_removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed_lines"))
