@@ -27,7 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that nearly repeat an earlier line, and documents of which nothing is left."""
+    """Take out lines that nearly repeat an earlier line, and documents of which nothing is left.
+
+    A null or empty text stays as it is; rows that share an id count as one document.
+    """
     deduped = line_dedup.dedupe_lines(docs)
     left = deduped.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
@@ -37,19 +40,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without words, and rows without an id, all stay; so do rows that share the smallest id.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. A null text holds none."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_passages(docs, benchmark, column="_passages")
-    return found.where(F.size(F.col("_passages")["spans"]) == 0).select(docs.columns)
+    passages = max(docs.columns, key=len) + "_passages"  # no column of the documents has this name
+    found = decontamination.find_passages(docs, benchmark, column=passages)
+    return found.where(F.size(F.col(f"`{passages}`")["spans"]) == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The byte-level token ids of each document, and whether they decode to its text."""
+    """The byte-level token ids of each document, and whether they decode to its text. A null text counts as empty."""
     encoded = bpe.encode_decode(docs, tokenizer_file("byte_bpe_50k.json"), with_text=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("exact"))

@@ -70,7 +70,10 @@ def rare_pairs(lines: Lines, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     line = np.repeat(np.arange(len(kept)), count)
     first = lines.from_word[kept][line] + np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
     key = texts.mix(lines.words[first] * np.uint64(3) + texts.mix(lines.words[first + 1])) | np.uint64(1)
-    order = np.lexsort((key, -(lines.size[first] + lines.size[first + 1]), line))
+    # One number to sort by: the line, then the longest pairs, then as much of the hash as fits.
+    below = 64 - max(1, len(kept)).bit_length()
+    short = np.maximum(4095 - lines.size[first] - lines.size[first + 1], 0).astype(np.uint64)
+    order = np.argsort((line.astype(np.uint64) << np.uint64(below)) | (short << np.uint64(below - 12)) | (key >> np.uint64(76 - below)))
     line, key = line[order], key[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (key[1:] != key[:-1])
@@ -148,31 +151,38 @@ def line_words(column: pa.Array, wanted: pa.Array) -> pa.Array:
 
 
 def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
-    """Whether at most ``edits`` inserted, deleted or replaced words lead from ``a`` to ``b``."""
+    """Whether at most ``edits`` inserted, deleted or replaced words lead from ``a`` to ``b``.
 
-    def along(x: int, shift: int) -> int:
-        """How far equal words lead from ``a[x]`` and ``b[x + shift]`` on."""
-        n = min(len(a) - x, len(b) - x - shift)
-        differ = a[x : x + n] != b[x + shift : x + shift + n]
-        step = int(differ.argmax()) if n > 0 else 0
-        return x + (step if n > 0 and differ[step] else max(n, 0))
-
-    goal = len(b) - len(a)
-    if not goal and np.count_nonzero(a != b) <= edits:
+    A column of the edit table is kept as the bits of two long integers, which tell where it
+    rises and falls by one, so each word of ``b`` takes a few operations however long ``a`` is.
+    """
+    if len(a) == len(b) and np.count_nonzero(a != b) <= edits:
         return True
-    reached = {0: along(0, 0)}
-    for done in range(edits + 1):
-        if reached.get(goal, -1) >= len(a):
-            return True
-        if done < edits:
-            before, reached = reached, {}
-            left = edits - done - 1  # edits that may still lead to the goal
-            for shift in range(max(-done - 1, goal - left), min(done + 1, goal + left) + 1):
-                x = max(before.get(shift, -2) + 1, before.get(shift - 1, -1), before.get(shift + 1, -2) + 1)
-                x = min(x, len(a), len(b) - shift)
-                if x >= max(0, -shift):
-                    reached[shift] = along(x, shift)
-    return False
+    n = min(len(a), len(b))
+    differ = a[:n] != b[:n]
+    start = int(differ.argmax()) if differ.any() else n
+    differ = a[len(a) - n + start :][::-1] != b[len(b) - n + start :][::-1]
+    same = int(differ.argmax()) if differ.any() else n - start
+    a, b = a[start : len(a) - same].tolist(), b[start : len(b) - same].tolist()
+    if not a or not b:
+        return max(len(a), len(b)) <= edits
+    places: dict[int, int] = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    full, last, distance, left = (1 << len(a)) - 1, len(a) - 1, len(a), len(b)
+    rises, falls = full, 0
+    for word in b:
+        equal = places.get(word, 0)
+        steady = equal | falls
+        diagonal = (((equal & rises) + rises) ^ rises) | equal
+        up, down = falls | (full & ~(diagonal | rises)), rises & diagonal
+        distance += (up >> last & 1) - (down >> last & 1)
+        left -= 1
+        if distance - left > edits:
+            return False
+        up, down = up << 1 | 1, down << 1
+        rises, falls = full & (down | ~(steady | up)), full & up & steady
+    return distance <= edits
 
 
 def near_earlier(words: list[np.ndarray], heads: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -294,32 +304,47 @@ def variants(column: pa.Array, wanted: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def line_hashes(column: pa.Array) -> np.ndarray:
+    """The hash of each text of one line; 0 if it has no words."""
+    out = [np.zeros(0, np.int64)]
+    for data, at in texts.slices(column):
+        lines = Lines(data, at)
+        found = np.zeros(len(at) - 1, np.int64)
+        found[lines.text] = _named(lines.part(lines.from_word, lines.to_word), lines.to_word - lines.from_word).view(np.int64)
+        out.append(found)
+    return np.concatenate(out)
+
+
 def without_lines(column: pa.Array, gone: pa.Array) -> pa.Array:
-    """Each text without the lines listed in ``gone`` (number and hash)."""
-    out = column.to_pylist()
-    for row, listed in enumerate(gone.to_pylist()):
-        if listed and out[row]:
-            data, at = texts.flat(column.slice(row, 1))
-            lines = Lines(data, at)
-            hashed = _named(lines.part(lines.from_word, lines.to_word), lines.to_word - lines.from_word).view(np.int64)
-            found = {(int(k), int(h)) for k, h in zip(lines.number, hashed, strict=True)}
-            drop = {x["line"] for x in listed if (x["line"], x["h"]) in found}
-            out[row] = "\n".join(x for k, x in enumerate(out[row].split("\n")) if k not in drop)
+    """Each text without the lines listed in ``gone`` (number and hash); null where none are listed."""
+    out: list[str | None] = [None] * len(column)
+    listed = np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False) & column.is_valid().to_numpy(zero_copy_only=False))
+    for first in range(0, len(listed), 500):
+        rows = listed[first : first + 500].tolist()
+        lines = {row: column[row].as_py().split("\n") for row in rows}
+        asked = [(row, x["line"], x["h"]) for row in rows for x in gone[row].as_py() if x["line"] < len(lines[row])]
+        hashed = line_hashes(pa.array([lines[row][k] for row, k, _ in asked], pa.string())).tolist()
+        drop = {(row, k) for (row, k, h), own in zip(asked, hashed, strict=True) if h == own}
+        for row in rows:
+            out[row] = "\n".join(x for k, x in enumerate(lines[row]) if (row, k) not in drop)
     return pa.array(out, pa.string())
 
 
 def near_lines(lines: DataFrame, gone: DataFrame) -> DataFrame:
     """Those of the ``lines`` that are near an earlier one, without asking for lines already ``gone``.
 
-    Lines meet by each rare pair of words that they share. Where many do, they meet in
-    blocks, so that no task gets them all.
+    Lines meet by each rare pair of words that they share. Near copies share many pairs, and
+    mostly those of the earliest copy, so all pairs with one earliest line make one group, in which
+    each line stands once. Large groups meet in blocks, so that no task gets them whole.
     """
     place = F.struct("doc_id", "line")
     known = gone.select("h").distinct().withColumn("gone", F.lit(True))
-    members = lines.select("doc_id", "line", "h", F.explode("pairs").alias("key")).join(known, "h", "left").withColumn("open", F.col("gone").isNull()).drop("gone")
-    groups = members.groupBy("key").agg(F.min(place).alias("first"), F.max(F.when(F.col("open"), place)).alias("last"), F.count("*").alias("n")).where("first < last")
-    met = members.join(groups, "key").where(place <= F.col("last")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_LINES))
-    met = met.withColumn("own", F.pmod("h", "blocks")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = lines.select("doc_id", "line", "h", F.explode("pairs").alias("pair")).join(known, "h", "left").withColumn("open", F.col("gone").isNull()).drop("gone")
+    pairs = members.groupBy("pair").agg(F.min(place).alias("first"), F.max(F.when(F.col("open"), place)).alias("last")).where("first < last")
+    met = members.join(pairs, "pair").where(place <= F.col("last")).select(F.xxhash64("first").alias("key"), "doc_id", "line", "h", "open").distinct()
+    met = _stored(met, "line-groups")
+    blocks = met.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("blocks"))
+    met = met.join(blocks, "key").withColumn("own", F.pmod("h", "blocks")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.select("key", F.least("own", "block").alias("i"), F.greatest("own", "block").alias("j"), "doc_id", "line", "h", "open")
     full = met.join(lines.select("doc_id", "line", "h", "words"), ["doc_id", "line", "h"]).select("key", "i", "j", "doc_id", "line", "h", "open", "words")
     return full.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id", "line").mapInArrow(compare, "doc_id long, line int, h long")
