@@ -18,75 +18,71 @@ WINDOW = 10
 BLOCK_CHARS = 4_000_000
 
 _WORD = texts.byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
 
 SPANS = "array<struct<item_id: string, first_word: int, last_word: int, start: int, end: int>>"
 
 
-def normalised(data: np.ndarray, at: np.ndarray) -> tuple[str, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All texts as lower-cased words with a blank on both sides, and a line break before each text.
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each lower-cased word, its start and end, and each text's first word."""
+    starts, ends, first = texts.runs(_WORD[data], at)
+    return texts.hashes(data, starts, ends, texts.FOLDED), starts, ends, first
 
-    Returns the string (one character for each byte), the position of the blank after
-    each word, and the words' runs in ``data``.
+
+Window = tuple[int, ...]
+
+
+def item_windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> tuple[np.ndarray, dict[Window, list[str | None]]]:
+    """The hashes of all words of the items, and each window of ``size`` words (all words of a shorter item) with its items.
+
+    A window holds the words' numbers: their places among the hashes, from 1.
     """
-    word = _WORD[data]
-    starts, ends, first = texts.runs(word, at)
-    owner, length = texts.owners(first), ends - starts
-    total = np.cumsum(length)
-    after = total + np.arange(len(starts)) + 2 * (owner + 1)
-    out = np.full(int(length.sum()) + len(starts) + 2 * (len(at) - 1), 0x20, np.uint8)
-    places = np.repeat(after - total, length) + np.arange(int(length.sum()))
-    out[places] = _LOWER[data[word]]
-    breaks = np.concatenate([[0], total])[first[:-1]] + first[:-1] + 2 * np.arange(len(at) - 1)
-    out[breaks] = 0x0A
-    return out.tobytes().decode("latin-1"), after, (starts, ends, first)
-
-
-def item_windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> dict[str, tuple[int, list[str | None]]]:
-    """Each window of ``size`` words (all words of a shorter item): its words and items."""
-    found: dict[str, tuple[int, list[str | None]]] = {}
-    for item, text in items:
-        words = normalised(*texts.flat(pa.array([text], pa.string())))[0][1:].split(" ")[1:-1]
+    hashed, _, _, first = word_hashes(*texts.flat(pa.array([text for _, text in items], pa.string())))
+    known, number = np.unique(hashed, return_inverse=True)
+    found: dict[Window, list[str | None]] = {}
+    for (item, _), a, b in zip(items, first[:-1].tolist(), first[1:].tolist(), strict=True):
+        words = tuple((number[a:b] + 1).tolist())
         for k in range(max(1, len(words) - size + 1) if words else 0):
-            window = words[k : k + size]
-            owners = found.setdefault(f" {' '.join(window)} ", (len(window), []))[1]
+            owners = found.setdefault(words[k : k + size], [])
             if item not in owners:
                 owners.append(item)
-    return found
+    return known, found
 
 
-@lru_cache(maxsize=2)
-def _automaton(patterns: tuple[str, ...]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for k, pattern in enumerate(patterns):
-        automaton.add_word(pattern, k)
-    if patterns:
-        automaton.make_automaton()
+@lru_cache(maxsize=1)
+def _automaton(windows: tuple[Window, ...]) -> ahocorasick.Automaton:
+    """One automaton over word numbers, so that a window takes a node for each word at most."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for k, window in enumerate(windows):
+        automaton.add_word(window, k)
+    automaton.make_automaton()
     return automaton
 
 
 def _scanner(documents: DataFrame, items: list[tuple[str | None, str]], size: int):
-    windows = item_windows(items, size)
-    shared = documents.sparkSession.sparkContext.broadcast((tuple(windows), list(windows.values())))
+    known, windows = item_windows(items, size)
+    shared = documents.sparkSession.sparkContext.broadcast((known, tuple(windows), list(windows.values())))
 
     def scan(column: pa.Array) -> pa.Array:
-        patterns, owners = shared.value
-        automaton = _automaton(patterns)
+        known, windows, owners = shared.value
         counts, spans = [], []
         for data, at in texts.slices(column):
-            text, after, (starts, ends, first) = normalised(data, at)
+            hashed, starts, ends, first = word_hashes(data, at)
             counts.append(np.diff(first))
-            found = np.array(list(automaton.iter(text)) if patterns else [], np.int64).reshape(-1, 2)
+            # The texts' word numbers one after the other, with 0 before each text and for words in no item.
+            numbers = np.zeros(len(hashed) + len(at) - 1, np.int64)
+            found = np.zeros((0, 2), np.int64)
+            if windows:
+                place = np.minimum(np.searchsorted(known, hashed), len(known) - 1)
+                numbers[np.arange(len(hashed)) + texts.owners(first) + 1] = np.where(known[place] == hashed, place + 1, 0)
+                found = np.array(list(_automaton(windows).iter(tuple(numbers.tolist()))), np.int64).reshape(-1, 2)
             points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if len(found) else None
             by_text = defaultdict(list)
-            last_words = np.searchsorted(after, found[:, 0])
-            texts_hit = np.searchsorted(first, last_words, "right") - 1
+            texts_hit = np.searchsorted(first[:-1] + np.arange(len(at) - 1), found[:, 0], "right") - 1
+            last_words = found[:, 0] - texts_hit - 1
             for last, k, window in zip(last_words.tolist(), texts_hit.tolist(), found[:, 1].tolist(), strict=True):
-                length, names = owners[window]
-                begin = last - length + 1
+                begin = last - len(windows[window]) + 1
                 where = (begin - first[k], last - first[k], points[starts[begin]] - points[at[k]], points[ends[last]] - points[at[k]])
-                by_text[k] += [dict(zip(("item_id", "first_word", "last_word", "start", "end"), (name, *where), strict=True)) for name in names]
+                by_text[k] += [dict(zip(("item_id", "first_word", "last_word", "start", "end"), (name, *where), strict=True)) for name in owners[window]]
             spans += [by_text.get(k, []) for k in range(len(at) - 1)]
         kind = pa.list_(pa.struct([("item_id", pa.string()), *((n, pa.int32()) for n in ("first_word", "last_word", "start", "end"))]))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(counts) if counts else [], pa.int64()), pa.array(spans, kind)], names=["n_words", "spans"])
