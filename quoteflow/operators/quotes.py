@@ -70,6 +70,31 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
     )
 
 
+def mixed_adjustments(quotes: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Neighbouring quotes whose adjusted closes come from downloads that don't fit together.
+
+    Adjusting takes later dividends off earlier prices, so within one download the adjusted
+    share of the close never falls from one date to the next. Where it falls by more than
+    ``tolerance``, the return between the two dates is false by ``distortion_pct``. Quotes
+    without a close and an adjusted close above 0 are passed over.
+    """
+    close, adjusted = missing_as_null(F.col("close")), missing_as_null(F.col("adj_close"))
+    current = quotes.groupBy("symbol", "trade_date").agg(
+        F.max_by(F.when((close > 0) & (adjusted > 0), adjusted / close), "fetched_at").alias("factor"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    earlier = F.lag(F.struct("trade_date", "fetched_at", "factor")).over(Window.partitionBy("symbol").orderBy("trade_date"))
+    pairs = current.where("factor IS NOT NULL").withColumn("earlier", earlier)
+    return pairs.where(F.col("factor") < (1 - tolerance) * F.col("earlier.factor")).select(
+        "symbol",
+        "trade_date",
+        F.col("earlier.trade_date").alias("previous_date"),
+        "fetched_at",
+        F.col("earlier.fetched_at").alias("previous_fetched_at"),
+        ((F.col("factor") / F.col("earlier.factor") - 1) * 100).alias("distortion_pct"),
+    )
+
+
 def quote_quality(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol: row, date, repeat and revision counts, missing and non-positive
     current prices, date range, and whether the symbol is a known instrument.

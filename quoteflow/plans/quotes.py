@@ -126,6 +126,24 @@ def market_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.market_sensitivity(_sound_prices(spark, tables_dir, tables.read_instruments(spark, tables_dir)), report)
 
 
+def exchange_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily share index of every exchange, built from its own companies' returns."""
+    instruments = tables.read_instruments(spark, tables_dir)
+    indices = M.exchange_indices(_sound_prices(spark, tables_dir, instruments), instruments)
+    return indices.select("exchange", "trade_date", "n_members", "return_pct", "n_up", "n_down", "index_level")
+
+
+def six_month_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exchange's instruments ranked by their last six months, at the end of each month."""
+    instruments = tables.read_instruments(spark, tables_dir)
+    return M.period_ranking(_sound_prices(spark, tables_dir, instruments), instruments, months=6)
+
+
+def mixed_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring quotes between which the return is false, as their adjustments don't fit together."""
+    return Q.mixed_adjustments(tables.read_daily_quotes(spark, tables_dir))
+
+
 def download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date ranges to download again for each instrument."""
     return M.download_plan(Q.current_quotes(tables.read_daily_quotes(spark, tables_dir)), tables.read_instruments(spark, tables_dir))

@@ -15,6 +15,7 @@ from quoteflow.session import new_work_dir
 from quoteflow.sources import tables
 from quoteflow.streaming import quotes as SQ
 from quoteflow.streaming import requests as SR
+from quoteflow.streaming import returns as SRT
 from quoteflow.streaming import ticks as ST
 from quoteflow.streaming.runner import run_until_caught_up
 
@@ -62,6 +63,14 @@ def stream_quote_upsert(spark: SparkSession, tables_dir: str, state_dir: str | N
     return SQ.read_current_quotes(spark, out)
 
 
+def stream_daily_returns(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every symbol's daily returns, kept current from arriving bar downloads."""
+    out, ck = _dirs(spark, "stream-returns", state_dir)
+    downloads = tables.read_stream(spark, tables.table_path(tables_dir, "daily_quotes"), "daily_quotes")
+    run_until_caught_up(SRT.start_returns(downloads, out, ck))
+    return SRT.read_returns(spark, out)
+
+
 def _answer_stream(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None, messages: bool = False) -> str:
     out, ck = _dirs(spark, name, state_dir)
     rp = returns_panel(spark, tables_dir)

@@ -22,27 +22,35 @@ KEYS = ["symbol", "trade_date"]
 PRICES = ["open", "high", "low", "close", "adj_close"]
 
 
-def _folders(spark: SparkSession, path: str) -> list[str]:
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     statuses = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
     return [s.getPath().getName() for s in statuses if s.isDirectory()]
 
 
-def _merges(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+def finished_merges(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """The finished merges, oldest first."""
-    found = [name for name in _folders(spark, store) if name.startswith("merge=")] if path_exists(spark, store) else []
+    found = [name for name in folders(spark, store) if name.startswith("merge=")] if path_exists(spark, store) else []
     return sorted((int(name[len("merge=") :].split("-")[0]), name) for name in found if path_exists(spark, f"{store}/{name}/_SUCCESS"))
 
 
 def _quarters(spark: SparkSession, store: str) -> dict[str, str]:
     """The folder that holds each stored quarter, by the quarter's first day."""
     held = {}
-    for _, merge in _merges(spark, store):
-        held |= {name[len("quarter=") :]: f"{store}/{merge}/{name}" for name in _folders(spark, f"{store}/{merge}") if name.startswith("quarter=")}
+    for _, merge in finished_merges(spark, store):
+        held |= {name[len("quarter=") :]: f"{store}/{merge}/{name}" for name in folders(spark, f"{store}/{merge}") if name.startswith("quarter=")}
     return held
 
 
-def _quarter(date: Column) -> Column:
+def new_merge(spark: SparkSession, store: str) -> str:
+    """The folder for the next merge into ``store``."""
+    number = max([0, *(n for n, _ in finished_merges(spark, store))]) + 1
+    return f"{store}/merge={number}-{uuid.uuid4().hex[:12]}"
+
+
+def quarter_of(date: Column) -> Column:
+    """The first day of the date's quarter, as text."""
     return F.trunc(date, "quarter").cast("string")
 
 
@@ -71,7 +79,7 @@ def read_quotes(spark: SparkSession, store: str, start: str | None = None, end:
 
 def merge_downloads(spark: SparkSession, downloads: DataFrame, store: str) -> list[str]:
     """Merge landed bars into the store; return the quarters that were written."""
-    touched = [r[0] for r in downloads.select(_quarter(F.col("trade_date"))).distinct().orderBy(F.lit(1)).collect()]
+    touched = [r[0] for r in downloads.select(quarter_of(F.col("trade_date"))).distinct().orderBy(F.lit(1)).collect()]
     if not touched:
         return []
     held = _quarters(spark, store)
@@ -79,7 +87,6 @@ def merge_downloads(spark: SparkSession, downloads: DataFrame, store: str) -> li
     rows = downloads.select(schemas.DAILY_QUOTES.fieldNames())
     if stored:
         rows = rows.unionByName(spark.read.schema(schemas.DAILY_QUOTES).parquet(*stored))
-    number = max([0, *(n for n, _ in _merges(spark, store))]) + 1
-    merged = latest_downloads(rows).withColumn("quarter", _quarter(F.col("trade_date")))
-    merged.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(f"{store}/merge={number}-{uuid.uuid4().hex[:12]}")
+    merged = latest_downloads(rows).withColumn("quarter", quarter_of(F.col("trade_date")))
+    merged.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(new_merge(spark, store))
     return touched
