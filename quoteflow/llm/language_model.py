@@ -1,4 +1,4 @@
-"""Language-model scores: prediction by partial matching over the bytes of words."""
+"""Language-model scores: prediction by partial matching, from the word before down to single bytes."""
 
 from __future__ import annotations
 
@@ -22,10 +22,16 @@ PREFIX = 24
 ORDER = 2
 #: The most frequent words, which every task holds; rarer ones are looked up by a join.
 SHARED_WORDS = 1 << 20
+#: The most frequent pairs of neighbouring words, held in the same way.
+SHARED_PAIRS = 1 << 20
 #: Bytes of distinct words that are scored together.
 BLOCK_BYTES = 1 << 20
 #: Weight of an escape for each kind of symbol seen after a word's first letters.
 _ESCAPE = 0.25
+#: Weight of an escape from the word before, seen n times: the first times n to the second.
+_NEW_WORD, _NEW_WORD_GROWTH = 3.0, 0.8
+#: Neighbouring words that a counting task holds before it passes their counts on.
+_HELD_PAIRS = 4_000_000
 #: Distinct words that a counting task holds before it passes them on.
 _HELD_WORDS = 1_500_000
 
@@ -340,28 +346,123 @@ def score_words(words: DataFrame) -> DataFrame:
     return spark.read.schema("h long, n long, m long, score double").parquet(kept)
 
 
+def _neighbours(hashed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's hash with that of the token before it; a text follows the end of another."""
+    end = _hash(TEXT_END)
+    tokens = np.full(len(hashed) + len(first) - 1, end, np.uint64)
+    tokens[np.arange(len(hashed)) + texts.owners(first)] = hashed
+    return np.append(end, tokens)[: len(tokens)], tokens
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(17) | before >> np.uint64(47)) ^ word
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each other word in a task's texts."""
+
+    def flush() -> pa.RecordBatch:
+        before, word = (np.concatenate(x) for x in zip(*held))
+        _, sample, rank = texts.distinct(_pair(before, word))
+        columns = before[sample].view(np.int64), word[sample].view(np.int64), np.bincount(rank, minlength=len(sample))
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["before", "word", "n"])
+
+    held, size = [], 0
+    for batch in batches:
+        for data, at in texts.slices(batch["text"]):
+            _, _, first, hashed = _words(data, at)
+            held.append(_neighbours(hashed, first))
+            size += len(held[-1][0])
+            if size > _HELD_PAIRS:
+                yield flush()
+                held, size = [], 0
+    if size:
+        yield flush()
+
+
+def _escape_weight(n: Column) -> Column:
+    return _NEW_WORD * F.pow(F.greatest(n, F.lit(1)), F.lit(_NEW_WORD_GROWTH))
+
+
+def _pair_gains(common: Broadcast):
+    """A column function: what a learnt pair adds to the score of its second word, if both words are ``common``."""
+
+    def run(before: pa.Array, word: pa.Array, n: pa.Array) -> pa.Array:
+        known, _, _, alone, weight = common.value
+        (v, has_v), (w, has_w) = (_find(known, x.to_numpy().view(np.uint64)) for x in (before, word))
+        both = has_v & has_w
+        gain = np.zeros(len(both))
+        gain[both] = np.log10(1 + n.to_numpy()[both] / weight[v[both]] * 10.0 ** -alone[w[both]])
+        return pa.array(gain.astype(np.float32), mask=~both)
+
+    return F.arrow_udf(run, "float")
+
+
+PAIRS = "h long, m long, score float, before long, word long"
+
+
+def score_pairs(learnt: DataFrame, words: DataFrame, common: Broadcast) -> DataFrame:
+    """``h, m, score`` of every pair of neighbouring words in the ``learnt`` texts: its hash, count and gain.
+
+    After a word seen T times, a word that followed it n times has the probability
+    (n + E * p) / (T + E), where p is its own and E the weight of an escape. Each word's score holds
+    the part E * p / (T + E); a pair's gain is the logarithm of the rest, 1 + n / (E * p).
+    """
+    spark = words.sparkSession
+    before, word = F.col("before"), F.col("word")
+    counted = learnt.select("text").mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("m"))
+    pair = F.shiftleft(before, 17).bitwiseOR(F.shiftrightunsigned(before, 47)).bitwiseXOR(word)
+    gains = counted.select(pair.alias("h"), "m", _pair_gains(common)("before", "word", "m").alias("score"), "before", "word")
+    rare = F.col("score").isNull()
+    kept, others = new_work_dir(spark, "word-pairs"), new_work_dir(spark, "rare-word-pairs")
+    gains.select("h", "m", "score", F.when(rare, before).alias("before"), F.when(rare, word).alias("word")).write.parquet(kept)
+    stored = spark.read.schema(PAIRS).parquet(kept)
+    looked_up = (
+        stored.where(rare).drop("score")
+        .join(words.select(F.col("h").alias("word"), F.col("score").alias("alone")), "word")
+        .join(words.select(F.col("h").alias("before"), _escape_weight(F.col("n")).alias("weight")), "before")
+    )
+    gain = F.log10(1 + F.col("m") / F.col("weight") * F.pow(F.lit(10.0), -F.col("alone")))
+    looked_up.select("h", "m", gain.cast("float").alias("score")).write.parquet(others)
+    return stored.where(~rare).select("h", "m", "score").unionByName(spark.read.schema("h long, m long, score float").parquet(others))
+
+
 SCORES = "n_tokens long, score double, n_known long, logs double, rare array<long>"
 
 
-def _scorer(common: pa.Table):
-    """A column function: what the ``common`` words add to each text's scores, and its other words."""
+def _shared_words(common: pa.Table) -> Broadcast:
+    """The hashes of ``common`` words in order, with their counts, scores in a text, scores alone and escape weights."""
     order = np.argsort(common["h"].to_numpy().view(np.uint64))
-    hashes, counts, scores = (common[c].to_numpy()[order] for c in ("h", "n", "score"))
-    shared = SparkSession.active().sparkContext.broadcast((hashes.view(np.uint64), counts, scores))
+    hashes, n, alone = (common[c].to_numpy()[order] for c in ("h", "n", "score"))
+    weight = _NEW_WORD * np.maximum(n, 1.0) ** _NEW_WORD_GROWTH
+    return SparkSession.active().sparkContext.broadcast((hashes.view(np.uint64), n, alone + np.log10(weight / (n + weight)), alone, weight))
+
+
+def _scorer(words: Broadcast, pairs: pa.Table):
+    """A column function: what common words and ``pairs`` add to each text's scores, and the hashes of the others."""
+    order = np.argsort(pairs["h"].to_numpy().view(np.uint64))
+    gains = SparkSession.active().sparkContext.broadcast((pairs["h"].to_numpy()[order].view(np.uint64), pairs["score"].to_numpy()[order]))
+
+    def looked_up(table: np.ndarray, values: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        place, known = _find(table, wanted)
+        return known, [np.where(known, x[place], 0) if len(x) else np.zeros(len(wanted), x.dtype) for x in values]
 
     def run(column: pa.Array) -> pa.Array:
-        known, n, score = shared.value
         out = {name.split()[0]: [] for name in SCORES.split(", ")}
         for data, at in texts.slices(column):
             _, _, first, hashed = _words(data, at)
-            place, common = _find(known, hashed)
-            count = np.where(common, n[place], 0) if len(n) else np.zeros(len(hashed), np.int64)
+            common, (count, score) = looked_up(words.value[0], words.value[1:3], hashed)
+            pair = _pair(*_neighbours(hashed, first))
+            first_pair = first + np.arange(len(first))
+            shared, (gain,) = looked_up(gains.value[0], gains.value[1:], pair)
             out["n_tokens"].append(np.diff(first) + 1)
-            out["score"].append(texts.sums(np.where(common, score[place], 0.0) if len(n) else np.zeros(len(hashed)), first))
+            out["score"].append(texts.sums(score, first) + texts.sums(gain.astype(np.float64), first_pair))
             out["n_known"].append(texts.sums(count > 0, first))
             out["logs"].append(texts.sums(np.log10(count + 1.0), first))
-            offsets = np.concatenate([[0], np.cumsum(texts.sums(~common, first))]).astype(np.int32)
-            out["rare"].append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashed[~common].view(np.int64))))
+            rare = np.concatenate([hashed[~common], pair[~shared]])
+            owner = np.concatenate([texts.owners(first)[~common], texts.owners(first_pair)[~shared]])
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(first) - 1))]).astype(np.int32)
+            out["rare"].append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare[np.argsort(owner, kind="stable")].view(np.int64))))
         rare = pa.concat_arrays(out.pop("rare")) if len(column) else pa.array([], pa.list_(pa.int64()))
         plain = texts.struct(out, {"n_tokens": pa.int64(), "n_known": pa.int64(), "score": pa.float64(), "logs": pa.float64()})
         return pa.StructArray.from_arrays([*plain.flatten(), rare], names=[*out, "rare"])
@@ -373,9 +474,10 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     """Score every document's whole text, learning from all that are not held out.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end.
-    ``score`` is the log10 probability of the text under a byte-context trie of all words
-    learnt: a symbol's context is what its word starts with; escapes lead to the last two
-    bytes, then to fewer, and symbols already ruled out are excluded. ``base_score`` is
+    ``score`` is the log10 probability of the text. A word's first context is the word before
+    it; an escape leads to a byte-context trie of all words learnt. There a symbol's context is
+    what its word starts with; escapes lead to the last two bytes, then to fewer, and symbols
+    already ruled out are excluded. ``base_score`` is
     that of single tokens with add-one smoothing. A null text is empty: it has the end
     alone. One row comes out per input row; a row without an id is learnt from.
     """
@@ -384,19 +486,24 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     kept = new_work_dir(spark, "words")
     counted.groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("m").alias("m")).write.parquet(kept)
     words = score_words(spark.read.schema(COUNTED).parquet(kept))
+    common = _shared_words(_most_frequent(words, SHARED_WORDS).toArrow())
+    pairs = score_pairs(documents.where(~held_out(F.col("doc_id"))), words, common)
+    weight = _escape_weight(F.col("n"))
+    words = words.withColumn("score", F.col("score") + F.log10(weight / (F.col("n") + weight)))
     is_end = F.col("h") == int(_hash(TEXT_END).view(np.int64))
     total, distinct, ends, end_score = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
         F.coalesce(F.max(F.when(is_end, F.col("n"))), F.lit(0)), F.coalesce(F.max(F.when(is_end, F.col("score"))), F.lit(0.0)),
     ).first()
 
-    # Each document's row goes on with its first rare word; the others add their counts alone.
-    scored = documents.select("doc_id", _scorer(_most_frequent(words, SHARED_WORDS).toArrow())("text").alias("x"))
+    # Each document's row goes on with its first rare word or pair; the others add their figures alone.
+    scored = documents.select("doc_id", _scorer(common, _most_frequent(pairs, SHARED_PAIRS).toArrow())("text").alias("x"))
     rows = scored.select("doc_id", "x.*").withColumn("row", F.monotonically_increasing_id())
     tokens = rows.select("row", "doc_id", "n_tokens", "score", "n_known", "logs", F.posexplode_outer("rare").alias("at", "h"))
     first = F.coalesce(F.col("at") == 0, F.lit(True))
     tokens = tokens.select("row", "h", *(F.when(first, F.col(c)).alias(c) for c in ("doc_id", "n_tokens", "score", "n_known", "logs")))
-    looked_up = tokens.join(words.select("h", "n", F.col("score").alias("word_score")), "h", "left")
+    terms = words.select("h", "n", "score").unionByName(pairs.select("h", F.lit(None).cast("long").alias("n"), "score"))
+    looked_up = tokens.join(terms.withColumnRenamed("score", "word_score"), "h", "left")
     found = looked_up.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         (F.max("score") + F.sum(F.coalesce("word_score", F.lit(0.0)))).alias("score"),
