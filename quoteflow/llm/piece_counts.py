@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections import deque
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from quoteflow.llm.chunks import read_tokenizer
 
 #: The symbol after each word's last byte, and the number of symbols.
 WORD_END, SYMBOLS = 256, 257
+#: When no more words than these are left to read, they are read one by one.
+_FEW_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -72,15 +76,39 @@ class Automaton:
         at = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return np.where(self.edges[at] == wanted, self.targets[at], -1)
 
+    @cached_property
+    def _lookups(self) -> tuple[dict[int, int], list[int], list[int]]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist())), self.link.tolist(), self.popped.tolist()
+
+    def _finish(self, rest: bytes, node: int, total: int) -> int:
+        """The pieces of one word whose first bytes led to ``node`` with ``total`` pieces popped."""
+        edges, link, popped = self._lookups
+        for symbol in chain(rest, (WORD_END,)):
+            while (to := edges.get(node * SYMBOLS + symbol)) is None:
+                total += popped[node]
+                node = link[node]
+                if node < 0:
+                    return 1
+            node = to
+        while node > 0:
+            total += popped[node]
+            node = link[node]
+        return total if node == 0 else 1
+
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The pieces of each word; a word that pieces cannot cover counts as one.
 
-        All words advance together, one symbol at a time.
+        All words advance together, one symbol at a time, until only the longest are left.
         """
         total, node = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         live, length = np.arange(len(starts)), ends - starts
         for step in range(int(length.max(initial=-1)) + 1):
             live = live[length[live] >= step]
+            if len(live) <= _FEW_WORDS:
+                for word in live:
+                    total[word] = self._finish(data[starts[word] + step : ends[word]].tobytes(), int(node[word]), int(total[word]))
+                node[live] = 0
+                break
             at = starts[live] + step
             last = length[live] == step
             symbol = np.where(last, np.int64(WORD_END), data[np.minimum(at, len(data) - 1)])
