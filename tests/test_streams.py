@@ -17,6 +17,7 @@ from quoteflow.plans.common import returns_panel
 from quoteflow.sources import tables
 from quoteflow.streaming import quotes as SQ
 from quoteflow.streaming import requests as SR
+from quoteflow.streaming import returns as SRT
 from quoteflow.streaming import ticks as ST
 from quoteflow.streaming.runner import run_until_caught_up
 from tests.oracle import assert_same_rows
@@ -90,6 +91,13 @@ def test_trade_log_equals_batch(spark, sf_mid, tmp_path):
     assert_same_rows(ST.read_trades(spark, out).select(*expected.columns), _rows(expected), ["tick_id"])
 
 
+def test_returns_table_resumes(spark, odd, tmp_path):
+    """A micro-batch that runs again after a stop leaves the table as it was."""
+    source = tables.table_path(odd, "daily_quotes")
+    out = _run_in_two_halves(spark, tmp_path, source, "daily_quotes", SRT.start_returns)
+    assert_same_rows(SRT.read_returns(spark, out), _rows(quotes.daily_returns(spark, odd)), ["symbol", "trade_date"])
+
+
 def test_first_file_decides_a_trade(spark, tmp_path):
     """A later file with an earlier delivery of a trade changes nothing, though both wait when the stream starts."""
     at = dt.datetime(2024, 7, 1, 9)
