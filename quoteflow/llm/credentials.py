@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import texts
+from quoteflow.session import materialize
 
 #: Kinds of the known patterns in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex")
@@ -275,13 +276,13 @@ def learn_formats(documents: DataFrame, values: int = TRAINING_VALUES) -> dict[s
     The known patterns label them. Copies count once, and the sample does not depend on
     the order of rows. A kind with fewer than 20 credentials gets no format.
     """
-    found = documents.select(F.explode(_scanner(None)("text")).alias("s")).select("s.kind", "s.value").distinct()
-    ranked = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    chosen = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= values)
-    by_kind = defaultdict(list)
-    for row in chosen.select("kind", "value").orderBy("kind", "value").collect():
-        by_kind[row["kind"]].append(row["value"].encode())
-    return {kind: infer(x) for kind, x in by_kind.items() if len(x) >= 20}
+    found = materialize(documents.select(F.explode(_scanner(None)("text")).alias("s")).select("s.kind", "s.value").distinct())
+    formats = {}
+    for kind in KINDS:
+        chosen = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(values).collect()
+        if len(chosen) >= 20:
+            formats[kind] = infer(sorted(row["value"].encode() for row in chosen))
+    return formats
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
