@@ -39,6 +39,16 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     return _unpack_first(ticks.repartition("tick_id").groupBy("tick_id").agg(_earliest_delivery()))
 
 
+def first_landed(ticks: DataFrame) -> DataFrame:
+    """One row per ``tick_id``, chosen as ``dedupe_ticks`` does from the first file that holds it.
+
+    ``landed`` orders the files. Without this column, all rows count as one file.
+    """
+    order = [c for c in ("landed",) if c in ticks.columns]
+    first = F.min(F.struct(*order, "received_at", *TRADE_VALUES)).alias("_first")
+    return _unpack_first(ticks.repartition("tick_id").groupBy("tick_id").agg(first))
+
+
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Each trade with a price once, with what tells it from others."""
     return ticks.where(F.col("price").isNotNull()).select(TRADE_IDENTITY).dropDuplicates()
@@ -137,20 +147,3 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def close_returns(closes: DataFrame) -> DataFrame:
     """Daily percent returns of each symbol's closes, against its previous close."""
     return with_returns(closes, value="close").select("symbol", "trade_date", "close", "return_pct")
-
-
-def first_seen_trades(ticks: DataFrame) -> DataFrame:
-    """On a stream: each ``tick_id`` once, in the micro-batch that first sees it.
-
-    The state holds, per ``tick_id``, the earliest delivery and the times of the first
-    and the last micro-batch that saw it. They are equal only the first time, whichever
-    way the clock moves between micro-batches. Run it in update mode.
-    """
-    seen = F.current_timestamp()
-    return (
-        ticks.withColumn("_seen_at", seen)
-        .groupBy("tick_id")
-        .agg(_earliest_delivery(), F.min("_seen_at").alias("_from"), F.max("_seen_at").alias("_to"))
-        .where(F.col("_from") == F.col("_to"))
-        .transform(_unpack_first)
-    )

@@ -8,6 +8,7 @@ and it takes up only what has landed since; without one, each run starts afresh.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators import reports as R
 from quoteflow.plans.common import returns_panel
@@ -25,9 +26,9 @@ def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, s
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_dir: str | None, files: int | None = None) -> str:
+def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_dir: str | None) -> str:
     out, checkpoint = _dirs(spark, name, state_dir)
-    feed = tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks", max_files_per_trigger=files)
+    feed = tables.read_stream(spark, tables.table_path(tables_dir, "ticks"), "ticks")
     run_until_caught_up(start(feed, out, checkpoint))
     return out
 
@@ -35,9 +36,13 @@ def _follow_ticks(spark: SparkSession, tables_dir: str, name: str, start, state_
 def stream_dedupe_ticks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each trade of the live feed passed on once, with its earliest delivery in the first file that holds it.
 
-    Files are taken one by one, so that a later one can't change what an earlier one brought.
+    All waiting files are taken together. Their order decides, so a later one can't change what an earlier one brought.
     """
-    return ST.read_trades(spark, _follow_ticks(spark, tables_dir, "stream-trades", ST.start_trade_log, state_dir, files=1))
+
+    def start(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+        return ST.start_trade_log(tables.with_file_order(feed), out, checkpoint)
+
+    return ST.read_trades(spark, _follow_ticks(spark, tables_dir, "stream-trades", start, state_dir))
 
 
 def stream_tick_closes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Each stream writes every micro-batch into its own ``batch_id=<n>`` folder, so a
 micro-batch rewrites its folder, and merging all folders on read gives exact figures:
 late trades still revise their day. No watermark drops them.
 
-- The trade log passes each ``tick_id`` on once. Its state has one entry per id.
+- The trade log passes each ``tick_id`` on once. It keeps no state: each micro-batch looks
+  its ids up in the log written before it.
 - Closes and latest prices keep no state: a repeated trade does not change them.
 - Bars take each trade once. Their state has one key per trade with a price. The trades
   are kept beside the partial bars, since only they tell how many ids a day has.
@@ -13,6 +14,7 @@ late trades still revise their day. No watermark drops them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,12 +77,19 @@ BAR_TRADES = T.StructType([f for f in TRADE_SCHEMA if f.name in TK.TRADE_IDENTIT
 
 
 def start_trade_log(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Keep the trade log under ``out_dir/trades``: each ``tick_id`` once."""
+    """Keep the trade log under ``out_dir/trades``: each ``tick_id`` once, from the first file that holds it.
 
-    def handle(new_trades: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(new_trades.select(*TK.TRADE_COLUMNS), f"{out_dir}/trades", batch_id)
+    A micro-batch may hold many files if ``ticks`` has their order (``tables.with_file_order``).
+    """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        trades = TK.first_landed(rows)
+        if batch_id:
+            log = sinks.read_batches(rows.sparkSession, f"{out_dir}/trades", TRADE_SCHEMA)
+            trades = trades.join(log.where(F.col(sinks.BATCH_COLUMN) < batch_id).select("tick_id"), "tick_id", "left_anti")
+        sinks.write_batch(trades.select(*TK.TRADE_COLUMNS), f"{out_dir}/trades", batch_id)
 
-    return start_foreach_batch(TK.first_seen_trades(ticks), handle, checkpoint_dir, output_mode="update", **trigger)
+    return start_foreach_batch(ticks, handle, checkpoint_dir, **trigger)
 
 
 def start_closes(ticks: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:

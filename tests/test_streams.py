@@ -109,6 +109,17 @@ def test_first_file_decides_a_trade(spark, tmp_path):
     assert [r.price for r in streams.stream_dedupe_ticks(spark, str(tmp_path)).collect()] == [1.0]
 
 
+def test_waiting_files_are_taken_together(spark, sf_small, tmp_path):
+    """The trade log needs one micro-batch for each run, not for each file, and passes no trade on twice."""
+    whole, state = tables.read_ticks(spark, sf_small), tmp_path / "state"
+    for part in (F.col("tick_id") % 2 == 0, F.col("tick_id") % 3 > 0):  # ids that fit both land twice
+        whole.where(part).repartition(3).write.mode("append").parquet(str(tmp_path / "ticks.parquet"))
+        log = streams.stream_dedupe_ticks(spark, str(tmp_path), str(state))
+    assert len(list((state / "out" / "trades").glob("batch_id=*"))) == 2
+    ids = whole.where("tick_id % 2 = 0 or tick_id % 3 > 0").select("tick_id").distinct()
+    assert log.count() == ids.count() == log.join(ids, "tick_id").count()
+
+
 def test_message_stream_resumes(spark, odd, tmp_path):
     """Messages equal those of the batch job when requests land between two runs, copies among them."""
     for name in ("instruments", "daily_quotes"):
