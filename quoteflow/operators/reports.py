@@ -152,14 +152,14 @@ def charts(figures: DataFrame, panel: ReportPanel) -> DataFrame:
     the rest is a plain slice of the instrument's full chart.
     """
     rows = figures.select("request_id", "c_start", "n_rows", F.explode(F.col("cells.symbol")).alias("symbol"))
-    return rows.join(panel.charts, "symbol").select("request_id", "symbol", "title", _request_points().alias("points"))
+    return rows.join(panel.charts, "symbol").select("request_id", "symbol", "title", _request_points(F.col("points")).alias("points"))
 
 
-def _request_points() -> Column:
+def _request_points(points: Column) -> Column:
     """The points of a request's chart, from those of the instrument's full chart."""
-    first = F.element_at("points", F.col("c_start") + 1)
+    first = F.element_at(points, F.col("c_start") + 1)
     head = F.array(F.struct(first["trade_date"].alias("trade_date"), F.lit(None).cast("double").alias("return_pct")))
-    return F.concat(head, F.slice("points", F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int")))
+    return F.concat(head, F.slice(points, F.col("c_start") + 2, (F.col("n_rows") - 1).cast("int")))
 
 
 def slices(figures: DataFrame, panel: ReportPanel) -> DataFrame:
@@ -220,17 +220,20 @@ def attachments() -> Column:
 def mail_messages(rendered: DataFrame, charts: DataFrame) -> DataFrame:
     """Each rendered request's complete mail: addressee, subject, body and the charts' points as attachments.
 
-    ``charts`` has each instrument's full chart (``symbol, title, position, points``). An
+    ``charts`` has each instrument's full chart (``symbol, title, points``). An
     instrument without a chart is left out, and a request without any still gets its mail.
-    Requests keep the partitioning of their de-duplication, so attachments are gathered in place.
+    All full charts together are no larger than one mail about the whole history, so every
+    task gets them as one row and cuts each request's attachments on the request's own row.
     """
-    mail = ["request_id", "recipient", "subject", "body"]
-    rows = rendered.select(*mail, "c_start", "n_rows", F.explode_outer(F.col("cells.symbol")).alias("symbol"))
-    chart = F.struct("position", "symbol", F.concat("title", F.lit(".json")).alias("name"), _request_points().alias("points"))
-    found = rows.join(charts, "symbol", "left").withColumn("chart", F.when(F.col("points").isNotNull(), chart))
-    whole = found.groupBy("request_id").agg(*[F.first(c).alias(c) for c in mail[1:]], F.array_sort(F.collect_list("chart")).alias("charts"))
-    files = F.transform("charts", lambda c: F.struct(c["name"].alias("name"), c["points"].alias("points")))
-    return whole.select(*mail, files.alias("attachments"))
+    entries = F.collect_list(F.struct("symbol", F.struct("title", "points")))
+    full = charts.agg(F.map_from_entries(entries).alias("charts"))
+
+    def attach(cell: Column) -> Column:
+        chart = F.element_at("charts", cell["symbol"])
+        return F.when(chart.isNotNull(), F.struct(F.concat(chart["title"], F.lit(".json")).alias("name"), _request_points(chart["points"]).alias("points")))
+
+    attachments = F.filter(F.transform("cells", attach), lambda a: a.isNotNull())
+    return rendered.crossJoin(F.broadcast(full)).select("request_id", "recipient", "subject", "body", attachments.alias("attachments"))
 
 
 def corrections(figures: DataFrame, earlier: DataFrame, template: ReportTemplate = DEFAULT_TEMPLATE) -> DataFrame:

@@ -40,6 +40,8 @@ def test_requests_are_not_shuffled_again_for_their_attachments(spark, sf_small):
     run = reports.answer_requests(spark, sf_small)
     plan = R.mail_messages(R.render(run.figures), run.panel.charts)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(request_id") == 1
+    gathering = [line for line in plan.splitlines() if "Aggregate(keys=[request_id" in line and "collect_list" in line]
+    assert not gathering  # such rows hold whole charts, and sorting them spills more than the mails take
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
