@@ -1,6 +1,6 @@
 -- Daily bars after the whole trade stream, late trades included.
 WITH deduped AS (
-  SELECT DISTINCT tick_id, symbol, ts, price, size, venue, cond FROM ticks
+  SELECT DISTINCT tick_id, symbol, ts, price, size FROM ticks
 ), trades AS (
   SELECT tick_id, symbol, ts, price, size FROM deduped WHERE price IS NOT NULL
 ), bars AS (
