@@ -402,6 +402,8 @@ def dedupe_lines(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     joined = rows.join(broadcast_within(listed, gone.count()), F.col("id") == F.col("of"), "left")
     before = F.col("row").getField("text")
-    text = F.when(F.col("gone").isNull(), before).otherwise(F.arrow_udf(without_lines, "string")(before, "gone"))
+    # Else Spark would cut the lines again, in a second Python worker, for each later filter on the text.
+    once = F.arrow_udf(without_lines, "string").asNondeterministic()
+    text = F.when(F.col("gone").isNull(), before).otherwise(once(before, "gone"))
     columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c != "n_removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed_lines"))
