@@ -111,7 +111,10 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> M
     found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.arrow_udf(feature_lists, "array<int>")("text").alias("f"))
     table = found.toArrow().sort_by("doc_id")
     lists = table["f"].combine_chunks()
-    return train([(lists[k].values.to_numpy(), label) for k, label in enumerate(table["label"].to_pylist())])
+    model = train([(lists[k].values.to_numpy(), label) for k, label in enumerate(table["label"].to_pylist())])
+    del found, table, lists
+    texts.release()  # the driver lives on, and needs the examples no more
+    return model
 
 
 def scorer(model: Broadcast):

@@ -71,7 +71,7 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _release() -> None:
+def release() -> None:
     """Hand freed memory back to the system, where the C library can do so.
 
     Python workers outlive their tasks; what they hold on to counts against the executor.
@@ -89,7 +89,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarra
         last = max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1)
         yield data[at[first] : at[last]], at[first : last + 1] - at[first]
         first = last
-    _release()
+    release()
 
 
 def runs(inside: np.ndarray, at: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
