@@ -22,16 +22,16 @@ PREFIX = 24
 ORDER = 2
 #: The most frequent words, which every task holds; rarer ones are looked up by a join.
 SHARED_WORDS = 1 << 20
-#: The most frequent pairs of neighbouring words, held in the same way.
+#: Pairs of neighbouring words that share a group when they are counted.
 SHARED_PAIRS = 1 << 20
+#: Tokens of the texts that are scored together.
+BLOCK_TOKENS = 1 << 20
 #: Bytes of distinct words that are scored together.
 BLOCK_BYTES = 1 << 20
 #: Weight of an escape for each kind of symbol seen after a word's first letters.
 _ESCAPE = 0.25
 #: Weight of an escape from the word before, seen n times: the first times n to the second.
 _NEW_WORD, _NEW_WORD_GROWTH = 3.0, 0.8
-#: Neighbouring words that a counting task holds before it passes their counts on.
-_HELD_PAIRS = 4_000_000
 #: Distinct words that a counting task holds before it passes them on.
 _HELD_WORDS = 1_500_000
 
@@ -126,15 +126,15 @@ def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
-    """The rows with the highest counts ``m``: ``most`` of them at most, and ties all or none."""
-    total, least = 0, None
+def _least_shared(counted: DataFrame, most: int) -> int:
+    """The count ``m`` from which on rows are shared: ``most`` of them at most, and ties all or none."""
+    total, least = 0, (1 << 63) - 1
     for m, rows in counted.groupBy("m").count().orderBy(F.desc("m")).limit(most).collect():
         total += rows
         if total > most:
             break
         least = m
-    return counted.where(F.col("m") >= least) if least is not None else counted.limit(0)
+    return least
 
 
 @dataclass(frozen=True)
@@ -358,116 +358,119 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before << np.uint64(17) | before >> np.uint64(47)) ^ word
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word follows each other word in a task's texts."""
+def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token's hash with that of the token before it, and each text's first token plus the end."""
+    before, word, size = [], [], [np.zeros(1, np.int64)]
+    for chunk in column.chunks:
+        for data, at in texts.slices(chunk):
+            _, _, first, hashed = _words(data, at)
+            for known, new in zip((before, word), _neighbours(hashed, first)):
+                known.append(new)
+            size.append(np.diff(first) + 1)
+    return np.concatenate(before), np.concatenate(word), np.cumsum(np.concatenate(size))
 
-    def flush() -> pa.RecordBatch:
-        before, word = (np.concatenate(x) for x in zip(*held))
-        _, sample, rank = texts.distinct(_pair(before, word))
-        columns = before[sample].view(np.int64), word[sample].view(np.int64), np.bincount(rank, minlength=len(sample))
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["before", "word", "n"])
 
-    held, size = [], 0
-    for batch in batches:
-        for data, at in texts.slices(batch["text"]):
-            _, _, first, hashed = _words(data, at)
-            held.append(_neighbours(hashed, first))
-            size += len(held[-1][0])
-            if size > _HELD_PAIRS:
-                yield flush()
-                held, size = [], 0
-    if size:
-        yield flush()
+def _part(hashed: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash falls into."""
+    return (hashed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _escape_weight(n: Column) -> Column:
-    return _NEW_WORD * F.pow(F.greatest(n, F.lit(1)), F.lit(_NEW_WORD_GROWTH))
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
 
 
-def _pair_gains(common: Broadcast):
-    """A column function: what a learnt pair adds to the score of its second word, if both words are ``common``."""
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and each list's first one plus the end."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
 
-    def run(before: pa.Array, word: pa.Array, n: pa.Array) -> pa.Array:
-        known, _, _, alone, weight = common.value
-        (v, has_v), (w, has_w) = (_find(known, x.to_numpy().view(np.uint64)) for x in (before, word))
-        both = has_v & has_w
-        gain = np.zeros(len(both))
-        gain[both] = np.log10(1 + n.to_numpy()[both] / weight[v[both]] * 10.0 ** -alone[w[both]])
-        return pa.array(gain.astype(np.float32), mask=~both)
 
-    return F.arrow_udf(run, "float")
+def _narrow(counts: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Lists of counts in a byte each, as most are small, and lists of those from 255 on."""
+    high = counts >= 255
+    return texts.pack(np.where(high, 255, counts).astype(np.uint8), first, pa.binary()), _lists(counts[high], np.append(0, np.cumsum(high))[first])
 
 
-PAIRS = "h long, m long, score float, before long, word long"
+def _wide(low: pa.ChunkedArray, high: pa.ChunkedArray) -> np.ndarray:
+    """All counts of ``_narrow`` lists."""
+    counts = texts.flat(low.combine_chunks())[0].astype(np.int64)
+    counts[counts == 255] = _flat(high)[0]
+    return counts
 
 
-def score_pairs(learnt: DataFrame, words: DataFrame, common: Broadcast) -> DataFrame:
-    """``h, m, score`` of every pair of neighbouring words in the ``learnt`` texts: its hash, count and gain.
+ASKED = "block long, part long, pairs array<long>, low binary, high array<long>, words array<long>"
+ANSWERED = "block long, part long, low binary, high array<long>, n array<long>, alone array<double>"
 
-    After a word seen T times, a word that followed it n times has the probability
-    (n + E * p) / (T + E), where p is its own and E the weight of an escape. Each word's score holds
-    the part E * p / (T + E); a pair's gain is the logarithm of the rest, 1 + n / (E * p).
+
+def pair_counter(common: Broadcast, parts: int):
+    """A group function: a block's distinct pairs with their learnt counts, and its words that are not ``common``.
+
+    They are in the order of their hashes, with a row for each range of these.
     """
-    spark = words.sparkSession
-    before, word = F.col("before"), F.col("word")
-    counted = learnt.select("text").mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("m"))
-    pair = F.shiftleft(before, 17).bitwiseOR(F.shiftrightunsigned(before, 47)).bitwiseXOR(word)
-    gains = counted.select(pair.alias("h"), "m", _pair_gains(common)("before", "word", "m").alias("score"), "before", "word")
-    rare = F.col("score").isNull()
-    kept, others = new_work_dir(spark, "word-pairs"), new_work_dir(spark, "rare-word-pairs")
-    gains.select("h", "m", "score", F.when(rare, before).alias("before"), F.when(rare, word).alias("word")).write.parquet(kept)
-    stored = spark.read.schema(PAIRS).parquet(kept)
-    looked_up = (
-        stored.where(rare).drop("score")
-        .join(words.select(F.col("h").alias("word"), F.col("score").alias("alone")), "word")
-        .join(words.select(F.col("h").alias("before"), _escape_weight(F.col("n")).alias("weight")), "before")
-    )
-    gain = F.log10(1 + F.col("m") / F.col("weight") * F.pow(F.lit(10.0), -F.col("alone")))
-    looked_up.select("h", "m", gain.cast("float").alias("score")).write.parquet(others)
-    return stored.where(~rare).select("h", "m", "score").unionByName(spark.read.schema("h long, m long, score float").parquet(others))
 
+    def run(table: pa.Table) -> pa.Table:
+        before, word, first = _tokens(table["text"])
+        learnt = np.repeat(table["learn"].to_numpy(), np.diff(first))
+        pairs, _, rank = texts.distinct(_pair(before, word))
+        n = np.bincount(rank[learnt], minlength=len(pairs))
+        words = texts.distinct(word)[0]
+        words = words[~_find(common.value[0], words)[1]]
+        part = np.union1d(_part(pairs, parts), _part(words, parts))
+        of_pairs, of_words = (np.append(np.searchsorted(_part(x, parts), part), len(x)) for x in (pairs, words))
+        columns = pa.array(part.view(np.int64)), _lists(pairs.view(np.int64), of_pairs), *_narrow(n, of_pairs), _lists(words.view(np.int64), of_words)
+        return pa.table([pa.repeat(table["block"][0], len(part)), *columns], names=["block", "part", "pairs", "low", "high", "words"])
 
-SCORES = "n_tokens long, score double, n_known long, logs double, rare array<long>"
+    return run
 
 
-def _shared_words(common: pa.Table) -> Broadcast:
-    """The hashes of ``common`` words in order, with their counts, scores in a text, scores alone and escape weights."""
-    order = np.argsort(common["h"].to_numpy().view(np.uint64))
-    hashes, n, alone = (common[c].to_numpy()[order] for c in ("h", "n", "score"))
-    weight = _NEW_WORD * np.maximum(n, 1.0) ** _NEW_WORD_GROWTH
-    return SparkSession.active().sparkContext.broadcast((hashes.view(np.uint64), n, alone + np.log10(weight / (n + weight)), alone, weight))
+def answer_blocks(asked: pa.Table, words: pa.Table) -> pa.Table:
+    """The counts of all blocks' pairs in one range of hashes, and what is known of their rarer words."""
+    (pairs, of_pairs), (wanted, of_words) = (_flat(asked[c]) for c in ("pairs", "words"))
+    found, _, rank = texts.distinct(pairs)
+    m = np.bincount(rank, _wide(asked["low"], asked["high"]), len(found)).astype(np.int64)[rank]
+    order = np.argsort(words["h"].to_numpy())
+    at = order[np.searchsorted(words["h"].to_numpy(), wanted, sorter=order)]
+    columns = *_narrow(m, of_pairs), *(_lists(words[c].to_numpy()[at], of_words) for c in ("n", "score"))
+    return pa.table([asked["block"], asked["part"], *columns], names=["block", "part", "low", "high", "n", "alone"])
 
 
-def _scorer(words: Broadcast, pairs: pa.Table):
-    """A column function: what common words and ``pairs`` add to each text's scores, and the hashes of the others."""
-    order = np.argsort(pairs["h"].to_numpy().view(np.uint64))
-    gains = SparkSession.active().sparkContext.broadcast((pairs["h"].to_numpy()[order].view(np.uint64), pairs["score"].to_numpy()[order]))
+SCORES = "n_tokens long, n_known long, logs double, score double"
 
-    def looked_up(table: np.ndarray, values: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        place, known = _find(table, wanted)
-        return known, [np.where(known, x[place], 0) if len(x) else np.zeros(len(wanted), x.dtype) for x in values]
 
-    def run(column: pa.Array) -> pa.Array:
-        out = {name.split()[0]: [] for name in SCORES.split(", ")}
-        for data, at in texts.slices(column):
-            _, _, first, hashed = _words(data, at)
-            common, (count, score) = looked_up(words.value[0], words.value[1:3], hashed)
-            pair = _pair(*_neighbours(hashed, first))
-            first_pair = first + np.arange(len(first))
-            shared, (gain,) = looked_up(gains.value[0], gains.value[1:], pair)
-            out["n_tokens"].append(np.diff(first) + 1)
-            out["score"].append(texts.sums(score, first) + texts.sums(gain.astype(np.float64), first_pair))
-            out["n_known"].append(texts.sums(count > 0, first))
-            out["logs"].append(texts.sums(np.log10(count + 1.0), first))
-            rare = np.concatenate([hashed[~common], pair[~shared]])
-            owner = np.concatenate([texts.owners(first)[~common], texts.owners(first_pair)[~shared]])
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(first) - 1))]).astype(np.int32)
-            out["rare"].append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare[np.argsort(owner, kind="stable")].view(np.int64))))
-        rare = pa.concat_arrays(out.pop("rare")) if len(column) else pa.array([], pa.list_(pa.int64()))
-        plain = texts.struct(out, {"n_tokens": pa.int64(), "n_known": pa.int64(), "score": pa.float64(), "logs": pa.float64()})
-        return pa.StructArray.from_arrays([*plain.flatten(), rare], names=[*out, "rare"])
-
-    return F.arrow_udf(run, SCORES)
+def text_scorer(common: Broadcast):
+    """A group function: the scores of a block's texts, from ``common`` words and the answers for the others and all pairs.
+
+    After a word seen T times, a word that followed it m times has the probability
+    (m + E * p) / (T + E), where p is its own and E the weight of an escape.
+    """
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        before, word, first = _tokens(table["text"])
+        _, sample, pair = texts.distinct(_pair(before, word))
+        words, _, token = texts.distinct(word)
+        answers = answers.sort_by("part")
+        place, shared = _find(common.value[0], words)
+        n, alone = np.zeros(len(words)), np.zeros(len(words))
+        for values, known, name in ((n, common.value[1], "n"), (alone, common.value[2], "alone")):
+            values[shared] = known[place[shared]]
+            values[~shared] = _flat(answers[name])[0]
+        escape = _NEW_WORD * np.maximum(n, 1) ** _NEW_WORD_GROWTH
+        last, new = np.searchsorted(words, before[sample]), token[sample]
+        m = _wide(answers["low"], answers["high"])
+        followed = np.log(np.maximum(m, 1))
+        escaped = np.log(escape[last]) + alone[new] * np.log(10)
+        score = np.where(m > 0, np.logaddexp(followed, escaped), escaped) - np.log(n + escape)[last]
+        columns = np.diff(first), texts.sums((n > 0)[token], first), texts.sums(np.log10(n + 1)[token], first), texts.sums(score[pair] / np.log(10), first)
+        return pa.table([table["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "logs", "score"])
+
+    return run
+
+
+def _shared_words(common: pa.Table) -> Broadcast:
+    """The hashes of ``common`` words in order, with their counts and scores alone."""
+    order = np.argsort(common["h"].to_numpy().view(np.uint64))
+    hashes, n, alone = (common[c].to_numpy()[order] for c in ("h", "n", "score"))
+    return SparkSession.active().sparkContext.broadcast((hashes.view(np.uint64), n, alone))
 
 
 def language_model_scores(documents: DataFrame) -> DataFrame:
@@ -482,36 +485,27 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     alone. One row comes out per input row; a row without an id is learnt from.
     """
     spark = documents.sparkSession
-    counted = documents.select("text", (~held_out(F.col("doc_id"))).alias("learn")).mapInArrow(count_words, COUNTED)
+    learn = ~held_out(F.col("doc_id"))
+    counted = documents.select("text", learn.alias("learn")).mapInArrow(count_words, COUNTED)
     kept = new_work_dir(spark, "words")
     counted.groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("m").alias("m")).write.parquet(kept)
     words = score_words(spark.read.schema(COUNTED).parquet(kept))
-    common = _shared_words(_most_frequent(words, SHARED_WORDS).toArrow())
-    pairs = score_pairs(documents.where(~held_out(F.col("doc_id"))), words, common)
-    weight = _escape_weight(F.col("n"))
-    words = words.withColumn("score", F.col("score") + F.log10(weight / (F.col("n") + weight)))
-    is_end = F.col("h") == int(_hash(TEXT_END).view(np.int64))
-    total, distinct, ends, end_score = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
-        F.coalesce(F.max(F.when(is_end, F.col("n"))), F.lit(0)), F.coalesce(F.max(F.when(is_end, F.col("score"))), F.lit(0.0)),
-    ).first()
-
-    # Each document's row goes on with its first rare word or pair; the others add their figures alone.
-    scored = documents.select("doc_id", _scorer(common, _most_frequent(pairs, SHARED_PAIRS).toArrow())("text").alias("x"))
-    rows = scored.select("doc_id", "x.*").withColumn("row", F.monotonically_increasing_id())
-    tokens = rows.select("row", "doc_id", "n_tokens", "score", "n_known", "logs", F.posexplode_outer("rare").alias("at", "h"))
-    first = F.coalesce(F.col("at") == 0, F.lit(True))
-    tokens = tokens.select("row", "h", *(F.when(first, F.col(c)).alias(c) for c in ("doc_id", "n_tokens", "score", "n_known", "logs")))
-    terms = words.select("h", "n", "score").unionByName(pairs.select("h", F.lit(None).cast("long").alias("n"), "score"))
-    looked_up = tokens.join(terms.withColumnRenamed("score", "word_score"), "h", "left")
-    found = looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("score") + F.sum(F.coalesce("word_score", F.lit(0.0)))).alias("score"),
-        (F.max("n_known") + F.count_if(F.col("n") > 0)).alias("n_known"),
-        (F.max("logs") + F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1))).alias("logs"),
-    )
-    base = F.col("logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    total, distinct, tokens = words.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count_if(F.col("n") > 0), F.sum("m")))).first()
+    least = _least_shared(words, SHARED_WORDS)
+    common = _shared_words(words.where(F.col("m") >= least).toArrow())
+
+    # Texts meet the counts of their pairs by blocks: a block asks once for each pair, and gets its answers in the same order.
+    parts = tokens // max(SHARED_PAIRS, 1) + 1
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(tokens // BLOCK_TOKENS + 1).cast("long"))
+    blocks = documents.select("doc_id", "text", learn.alias("learn"), block.alias("block"))
+    part = F.shiftrightunsigned(F.shiftrightunsigned("h", 32) * F.lit(parts).cast("long"), 32)
+    rare = words.where(F.col("m") < least).select("h", "n", "score", part.alias("part"))
+    asked = blocks.groupBy("block").applyInArrow(pair_counter(common, parts), ASKED)
+    answers = asked.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(answer_blocks, ANSWERED)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(text_scorer(common), f"doc_id {kind}, {SCORES}")
+    base = F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return found.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + float(end_score)).alias("score"),
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
     )
