tick_daily_bars: shuffle the trades once

Symptom: the daily bars shuffled several times as much data as they read: all trades to drop copies, all again, wider, to count ids, then the daily partial rows.
Evidence: over 0.07 GB (3.6 million trades) three exchanges wrote 102, 199 and 81 MB; the sorts and hash tables around the second one took most of the CPU time.
Fix: deal the trades out once, in ranges of symbol, date and id, and sort them there; copies, id counts and daily figures all follow from that order. A very busy day is split by its ids. The range limits take a second read of the feed.
Effect: at 1 GB of input CPU 570 -> 524 s, shuffle 4.67 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2305 -> 1337 s, shuffle 31.46 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 6.09 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 518 -> 407 s, shuffle 4.47 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -14,7 +14,7 @@ symbol holding a third of the feed does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators.returns import with_returns
@@ -50,8 +50,17 @@ def first_landed(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each trade with a price once, with what tells it from others."""
-    return ticks.where(F.col("price").isNotNull()).select(TRADE_IDENTITY).dropDuplicates()
+    """Each trade with a price once, with what tells it from others, and its ``trade_date`` if there is one.
+
+    A stream keeps the trades it has seen as state. A table is sorted by symbol, date and id
+    instead, so that figures by symbol and date need no further sort.
+    """
+    days = [c for c in ("trade_date",) if c in ticks.columns]
+    trades = ticks.where(F.col("price").isNotNull()).select(*TRADE_IDENTITY, *days)
+    if ticks.isStreaming:
+        return trades.dropDuplicates()
+    copies = Window.partitionBy("symbol", *days, "tick_id", "ts", "price", "size").orderBy("ts")
+    return trades.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def priced(trades: DataFrame) -> DataFrame:
@@ -132,8 +141,13 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close, volume (NULL when no size) and number of trade ids."""
-    trades = priced(distinct_trades(ticks))
+    """Daily open, high, low, close, volume (NULL when no size) and number of trade ids.
+
+    The trades are shuffled once, in ranges of equal size: most days of a symbol stay whole
+    and leave one row each, and a day with very many trades is split by their ids.
+    """
+    ranges = priced(ticks).repartitionByRange("symbol", "trade_date", "tick_id")
+    trades = distinct_trades(ranges)
     return trades.groupBy("symbol", "trade_date").agg(
         F.min_by("price", _order()).alias("open"),
         F.max("price").alias("high"),

@@ -54,6 +54,12 @@ def test_windows_are_partitioned(spark, sf_small, job):
     assert "Exchange SinglePartition" not in plan
 
 
+def test_daily_bars_shuffle_the_trades_once(spark, sf_small):
+    plan = _plan(ticks.tick_daily_bars(spark, sf_small))
+    assert plan.count("Exchange ") == 2  # the trades, then one row for each symbol and day of a range
+    assert "Exchange rangepartitioning(symbol" in plan and "HashAggregate" not in plan
+
+
 def test_pivot_then_unpivot_restores_the_panel(spark, sf_small):
     report = common.report_list(spark, sf_small)
     aligned = P.align_calendar(common.report_current_quotes(spark, sf_small, report), report)

@@ -42,6 +42,21 @@ def test_a_delivery_without_its_venue_is_still_a_copy(spark):
     assert {tuple(r) for r in TK.daily_bars(twice).collect()} == {tuple(r) for r in TK.daily_bars(_feed(spark)).collect()}
 
 
+def test_bars_of_odd_rows(spark):
+    """Made up for the test: ids that come back on another day, for another symbol, with another size, or are missing."""
+    next_day = datetime(2024, 7, 2, 9)
+    rows = [
+        (1, "AAA", _at(9), 10.0, 5), (1, "AAA", _at(9), 10.0, 6), (1, "AAA", next_day, 8.0, 1), (1, "BBB", _at(9), 10.0, 5),
+        (None, "AAA", _at(8), 11.0, 2), (None, "AAA", _at(8), 11.0, 2), (2, "AAA", _at(9), 10.0, None), (3, None, _at(9), 4.0, 1),
+    ]
+    feed = spark.createDataFrame([(*r, None, None, _at(16)) for r in rows * 2], schemas.TICKS)
+    assert {tuple(r) for r in TK.daily_bars(feed.repartition(5)).collect()} == {
+        ("AAA", DAY, 11.0, 11.0, 10.0, 10.0, 13, 2), ("AAA", date(2024, 7, 2), 8.0, 8.0, 8.0, 8.0, 1, 1),
+        ("BBB", DAY, 10.0, 10.0, 10.0, 10.0, 5, 1), (None, DAY, 4.0, 4.0, 4.0, 4.0, 1, 1),
+    }
+    assert TK.daily_bars(feed.limit(0)).collect() == []
+
+
 def test_closes_ignore_trades_without_price(spark):
     rows = {tuple(r) for r in TK.daily_closes(_feed(spark)).collect()}
     assert rows == {("AAA", DAY, 9.0, _at(11)), ("BBB", DAY, 1.0, _at(9))}
