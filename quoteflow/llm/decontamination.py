op7_contamination: search only where a passage can be

Symptom: finding benchmark passages took 202 task seconds a GB of text, nearly all of it in Python.
Evidence: over one 21 MB file the automaton took 3.4 of 4.5 s. It read every word, and at most words it went through all 3,102 words that a window can begin with; a passage was near less than one word in a hundred.
Fix: give the automaton only runs of words that also follow each other in a benchmark item and are as long as the shortest window with one of their words. No other place can hold a passage. The automaton still finds every passage.
Effect: at 0.6 GB of input CPU 294 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1999 -> 594 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 151 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -31,21 +32,59 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 Window = tuple[int, ...]
 
 
-def item_windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> tuple[np.ndarray, dict[Window, list[str | None]]]:
-    """The hashes of all words of the items, and each window of ``size`` words (all words of a shorter item) with its items.
+def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted array, from 1, or 0 if it is not there."""
+    if not len(among):
+        return np.zeros(len(values), np.int64)
+    place = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[place] == values, place + 1, 0)
+
+
+class Words(NamedTuple):
+    """The words of all benchmark items, which tell where a text can hold a passage at all."""
+
+    #: The words' hashes, in order.
+    known: np.ndarray
+    #: Which words follow each other in an item: ``number * len(shortest) + next number``, in order.
+    pairs: np.ndarray
+    #: By a word's number, the length of the shortest window with this word.
+    shortest: np.ndarray
+
+    def stretches(self, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of words that can hold a window; ``first`` is each text's first word.
+
+        Words of a run follow each other in the items as well, and the run is no shorter
+        than the shortest window with one of its words.
+        """
+        apart = np.ones(len(numbers), bool)
+        both = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+        apart[both + 1] = _places(numbers[both] * len(self.shortest) + numbers[both + 1], self.pairs) == 0
+        starts, ends, _ = texts.runs(numbers > 0, first, apart)
+        if not len(starts):
+            return starts, ends
+        enough = np.minimum.reduceat(self.shortest[numbers], starts) <= ends - starts
+        return starts[enough], ends[enough]
+
+
+def item_windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> tuple[Words, dict[Window, list[str | None]]]:
+    """The items' words, and each window of ``size`` words (all words of a shorter item) with its items.
 
     A window holds the words' numbers: their places among the hashes, from 1.
     """
     hashed, _, _, first = word_hashes(*texts.flat(pa.array([text for _, text in items], pa.string())))
     known, number = np.unique(hashed, return_inverse=True)
+    number, owner = number + 1, texts.owners(first)
+    shortest = np.full(len(known) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(shortest, number, np.minimum(np.diff(first)[owner], size))
+    pairs = np.unique((number[:-1] * len(shortest) + number[1:])[owner[:-1] == owner[1:]])
     found: dict[Window, list[str | None]] = {}
     for (item, _), a, b in zip(items, first[:-1].tolist(), first[1:].tolist(), strict=True):
-        words = tuple((number[a:b] + 1).tolist())
+        words = tuple(number[a:b].tolist())
         for k in range(max(1, len(words) - size + 1) if words else 0):
             owners = found.setdefault(words[k : k + size], [])
             if item not in owners:
                 owners.append(item)
-    return known, found
+    return Words(known, pairs, shortest), found
 
 
 @lru_cache(maxsize=1)
@@ -59,27 +98,27 @@ def _automaton(windows: tuple[Window, ...]) -> ahocorasick.Automaton:
 
 
 def _scanner(documents: DataFrame, items: list[tuple[str | None, str]], size: int):
-    known, windows = item_windows(items, size)
-    shared = documents.sparkSession.sparkContext.broadcast((known, tuple(windows), list(windows.values())))
+    words, windows = item_windows(items, size)
+    shared = documents.sparkSession.sparkContext.broadcast((words, tuple(windows), list(windows.values())))
 
     def scan(column: pa.Array) -> pa.Array:
-        known, windows, owners = shared.value
+        words, windows, owners = shared.value
+        automaton = _automaton(windows) if windows else None
         counts, spans = [], []
         for data, at in texts.slices(column):
             hashed, starts, ends, first = word_hashes(data, at)
             counts.append(np.diff(first))
-            # The texts' word numbers one after the other, with 0 before each text and for words in no item.
-            numbers = np.zeros(len(hashed) + len(at) - 1, np.int64)
-            found = np.zeros((0, 2), np.int64)
-            if windows:
-                place = np.minimum(np.searchsorted(known, hashed), len(known) - 1)
-                numbers[np.arange(len(hashed)) + texts.owners(first) + 1] = np.where(known[place] == hashed, place + 1, 0)
-                found = np.array(list(_automaton(windows).iter(tuple(numbers.tolist()))), np.int64).reshape(-1, 2)
-            points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if len(found) else None
+            numbers = _places(hashed, words.known)
+            # The automaton takes time for every word, so it only gets the runs that can hold a window.
+            found = [
+                (a + last, window)
+                for a, b in zip(*(x.tolist() for x in words.stretches(numbers, first)), strict=True)
+                for last, window in automaton.iter(tuple(numbers[a:b].tolist()))
+            ]
+            points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]) if found else None
             by_text = defaultdict(list)
-            texts_hit = np.searchsorted(first[:-1] + np.arange(len(at) - 1), found[:, 0], "right") - 1
-            last_words = found[:, 0] - texts_hit - 1
-            for last, k, window in zip(last_words.tolist(), texts_hit.tolist(), found[:, 1].tolist(), strict=True):
+            texts_hit = np.searchsorted(first, [last for last, _ in found], "right") - 1
+            for (last, window), k in zip(found, texts_hit.tolist(), strict=True):
                 begin = last - len(windows[window]) + 1
                 where = (begin - first[k], last - first[k], points[starts[begin]] - points[at[k]], points[ends[last]] - points[at[k]])
                 by_text[k] += [dict(zip(("item_id", "first_word", "last_word", "start", "end"), (name, *where), strict=True)) for name in owners[window]]

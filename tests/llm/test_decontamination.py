@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from quoteflow.llm import decontamination
+import numpy as np
+import pyarrow as pa
+
+from quoteflow.llm import decontamination, texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -37,6 +40,24 @@ def test_hits_equal_a_search_for_every_window(spark):
     assert sum(x[2] > 0 for x in expected) > 30
 
 
+def test_short_items_are_found_beside_long_ones(spark):
+    """Made-up texts: items of one and two words, at the edges of texts and next to each other."""
+    items = [("one", "solo"), ("two", "left right"), ("ten", "a b c d e f g h i j"), ("again", "SOLO")]
+    docs = [(1, "solo"), (2, "right left"), (3, "left right solo"), (4, "x left"), (5, "right x"), (6, "a b c d e f g h i solo j"), (7, "a b c d e f g h i"), (8, "j a b c d e f g h i j a")]
+    found = decontamination.contamination(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id string, text string"))
+    assert {r.doc_id: (r.n_hit, r.n_items) for r in found.collect()} == {1: (1, 2), 2: (0, 0), 3: (3, 3), 4: (0, 0), 5: (0, 0), 6: (1, 2), 7: (0, 0), 8: (10, 1)}
+
+
+def test_only_runs_that_can_hold_a_passage_are_searched():
+    """Made-up texts of an item's words: in another order, too few of them, across two texts, and a whole passage."""
+    words, _ = decontamination.item_windows([("i", "a b c d e f g h i j k"), ("short", "y z")])
+    column = pa.array(["k j i h g f e d c b a", "a b c d e", "f g h i j k", None, "x a b c d e f g h i j x", "y", "z y z"])
+    hashed, _, _, first = decontamination.word_hashes(*texts.flat(column))
+    numbers = np.where(np.isin(hashed, words.known), np.searchsorted(words.known, hashed) + 1, 0)
+    starts, ends = words.stretches(numbers, first)
+    assert [*zip(starts - first[[4, 6]], ends - first[[4, 6]], strict=True)] == [(1, 11), (1, 3)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id string, text string")
     assert [tuple(r)[:4] for r in decontamination.contamination(docs, items).collect()] == [(1, 2, 0, 0)]
